@@ -83,16 +83,18 @@ class _Reader:
         for k in range(maxlen):
             part = F.shiftleft((F.ascii(F.substring(t, k + 1, 1)) % 128).cast("bigint"), 7 * k)
             raw = part if raw is None else raw.bitwiseOR(part)
-        ln = F.length(t)
-        valid = ln > 0
+        raw_name = self._name("raw")
+        self.df = self.df.withColumn(raw_name, F.when(F.length(t) > 0, raw))
+        r = F.col(raw_name)
+        valid = r.isNotNull()
         if kind == "int":
-            valid = valid & (raw < F.lit(1 << 32))
-        val = F.shiftrightunsigned(raw, 1).bitwiseXOR(-(raw.bitwiseAND(F.lit(1))))
+            valid = valid & (r < F.lit(1 << 32))
+        val = F.shiftrightunsigned(r, 1).bitwiseXOR(-(r.bitwiseAND(F.lit(1))))
         out = self._name("v")
         self.df = self.df.withColumns({
             out: F.when(valid, val.cast("int") if kind == "int" else val),
-            self.ok: F.col(self.ok) & valid,
-            self.pos: F.col(self.pos) + ln,
+            self.ok: F.col(self.ok) & F.coalesce(valid, F.lit(False)),
+            self.pos: F.col(self.pos) + F.length(t),
         })
         return out
 
@@ -100,8 +102,12 @@ class _Reader:
         """Read a length-prefixed UTF-8 string."""
         ln = F.col(self.varint("long"))
         pos, n = F.col(self.pos), F.col(self.n)
-        fits = (ln >= 0) & (pos + ln <= n + 1)
-        raw = F.when(fits, F.substring(F.col(self.p + "b"), pos, F.when(fits, ln.cast("int"))).cast("string"))
+        fits_name, raw_name = self._name("fits"), self._name("rawstr")
+        self.df = self.df.withColumn(fits_name, F.coalesce((ln >= 0) & (pos + ln <= n + 1), F.lit(False)))
+        fits = F.col(fits_name)
+        self.df = self.df.withColumn(
+            raw_name, F.when(fits, F.substring(F.col(self.p + "b"), pos, ln.cast("int")).cast("string")))
+        raw = F.col(raw_name)
         valid = fits & F.coalesce(F.is_valid_utf8(raw), F.lit(False))
         out = self._name("str")
         self.df = self.df.withColumns({

@@ -16,6 +16,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # The JVM does not JIT-compile methods over 8000 bytes of bytecode; a
+    # larger whole-stage method would run interpreted, so split it instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
