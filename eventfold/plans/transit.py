@@ -436,3 +436,21 @@ def arrival_topics_by_pattern(spark: SparkSession, base_dir: str,
     import os
     raw = read_log(spark, os.path.join(base_dir, "arrival_log.parquet"), topic_pattern=pattern)
     return drop_copies(raw).select("topic", "partition", "offset", "timestamp", "value")
+
+
+def _label_arrivals(batches):
+    """A caller-side function: readable labels for station arrivals (pandas, per batch)."""
+    for b in batches:
+        status = b["train_status"].fillna("").str.replace("_", " ").str.title()
+        b = b.assign(label=b["line"].fillna("").str.upper() + " " + b["train_id"].fillna("") + " " + status)
+        yield b[["station_id", "topic", "partition", "offset", "train_id", "line", "label"]]
+
+
+def station_stream_user_function(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrivals re-keyed by station and passed through a caller's own pandas function."""
+    from eventfold.streaming.runner import process
+    mv = moves(log(spark, base_dir, "arrival_log")).select(
+        "station_id", "topic", "partition", "offset", "train_id", "line", "train_status")
+    schema = ("station_id INT, topic STRING, partition INT, offset BIGINT, train_id STRING, line STRING, "
+              "label STRING")
+    return process(mv, _label_arrivals, schema, by=["station_id"])
