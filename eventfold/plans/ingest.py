@@ -168,3 +168,50 @@ def purchase_csv_ingest(spark: SparkSession, base_dir: str, folder: str | None =
     path = folder or os.path.join(ensure_checkpoint_dir(spark), "csv", f"purchases_{uuid.uuid4().hex}")
     write_csv(table(spark, base_dir, "purchase_rows"), path)
     return read_csv(spark, path, PURCHASE_CSV_SCHEMA)
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB, over the raw tables)
+
+# Purchases and totals per cleaned username and currency.
+PURCHASE_TOTALS_SQL = """
+SELECT trim(username) AS username, upper(trim(currency)) AS currency, count(*) AS purchases,
+       CAST(sum(amount) AS BIGINT) AS total_amount
+FROM purchase_rows GROUP BY 1, 2
+"""
+
+# Every purchase row once, on the table-named topic.
+PURCHASE_TABLE_INGEST_SQL = """
+SELECT id, username, currency, amount, 'db.purchase_rows' AS topic FROM purchase_rows
+"""
+
+# Rows read back from the CSV files: leading spaces of text fields are gone.
+PURCHASE_CSV_SQL = """
+SELECT id, CASE WHEN ltrim(username, ' ') = '' THEN NULL ELSE ltrim(username, ' ') END AS username,
+       CASE WHEN ltrim(currency, ' ') = '' THEN NULL ELSE ltrim(currency, ' ') END AS currency, amount
+FROM purchase_rows
+"""
+
+# Rule each stop breaks, if any.
+STOPS_TABLE_LOAD_SQL = """
+WITH d AS (SELECT *, count(*) OVER (PARTITION BY stop_id) AS n FROM stops)
+SELECT stop_id,
+       CASE WHEN stop_id IS NOT NULL AND n > 1 THEN 'duplicate_key'
+            WHEN stop_id IS NULL OR direction_id IS NULL OR stop_name IS NULL OR station_name IS NULL
+                 OR station_descriptive_name IS NULL OR station_id IS NULL OR red IS NULL OR blue IS NULL
+                 OR green IS NULL THEN 'null_column'
+            WHEN length(direction_id) > 1 OR length(stop_name) > 70 OR length(station_name) > 70
+                 OR length(station_descriptive_name) > 200 THEN 'too_long' END AS reason
+FROM d
+"""
+
+# One record per log line.
+LOG_FILE_INGEST_SQL = "SELECT path, line_no, 'server.logs' AS topic, value FROM log_lines"
+
+# Lines containing each letter.
+LINE_LETTER_COUNTS_SQL = """
+SELECT l.letter, count(*) FILTER (WHERE contains(g.value, l.letter)) AS lines
+FROM (VALUES ('a'), ('b'), ('d'), ('s')) AS l(letter), log_lines AS g GROUP BY l.letter
+"""
+
+# Lines containing ERROR.
+LOG_LINES_CONTAINING_SQL = "SELECT path, line_no, value FROM log_lines WHERE contains(value, 'ERROR')"

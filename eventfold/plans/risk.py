@@ -135,7 +135,9 @@ def _next_start(versions: DataFrame) -> DataFrame:
 def all_members(changes: DataFrame) -> DataFrame:
     """Every member of every change event, any entity."""
     rows = change_members(changes.select(*RECORD_ID, "value"))
-    return drop_copies(rows).select("partition", "offset", "entity", "position", "member_score", "element_json")
+    # Copies of a record repeat all of its members: one row per record and position.
+    return rows.dropDuplicates([*RECORD_ID, "position"]).select(
+        "partition", "offset", "entity", "position", "member_score", "element_json")
 
 
 def step_tests(members: DataFrame) -> DataFrame:
@@ -265,3 +267,70 @@ def distinct_customers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     s = decode_scores(log(spark, base_dir, "score_log"), with_time=True).where(F.col("customer").isNotNull())
     return s.groupBy(F.to_date("timestamp").alias("day")).agg(
         F.approx_count_distinct("customer", 0.01).alias("customers"))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB, over the raw tables)
+
+# Email and birth year of the first member of every distinct change record.
+BIRTH_YEARS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", value FROM change_log),
+m AS (SELECT try(decode(try(from_base64(
+        try(json_extract_string(try(decode(value)), '$.zSetEntries[0].element')))))) AS j FROM r)
+SELECT try(json_extract_string(j, '$.email')) AS email,
+       split_part(try(json_extract_string(j, '$.birthDay')), '-', 1) AS "birthYear"
+FROM m
+WHERE try(json_extract_string(j, '$.email')) IS NOT NULL
+  AND try(json_extract_string(j, '$.birthDay')) IS NOT NULL
+"""
+
+# Customer and numeric score of every distinct score record.
+SCORES_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", value FROM score_log),
+t AS (SELECT try(decode(value)) AS v FROM r)
+SELECT try(json_extract_string(v, '$.customer')) AS customer,
+       CASE WHEN try(json_type(v, '$.score')) IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+            THEN try(CAST(json_extract(v, '$.score') AS DOUBLE)) END AS score
+FROM t
+"""
+
+# Every score joined to every birth-year row with the same email.
+RISK_WITH_BIRTH_YEAR_SQL = f"""
+WITH b AS ({BIRTH_YEARS_SQL}), s AS ({SCORES_SQL})
+SELECT b.email, b."birthYear", s.customer, s.score
+FROM b JOIN s ON b.email = s.customer
+"""
+
+# Newest profile per email among change records whose first member has an email.
+LATEST_PROFILE_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM change_log),
+d AS (SELECT topic, "partition", "offset", "timestamp", try(decode(try(from_base64(
+        try(json_extract_string(try(decode(value)), '$.zSetEntries[0].element')))))) AS j FROM r),
+p AS (SELECT *, try(json_extract_string(j, '$.email')) AS email FROM d)
+SELECT email, try(json_extract_string(j, '$.customerName')) AS "customerName",
+       try(json_extract_string(j, '$.phone')) AS phone, try(json_extract_string(j, '$.birthDay')) AS "birthDay",
+       timezone('UTC', "timestamp") AS updated_at
+FROM p WHERE email IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY email ORDER BY "timestamp" DESC, topic DESC, "partition" DESC,
+                                                      "offset" DESC) = 1
+"""
+
+# Each score once with the birth year of its customer's newest profile.
+RISK_WITH_CURRENT_PROFILE_SQL = f"""
+WITH p AS ({LATEST_PROFILE_SQL}), s AS ({SCORES_SQL})
+SELECT p.email, split_part(p."birthDay", '-', 1) AS "birthYear", s.customer, s.score
+FROM s JOIN p ON s.customer = p.email
+WHERE p."birthDay" IS NOT NULL
+"""
+
+# Every member of every distinct change record.
+ALL_MEMBERS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", try(decode(value)) AS v FROM change_log),
+a AS (SELECT "partition", "offset", v, try(json_array_length(v, '$.zSetEntries')) AS n FROM r),
+e AS (SELECT "partition", "offset", v, unnest(range(CAST(n AS BIGINT))) AS pos FROM a WHERE n > 0)
+SELECT "partition", "offset",
+       try(decode(try(from_base64(try(json_extract_string(v, '$.key')))))) AS entity,
+       CAST(pos AS INTEGER) AS position,
+       try(CAST(json_extract(v, '$.zSetEntries[' || pos || '].score') AS DOUBLE)) AS member_score,
+       try(decode(try(from_base64(try(json_extract_string(v, '$.zSetEntries[' || pos || '].element')))))) AS element_json
+FROM e
+"""

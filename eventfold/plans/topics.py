@@ -77,3 +77,37 @@ def topic_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
 def topic_replay_from_position(spark: SparkSession, base_dir: str, start: str = "earliest") -> DataFrame:
     prepare(spark)
     return replay(spark, os.path.join(base_dir, "score_log.parquet"), start).select("partition", "offset", "value")
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB, over the raw tables)
+
+_ALL_LOGS_SQL = " UNION ALL ".join(
+    f'SELECT topic, "partition", "offset", "timestamp", value FROM {t}' for t in LOG_TABLES)
+
+# Records, rows, offset and time ranges and null values per topic partition.
+TOPIC_STATS_SQL = f"""
+SELECT topic, "partition", count(DISTINCT "offset") AS records, count(*) AS rows,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       timezone('UTC', min("timestamp")) AS first_ts, timezone('UTC', max("timestamp")) AS last_ts,
+       count(DISTINCT CASE WHEN value IS NULL THEN "offset" END) AS null_values
+FROM ({_ALL_LOGS_SQL}) GROUP BY topic, "partition"
+"""
+
+# Records consumed per application topic and milestones of 100 passed.
+CONSUMED_MILESTONES_SQL = """
+SELECT topic, count(*) AS consumed, count(*) // 100 AS milestones
+FROM (SELECT DISTINCT topic, "partition", "offset" FROM app_log) GROUP BY topic
+"""
+
+# Keys with at least 1% of their topic's keyed records.
+HEAVY_HITTERS_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", key FROM app_log WHERE key IS NOT NULL),
+c AS (SELECT topic, key, count(*) AS n FROM r GROUP BY topic, key),
+t AS (SELECT topic, count(*) AS total FROM r GROUP BY topic)
+SELECT c.topic, try(decode(c.key)) AS key, c.n AS est_count FROM c JOIN t USING (topic) WHERE c.n >= 0.01 * t.total
+"""
+
+# Every score record once, from the earliest position.
+REPLAY_FROM_EARLIEST_SQL = """
+SELECT "partition", "offset", value FROM (SELECT DISTINCT topic, "partition", "offset", value FROM score_log)
+"""

@@ -454,3 +454,74 @@ def station_stream_user_function(spark: SparkSession, base_dir: str) -> DataFram
     schema = ("station_id INT, topic STRING, partition INT, offset BIGINT, train_id STRING, line STRING, "
               "label STRING")
     return process(mv, _label_arrivals, schema, by=["station_id"])
+
+
+def board_snapshot_merge(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the current board into a stored table keyed by (line, station_id) and return that table.
+
+    Changed rows replace stored ones, no row is ever removed, and a refresh
+    without changes writes nothing.  Without ``target`` a fresh table under
+    the session's checkpoint folder is used.
+    """
+    import os
+    import uuid
+
+    from eventfold.session import ensure_checkpoint_dir
+    from eventfold.streaming.sinks import current_snapshot, merge_snapshot
+    path = target or os.path.join(ensure_checkpoint_dir(spark), "tables", f"status_board_{uuid.uuid4().hex}")
+    merge_snapshot(spark, status_board_job(spark, base_dir), path, ["line", "station_id"])
+    return current_snapshot(spark, path)
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB, over the raw tables)
+
+# One row per station from its largest stop, labelled by first true flag.
+STATION_TABLE_SQL = """
+SELECT station_id, station_name, "order",
+       CASE WHEN red THEN 'red' WHEN blue THEN 'blue' ELSE 'green' END AS line
+FROM stops
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY stop_id DESC) = 1
+"""
+
+_MEMBERSHIP_SQL = """
+SELECT stop_id, station_id, 'blue' AS line, "order", stop_name FROM stops WHERE blue
+UNION ALL SELECT stop_id, station_id, 'green', "order", stop_name FROM stops WHERE green
+UNION ALL SELECT stop_id, station_id, 'red', "order", stop_name FROM stops WHERE red
+"""
+
+# Every stop on every line whose flag is set.
+STOP_LINE_MEMBERSHIP_SQL = f"SELECT stop_id, station_id, line FROM ({_MEMBERSHIP_SQL})"
+
+# Position and neighbours of each station along each line.
+ROUTE_NEIGHBOURS_SQL = f"""
+WITH s AS (SELECT line, station_id, min("order") AS o FROM ({_MEMBERSHIP_SQL}) GROUP BY line, station_id)
+SELECT line, station_id, CAST(row_number() OVER w AS INTEGER) AS position,
+       lag(station_id) OVER w AS prev_station_id, lead(station_id) OVER w AS next_station_id
+FROM s WINDOW w AS (PARTITION BY line ORDER BY o NULLS LAST, station_id)
+"""
+
+# Distinct stations of each line in first-seen order of their stops.
+ROUTE_FIRST_SEEN_SQL = f"""
+WITH f AS (SELECT * FROM ({_MEMBERSHIP_SQL})
+           QUALIFY row_number() OVER (PARTITION BY line, station_id ORDER BY "order" NULLS LAST, stop_id) = 1)
+SELECT line, station_id,
+       CAST(row_number() OVER (PARTITION BY line ORDER BY "order" NULLS LAST, stop_id) AS INTEGER) AS seq,
+       stop_id AS first_stop_id, stop_name AS station_name
+FROM f
+"""
+
+# Each record of the rider-entry log once, with its number of copies.
+REDELIVERED_SQL = """
+SELECT any_value(key) AS key, any_value(value) AS value, topic, "partition", "offset",
+       timezone('UTC', any_value("timestamp")) AS "timestamp", CAST(count(*) AS INTEGER) AS copies
+FROM turnstile_log GROUP BY topic, "partition", "offset"
+"""
+
+# Every rider-entry record once.
+REPLAY_SQL = 'SELECT DISTINCT topic, "partition", "offset", value FROM turnstile_log'
+
+# Records of every arrival topic whose whole name matches the pattern.
+ARRIVAL_TOPICS_SQL = """
+SELECT DISTINCT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", value
+FROM arrival_log WHERE regexp_full_match(topic, 'metro\\.station\\.arrivals\\..*')
+"""

@@ -143,3 +143,18 @@ def weather_batches_pack(spark: SparkSession, base_dir: str) -> DataFrame:
 def weather_batches_unpack(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = log(spark, base_dir, "app_log", topics=["proxy.weather.batches"])
     return unpack_batches(drop_copies(raw))
+
+
+# ------------------------------------------------------------ reference SQL (DuckDB, over the raw tables)
+
+# One row per reading of every distinct weather batch record.
+BATCHES_UNPACK_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset", try(decode(value)) AS v
+           FROM app_log WHERE topic = 'proxy.weather.batches'),
+a AS (SELECT "partition", "offset", v, try(json_array_length(v, '$.records')) AS n FROM r),
+e AS (SELECT "partition", "offset", v, unnest(range(CAST(n AS BIGINT))) AS i FROM a WHERE n > 0)
+SELECT "partition", "offset", CAST(i AS INTEGER) AS idx,
+       try(CAST(json_extract(v, '$.records[' || i || '].value.temperature') AS DOUBLE)) AS temperature,
+       try(json_extract_string(v, '$.records[' || i || '].value.status')) AS status
+FROM e
+"""

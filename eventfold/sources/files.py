@@ -52,7 +52,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """
     def field(c: str):
         text = F.col(c).cast("string")
-        needs_quotes = text.contains(",") | text.contains('"') | text.startswith(" ")
+        needs_quotes = text.contains(",") | text.contains('"') | text.contains("\n")
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.coalesce(F.when(needs_quotes, quoted).otherwise(text), F.lit(""))
 
