@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventfold import storage
 from eventfold.operators.keyed import count_containing
 from eventfold.session import ensure_checkpoint_dir
 from eventfold.sources.files import read_csv, write_csv
@@ -68,8 +69,7 @@ def poll(spark: SparkSession, source: DataFrame, out_path: str, table_name: str,
     Rows that commit later with an id at or below the mark are never read.
     An empty poll writes nothing.  Returns the number of rows published.
     """
-    committed = os.path.exists(os.path.join(out_path, "_SUCCESS")) or (
-        os.path.isdir(out_path) and any(n.startswith("poll=") for n in os.listdir(out_path)))
+    committed = any(n.startswith("poll=") for n in storage.list_names(spark, out_path))
     mark = None
     if committed:
         mark = spark.read.parquet(out_path).agg(F.max(id_col)).first()[0]
@@ -79,8 +79,8 @@ def poll(spark: SparkSession, source: DataFrame, out_path: str, table_name: str,
     rows = publish_increment(increment(source, id_col, mark, upto), topic_prefix, table_name)
     batch = f"poll={upto}"
     value = F.to_json(F.struct(*[c for c in rows.columns if c != "topic"]))
-    rows.select("*", value.alias("value")).write.mode("overwrite").parquet(os.path.join(out_path, batch))
-    return spark.read.parquet(os.path.join(out_path, batch)).count()
+    rows.select("*", value.alias("value")).write.mode("overwrite").parquet(storage.join(out_path, batch))
+    return spark.read.parquet(storage.join(out_path, batch)).count()
 
 
 def purchase_totals(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventfold import storage
+
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
@@ -101,30 +103,26 @@ def merge_snapshot(spark: SparkSession, updates: DataFrame, path: str, keys: lis
             changed.unpersist()
             return 0
         merged = current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-    version = _latest_version(path) + 1
-    target = os.path.join(path, f"version={version:06d}")
+    version = _latest_version(spark, path) + 1
+    target = storage.join(path, f"version={version:06d}")
     merged.write.mode("overwrite").parquet(target)
     if n is None:
         n = spark.read.parquet(target).count()
-    with open(os.path.join(path, "_CURRENT"), "w") as fh:
-        fh.write(str(version))
+    storage.write_text(spark, storage.join(path, "_CURRENT"), str(version))
     return n
 
 
-def _latest_version(path: str) -> int:
-    marker = os.path.join(path, "_CURRENT")
-    if not os.path.exists(marker):
-        return 0
-    with open(marker) as fh:
-        return int(fh.read().strip())
+def _latest_version(spark: SparkSession, path: str) -> int:
+    text = storage.read_text(spark, storage.join(path, "_CURRENT"))
+    return int(text.strip()) if text else 0
 
 
 def current_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
     """The current version of a table written by :func:`merge_snapshot`, or None."""
-    v = _latest_version(path)
+    v = _latest_version(spark, path)
     if v == 0:
         return None
-    return spark.read.parquet(os.path.join(path, f"version={v:06d}"))
+    return spark.read.parquet(storage.join(path, f"version={v:06d}"))
 
 
 def kafka_sink_options(topic: str | None, checkpoint: str, servers: str = "localhost:9092") -> dict[str, str]:
