@@ -29,7 +29,10 @@ from pyspark.sql import functions as F
 
 # A varint token: continuation bytes (high bit set) then one final byte.
 _VARINT = "^([\\x80-\\xff]*[\\x00-\\x7f])"
-_MAX_VARINT = {"int": 5, "long": 10}
+# Longest varint read for each use.  A string length is a long on the wire,
+# but no Spark value can exceed 2^31 bytes, so five bytes (35 bits) cover
+# every readable string; a union branch must be 0 or 1, a single byte.
+_MAX_VARINT = {"int": 5, "long": 10, "length": 5, "branch": 1}
 _counter = itertools.count()
 
 # Reasons a framed record does not decode.
@@ -79,15 +82,16 @@ class _Reader:
         self.df = self.df.withColumn(
             tok, F.regexp_extract(F.substring(F.col(self.s), F.col(self.pos), maxlen), _VARINT, 1))
         t = F.col(tok)
-        raw = None
-        for k in range(maxlen):
-            part = F.shiftleft((F.ascii(F.substring(t, k + 1, 1)) % 128).cast("bigint"), 7 * k)
-            raw = part if raw is None else raw.bitwiseOR(part)
+        # Little-endian groups of seven bits, one per byte of the token.  One
+        # compact expression keeps the generated code of long records small.
+        raw = F.expr(
+            f"aggregate(sequence(0, greatest(length(`{tok}`) - 1, 0)), 0L, (acc, k) -> "
+            f"acc | shiftleft(cast(ascii(substring(`{tok}`, k + 1, 1)) % 128 AS BIGINT), k * 7))")
         raw_name = self._name("raw")
         self.df = self.df.withColumn(raw_name, F.when(F.length(t) > 0, raw))
         r = F.col(raw_name)
         valid = r.isNotNull()
-        if kind == "int":
+        if kind in ("int", "length"):
             valid = valid & (r < F.lit(1 << 32))
         val = F.shiftrightunsigned(r, 1).bitwiseXOR(-(r.bitwiseAND(F.lit(1))))
         out = self._name("v")
@@ -95,12 +99,13 @@ class _Reader:
             out: F.when(valid, val.cast("int") if kind == "int" else val),
             self.ok: F.col(self.ok) & F.coalesce(valid, F.lit(False)),
             self.pos: F.col(self.pos) + F.length(t),
-        })
+        }).drop(tok, raw_name)
         return out
 
     def string(self) -> str:
         """Read a length-prefixed UTF-8 string."""
-        ln = F.col(self.varint("long"))
+        len_name = self.varint("length")
+        ln = F.col(len_name)
         pos, n = F.col(self.pos), F.col(self.n)
         fits_name, raw_name = self._name("fits"), self._name("rawstr")
         self.df = self.df.withColumn(fits_name, F.coalesce((ln >= 0) & (pos + ln <= n + 1), F.lit(False)))
@@ -114,7 +119,7 @@ class _Reader:
             out: F.when(valid, raw),
             self.ok: F.col(self.ok) & valid,
             self.pos: F.when(fits, pos + ln).otherwise(n + 2),
-        })
+        }).drop(fits_name, raw_name, len_name)
         return out
 
     def _bytes_le(self, count: int) -> Column:
@@ -150,7 +155,7 @@ class _Reader:
             out: F.when(fits, val.cast("float") if kind == "float" else val),
             self.ok: F.col(self.ok) & fits,
             self.pos: F.col(self.pos) + size,
-        })
+        }).drop(bits_col)
         return out
 
     def boolean(self) -> str:
@@ -181,7 +186,8 @@ class _Reader:
     def nullable(self, branches: list) -> str:
         if len(branches) != 2 or branches[0] != "null":
             raise ValueError("only unions of the form ['null', T] are supported")
-        branch = F.col(self.varint("long"))
+        branch_name = self.varint("branch")
+        branch = F.col(branch_name)
         self.df = self.df.withColumn(self.ok, F.col(self.ok) & branch.isin(0, 1))
         before = self.p + f"pre{self.k}"
         self.df = self.df.withColumns({before: F.col(self.pos), before + "ok": F.col(self.ok)})
@@ -192,7 +198,7 @@ class _Reader:
             out: F.when(take, F.col(inner)),
             self.pos: F.when(take, F.col(self.pos)).otherwise(F.col(before)),
             self.ok: F.when(take, F.col(self.ok)).otherwise(F.col(before + "ok")),
-        })
+        }).drop(branch_name, before, before + "ok", inner)
         return out
 
     def finish(self, fields: dict[str, str], ok_name: str) -> DataFrame:

@@ -33,21 +33,25 @@ RIDER_LINES = ["blue", "green", "red"]
 
 # ------------------------------------------------------------ decoding
 
+# Copies are removed before decoding: the shuffle on the record id is needed
+# anyway, and decoding after it runs spread over all of the shuffle's
+# partitions even when a log arrives as a few large files.
+
 def decode_turnstile(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """One row per turnstile record: envelope position, event time, decoded fields, reason."""
-    d = avro.decode_frame(raw, "value", S.TURNSTILE_VALUE_ID, S.TURNSTILE_VALUE)
+    d = avro.decode_frame(drop_copies(raw), "value", S.TURNSTILE_VALUE_ID, S.TURNSTILE_VALUE)
     d = avro.decode_event_time(d, "key", S.TURNSTILE_KEY_ID)
     cols = ["topic", "partition", "offset", "timestamp", "event_time", "station_id", "station_name", "line", "reason"]
-    return drop_copies(d.select(*cols, *(["key", "value"] if keep_raw else [])))
+    return d.select(*cols, *(["key", "value"] if keep_raw else []))
 
 
 def decode_arrivals(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """One row per arrival record, with the nullable previous slot."""
-    d = avro.decode_frame(raw, "value", S.ARRIVAL_VALUE_ID, S.ARRIVAL_VALUE)
+    d = avro.decode_frame(drop_copies(raw), "value", S.ARRIVAL_VALUE_ID, S.ARRIVAL_VALUE)
     d = avro.decode_event_time(d, "key", S.ARRIVAL_KEY_ID)
     fields = [name for name, _ in S.ARRIVAL_VALUE]
     cols = ["topic", "partition", "offset", "timestamp", "event_time", *fields, "reason"]
-    return drop_copies(d.select(*cols, *(["key", "value"] if keep_raw else [])))
+    return d.select(*cols, *(["key", "value"] if keep_raw else []))
 
 
 def entries(raw: DataFrame) -> DataFrame:
@@ -324,9 +328,9 @@ def turnstile_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def turnstile_table_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entries per station with the feed read as a table keyed by message key."""
-    raw = log(spark, base_dir, "turnstile_log")
+    raw = drop_copies(log(spark, base_dir, "turnstile_log"))
     d = avro.decode_frame(raw, "value", S.TURNSTILE_VALUE_ID, S.TURNSTILE_VALUE)
-    ent = drop_copies(d.select("key", *S.LOG_ORDER, "station_id", "reason")).where(F.col("reason").isNull())
+    ent = d.select("key", *S.LOG_ORDER, "station_id", "reason").where(F.col("reason").isNull())
     return station_table_counts(ent)
 
 
