@@ -6,6 +6,7 @@ sharing no code with the Spark jobs.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import struct
 
@@ -13,7 +14,13 @@ import pyarrow.parquet as pq
 
 
 def load(base_dir: str, name: str) -> list[dict]:
-    return pq.read_table(os.path.join(base_dir, f"{name}.parquet")).to_pylist()
+    """Rows as dicts; timestamps as naive UTC datetimes, as Spark returns them in a UTC session."""
+    rows = pq.read_table(os.path.join(base_dir, f"{name}.parquet")).to_pylist()
+    for r in rows:
+        t = r.get("timestamp")
+        if t is not None and getattr(t, "tzinfo", None) is not None:
+            r["timestamp"] = t.replace(tzinfo=None) - (t.utcoffset() or dt.timedelta(0))
+    return rows
 
 
 def once(rows: list[dict]) -> list[dict]:
