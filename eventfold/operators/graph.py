@@ -26,8 +26,16 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
 
 
 def _persist(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a reliable checkpoint, computing it once.
+
+    Checkpointing re-runs the plan to write the files, so the rows are
+    cached for the duration of the write and released afterwards.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def _round(df: DataFrame) -> tuple[DataFrame, int]:

@@ -23,9 +23,20 @@ def link_vertices(mv: DataFrame) -> DataFrame:
     return ids.distinct()
 
 
+def observed_pairs(mv: DataFrame) -> DataFrame:
+    """Distinct (station, previous station) pairs, computed once and checkpointed.
+
+    Links and stations are both derived from this small table, so the
+    arrival feed is decoded a single time.
+    """
+    from eventfold.operators.graph import _persist
+    return _persist(mv.select("station_id", "prev_station_id").distinct())
+
+
 def network_components(mv: DataFrame) -> DataFrame:
     """Each station with its component (smallest reachable id) and the component's size."""
-    labels = components(link_vertices(mv), links(mv))
+    pairs = observed_pairs(mv)
+    labels = components(link_vertices(pairs), links(pairs))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(F.col("id").cast("int").alias("station_id"),
                                                   F.col("component").cast("int").alias("component"), "size")
@@ -33,7 +44,7 @@ def network_components(mv: DataFrame) -> DataFrame:
 
 def hops(mv: DataFrame, source: DataFrame) -> DataFrame:
     """Hop distance of every station reachable from the source station."""
-    d = hops_from(source, links(mv))
+    d = hops_from(source, links(observed_pairs(mv)))
     return d.select(F.col("id").cast("int").alias("station_id"), F.col("hops").cast("int").alias("hops"))
 
 
