@@ -72,6 +72,9 @@ def latest_before(left: DataFrame, right: DataFrame, *, left_time: str, right_ti
     """
     by = by or []
     b = "_asof_bucket"
+    # Keys are compared by equality, so a null key matches nothing.
+    for k in by:
+        right = right.where(F.col(k).isNotNull())
     payload = F.struct(*[F.col(c) for c in right_cols])
     r = right.select(*[F.col(c) for c in by], F.col(right_time).alias("_t"), F.lit(0).alias("_side"),
                      F.struct(*[F.col(c) for c in right_order]).alias("_ord"), payload.alias("_r"))

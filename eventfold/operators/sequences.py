@@ -15,6 +15,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _join_carry(data: DataFrame, carry: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join the per-bucket carry on its keys; a null key is a group of its own, as in a window."""
+    c = carry.select(*[F.col(k).alias("_c_" + k) for k in keys],
+                     *[F.col(x) for x in carry.columns if x not in keys])
+    cond = None
+    for k in keys:
+        eq = F.col(k).eqNullSafe(F.col("_c_" + k))
+        cond = eq if cond is None else cond & eq
+    return data.join(c, cond, "left").drop(*["_c_" + k for k in keys])
+
+
 def with_previous(df: DataFrame, keys: list[str], order_by: list[str], cols: list[str],
                   bucket: str = "day", prefix: str = "prev_") -> DataFrame:
     """Add ``prefix + c`` holding ``c`` of the previous row of the same key.
@@ -34,12 +45,34 @@ def with_previous(df: DataFrame, keys: list[str], order_by: list[str], cols: lis
     per_key = Window.partitionBy(*keys).orderBy(b)
     carry = last.select(*keys, b, F.lag("_last").over(per_key).alias("_carry"))
 
-    joined = data.join(carry, [*keys, b], "left")
+    joined = _join_carry(data, carry, [*keys, b])
     prev = F.coalesce(F.col("_lag"), F.col("_carry"))
     out = joined.select(*df.columns, *[prev[c].alias(prefix + c) for c in cols])
     return out
 
 
+def with_next(df: DataFrame, keys: list[str], order_by: list[str], cols: list[str],
+              bucket: str = "day", prefix: str = "next_") -> DataFrame:
+    """Add ``prefix + c`` holding ``c`` of the next row of the same key (null on the last).
+
+    The mirror of :func:`with_previous`: ``lead`` inside ``(key, bucket)``
+    partitions, and the last row of a bucket takes the first row of the
+    key's following non-empty bucket from a per-bucket summary.
+    """
+    time_col = order_by[0]
+    b = "_bucket"
+    data = df.withColumn(b, F.date_trunc(bucket, F.col(time_col)))
+    inner = Window.partitionBy(*keys, b).orderBy(*order_by)
+    payload = F.struct(*[F.col(c) for c in cols])
+    data = data.withColumn("_lead", F.lead(payload).over(inner))
+    first = data.groupBy(*keys, b).agg(F.min_by(payload, F.struct(*[F.col(c) for c in order_by])).alias("_first"))
+    per_key = Window.partitionBy(*keys).orderBy(b)
+    carry = first.select(*keys, b, F.lead("_first").over(per_key).alias("_carry"))
+    joined = _join_carry(data, carry, [*keys, b])
+    nxt = F.coalesce(F.col("_lead"), F.col("_carry"))
+    return joined.select(*df.columns, *[nxt[c].alias(prefix + c) for c in cols])
+
+
 def sessions(df: DataFrame, keys: list[str], time_col: str, gap_seconds: int,
              order_by: list[str] | None = None) -> DataFrame:
     """Number each row's session: a new one starts after a gap longer than ``gap_seconds``.
@@ -68,10 +101,10 @@ def carry_forward(df: DataFrame, keys: list[str], order_by: list[str], col: str,
                 .groupBy(*keys, b).agg(F.max_by(F.col(col), F.struct(*[F.col(c) for c in order_by])).alias("_lastv")))
     # Buckets without any non-null value still need the carry of earlier ones.
     buckets = data.select(*keys, b).distinct()
-    allb = buckets.join(last, [*keys, b], "left")
+    allb = _join_carry(buckets, last, [*keys, b])
     full = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     carry = allb.select(*keys, b, F.last("_lastv", ignorenulls=True).over(full).alias("_cv"))
-    joined = data.join(carry, [*keys, b], "left")
+    joined = _join_carry(data, carry, [*keys, b])
     return joined.withColumn(col, F.coalesce(F.col("_in"), F.col("_cv"))).drop("_in", "_cv", b)
 
 
@@ -104,4 +137,4 @@ def seconds_between(later: Column, earlier: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / 1e6
 
 
-__all__ = ["with_previous", "sessions", "carry_forward", "route_neighbours", "gaps", "seconds_between"]
+__all__ = ["with_previous", "with_next", "sessions", "carry_forward", "route_neighbours", "gaps", "seconds_between"]

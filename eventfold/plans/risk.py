@@ -18,7 +18,7 @@ from eventfold.functions.time import parse_instant
 from eventfold.operators.joins import join_streams
 from eventfold.operators.keyed import latest_by_key
 from eventfold.operators.payloads import change_members, first_member
-from eventfold.operators.sequences import with_previous
+from eventfold.operators.sequences import with_next, with_previous
 from eventfold.schemas import CUSTOMER, LOG_ORDER, RECORD_ID
 from eventfold.sources.logs import drop_copies
 from eventfold.sources.tables import log
@@ -124,10 +124,9 @@ def profile_versions(changes: DataFrame) -> DataFrame:
 
 def _next_start(versions: DataFrame) -> DataFrame:
     """Add ``valid_to``: the ``valid_from`` of the same email's next version."""
-    from pyspark.sql import Window
-    # Versions are far fewer than records; a per-email window over them is small.
-    w = Window.partitionBy("email").orderBy("valid_from", "topic", "partition", "offset")
-    return versions.withColumn("valid_to", F.lead("valid_from").over(w))
+    nxt = with_next(versions, ["email"], ["valid_from", "topic", "partition", "offset"], ["valid_from"],
+                    prefix="_n_")
+    return nxt.withColumnRenamed("_n_valid_from", "valid_to")
 
 
 # ------------------------------------------------------------ members and validation
