@@ -170,7 +170,7 @@ def purchase_csv_ingest(spark: SparkSession, base_dir: str, folder: str | None =
     return read_csv(spark, path, PURCHASE_CSV_SCHEMA)
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB, over the raw tables)
+# ------------------------------------------------------------ DuckDB SQL stating the same results over the raw tables
 
 # Purchases and totals per cleaned username and currency.
 PURCHASE_TOTALS_SQL = """

@@ -268,7 +268,7 @@ def distinct_customers_daily(spark: SparkSession, base_dir: str) -> DataFrame:
         F.approx_count_distinct("customer", 0.01).alias("customers"))
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB, over the raw tables)
+# ------------------------------------------------------------ DuckDB SQL stating the same results over the raw tables
 
 # Email and birth year of the first member of every distinct change record.
 BIRTH_YEARS_SQL = """

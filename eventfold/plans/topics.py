@@ -79,7 +79,7 @@ def topic_replay_from_position(spark: SparkSession, base_dir: str, start: str =
     return replay(spark, os.path.join(base_dir, "score_log.parquet"), start).select("partition", "offset", "value")
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB, over the raw tables)
+# ------------------------------------------------------------ DuckDB SQL stating the same results over the raw tables
 
 _ALL_LOGS_SQL = " UNION ALL ".join(
     f'SELECT topic, "partition", "offset", "timestamp", value FROM {t}' for t in LOG_TABLES)

@@ -477,7 +477,7 @@ def board_snapshot_merge(spark: SparkSession, base_dir: str, target: str | None
     return current_snapshot(spark, path)
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB, over the raw tables)
+# ------------------------------------------------------------ DuckDB SQL stating the same results over the raw tables
 
 # One row per station from its largest stop, labelled by first true flag.
 STATION_TABLE_SQL = """

@@ -145,7 +145,7 @@ def weather_batches_unpack(spark: SparkSession, base_dir: str) -> DataFrame:
     return unpack_batches(drop_copies(raw))
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB, over the raw tables)
+# ------------------------------------------------------------ DuckDB SQL stating the same results over the raw tables
 
 # One row per reading of every distinct weather batch record.
 BATCHES_UNPACK_SQL = """

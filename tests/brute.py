@@ -1,4 +1,4 @@
-"""Plain-Python versions of the transit jobs, record by record, used as test oracles.
+"""Plain-Python versions of the transit jobs, record by record, used as test baselines.
 
 They read the Parquet tables with pyarrow and fold the records sequentially,
 sharing no code with the Spark jobs.

@@ -1,4 +1,4 @@
-"""More plain-Python oracles, record by record over the raw tables."""
+"""More plain-Python versions of the jobs, record by record over the raw tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Helpers for comparing Spark results with DuckDB reference SQL over the same tables."""
+"""Helpers for comparing Spark results with DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, against plain-Python oracles over the same tables."""
+"""Jobs without DuckDB SQL, against plain-Python versions over the same tables."""
 
 import pytest
 
