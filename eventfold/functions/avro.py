@@ -79,8 +79,13 @@ class _Reader:
         """Read a zig-zag varint; returns the helper column holding its value."""
         maxlen = _MAX_VARINT[kind]
         tok = self._name("tok")
+        first = F.substring(F.col(self.s), F.col(self.pos), 1)
+        # Most varints (string lengths, small numbers) are one byte below 0x80:
+        # take that byte directly and only tokenise longer ones.
+        one_byte = (F.col(self.pos) <= F.col(self.n)) & (F.ascii(first) < 128)
         self.df = self.df.withColumn(
-            tok, F.regexp_extract(F.substring(F.col(self.s), F.col(self.pos), maxlen), _VARINT, 1))
+            tok, F.when(one_byte, first).otherwise(
+                F.regexp_extract(F.substring(F.col(self.s), F.col(self.pos), maxlen), _VARINT, 1)))
         t = F.col(tok)
         # Little-endian groups of seven bits, one per byte of the token.  One
         # compact expression keeps the generated code of long records small.
@@ -88,7 +93,8 @@ class _Reader:
             f"aggregate(sequence(0, greatest(length(`{tok}`) - 1, 0)), 0L, (acc, k) -> "
             f"acc | shiftleft(cast(ascii(substring(`{tok}`, k + 1, 1)) % 128 AS BIGINT), k * 7))")
         raw_name = self._name("raw")
-        self.df = self.df.withColumn(raw_name, F.when(F.length(t) > 0, raw))
+        self.df = self.df.withColumn(
+            raw_name, F.when(F.length(t) == 1, F.ascii(t).cast("bigint")).when(F.length(t) > 0, raw))
         r = F.col(raw_name)
         valid = r.isNotNull()
         if kind in ("int", "length"):
