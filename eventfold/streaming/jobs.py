@@ -104,3 +104,79 @@ def capped_replay(spark: SparkSession, path: str, out_path: str, cap: int, rows_
 
 __all__ = ["risk_join_stream", "turnstile_summary_stream", "slot_occupancy_stream", "hourly_windows_stream",
            "capped_replay"]
+
+
+# ------------------------------------------------------------ application topics and ingest
+
+def relay_stream(spark: SparkSession, log_path: str, topic: str, out_path: str, out_topic: str,
+                 name: str, view: str | None = None, checkpoint: str | None = None,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Pass one topic's records through as text to another topic.
+
+    With ``view`` the records are exposed under that SQL name and selected
+    with ``SELECT key, value`` first.  Each relay has its own checkpoint.
+    """
+    from eventfold.plans.apps import as_text, view_query
+    from eventfold.sources.logs import drop_copies
+    from eventfold.streaming.sinks import envelope
+    rows = as_text(drop_copies(_src(spark, log_path, None, [topic]), watermark="1 hour"))
+    if view:
+        rows = view_query(rows, "SELECT key, value FROM {view}", view)
+    return start(envelope(rows, out_topic), name, path=out_path, checkpoint=checkpoint, trigger=trigger)
+
+
+def preview_stream(spark: SparkSession, log_path: str, topic: str, name: str, sink: str = "console",
+                   checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Show a topic's records as text while they arrive (``console``, or ``memory`` as table ``name``)."""
+    from eventfold.plans.apps import as_text
+    from eventfold.sources.logs import drop_copies
+    rows = as_text(drop_copies(_src(spark, log_path, None, [topic]), watermark="1 hour"))
+    return start(rows, name, sink=sink, checkpoint=checkpoint, trigger=trigger)
+
+
+def visit_counts_stream(spark: SparkSession, log_path: str, name: str = "atm_visit_counts", sink: str = "memory",
+                        checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Running visit counts per (ATM, location), emitted in update mode.
+
+    A streaming aggregation cannot count distinct values, so the state is
+    exact per (ATM, location) pair; :func:`visit_totals` turns the current
+    pairs into visits and distinct locations per ATM.
+    """
+    from eventfold.plans.apps import as_text
+    from eventfold.sources.logs import drop_copies
+    rows = as_text(drop_copies(_src(spark, log_path, None, ["bank.atm-visits"]))).where(F.col("key").isNotNull())
+    per_pair = rows.groupBy(F.col("key").alias("atm"), F.col("value").alias("location")).agg(
+        F.count(F.lit(1)).alias("n"))
+    return start(per_pair, name, sink=sink, output_mode="update", checkpoint=checkpoint, trigger=trigger)
+
+
+def visit_totals(pairs: DataFrame) -> DataFrame:
+    """Visits and distinct non-null locations per ATM from the per-pair counts."""
+    return pairs.groupBy("atm").agg(F.sum("n").alias("visits"), F.count("location").alias("locations"))
+
+
+def upsert_stream(df: DataFrame, keys: list[str], order_by: list[str], changelog_path: str, name: str,
+                  checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Keep ``df`` as an upsert table keyed by ``keys`` (last in ``order_by`` wins) and publish changes."""
+    from eventfold.operators.keyed import latest_by_key
+    table = latest_by_key(df, keys, order_by)
+    return start(table, name, output_mode="update", checkpoint=checkpoint, trigger=trigger,
+                 foreach_batch=changelog_writer(changelog_path, keys))
+
+
+def dedup_stream(spark: SparkSession, log_path: str, out_path: str, name: str, delay: str = "1 hour",
+                 checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Each record once; dedup state is kept only while a copy (same envelope time) can still arrive."""
+    from eventfold.sources.logs import drop_copies
+    rows = drop_copies(_src(spark, log_path, None), watermark=delay)
+    return start(rows, name, path=out_path, checkpoint=checkpoint, trigger=trigger)
+
+
+def log_files_stream(spark: SparkSession, folder: str, out_path: str, name: str = "log_ingest",
+                     topic: str = "server.logs", checkpoint: str | None = None,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Publish every line of each new finished log file once, in line order, as a keyless text record."""
+    from eventfold.sources.files import read_log_files
+    lines = read_log_files(spark, folder, streaming=True)
+    out = lines.select("path", "line_no", F.lit(topic).alias("topic"), "value")
+    return start(out, name, path=out_path, checkpoint=checkpoint, trigger=trigger)

@@ -111,3 +111,41 @@ def test_capped_replay_never_exceeds_cap(spark):
     want = spark.read.parquet(os.path.join(base, "turnstile_log.parquet")).dropDuplicates(RECORD_ID)
     assert got.count() == want.count()
     assert got.select(*RECORD_ID).distinct().count() == want.count()
+
+
+def test_relay_preview_and_log_files(spark):
+    base = data_dir("sf0.001")
+    tmp = tempfile.mkdtemp(prefix="apps-stream-")
+    src = os.path.join(tmp, "app")
+    write_parts(src, split_log(base, "app_log", 3, 9))
+    out = os.path.join(tmp, "relay")
+    jobs.relay_stream(spark, src, "fleet.gear-position", out, "gear-position-updates", name="gear_relay",
+                      view="gear_position", checkpoint=os.path.join(tmp, "c1"),
+                      trigger={"availableNow": True}).awaitTermination()
+    got = spark.read.parquet(out)
+    from eventfold.plans import apps
+    want = apps.gear_position_view(spark, base)
+    assert got.count() == want.count()
+    assert {r["topic"] for r in got.select("topic").distinct().collect()} == {"gear-position-updates"}
+    q = jobs.preview_stream(spark, src, "bank.balance-updates", "balance_preview_test", sink="memory",
+                            checkpoint=os.path.join(tmp, "c2"), trigger={"availableNow": True})
+    q.awaitTermination()
+    assert spark.table("balance_preview_test").count() == apps.balance_preview(spark, base).count()
+
+    # Rotated log files (made up for the test): one with a final newline, one with an empty line.
+    logs = os.path.join(tmp, "logs")
+    os.makedirs(logs)
+    with open(os.path.join(logs, "a.log"), "w") as fh:
+        fh.write("first\tline \nsecond ERROR\n")
+    with open(os.path.join(logs, "b.log"), "w") as fh:
+        fh.write("x\n\nlast")
+    out = os.path.join(tmp, "lines")
+    jobs.log_files_stream(spark, logs, out, checkpoint=os.path.join(tmp, "c3"),
+                          trigger={"availableNow": True}).awaitTermination()
+    rows = sorted((os.path.basename(r["path"]), r["line_no"], r["value"]) for r in spark.read.parquet(out).collect())
+    assert rows == [("a.log", 1, "first\tline "), ("a.log", 2, "second ERROR"),
+                    ("b.log", 1, "x"), ("b.log", 2, ""), ("b.log", 3, "last")]
+    # A restart with no new files publishes nothing more.
+    jobs.log_files_stream(spark, logs, out, checkpoint=os.path.join(tmp, "c3"),
+                          trigger={"availableNow": True}).awaitTermination()
+    assert spark.read.parquet(out).count() == 5
