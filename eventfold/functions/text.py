@@ -65,10 +65,5 @@ def format_id(prefix: Column, n: Column) -> Column:
     return F.format_string("%sL%03d", F.upper(F.substring(prefix, 1, 1)), n.cast("int"))
 
 
-def trimmed_or_null(c: Column) -> Column:
-    """Surrounding white space removed; null stays null."""
-    return F.trim(c)
-
-
 __all__ = ["utf8_text", "base64_bytes", "base64_text", "birth_year", "slug", "humanize", "map_codes",
            "first_flag", "format_id"]
