@@ -17,7 +17,7 @@ from eventfold.functions.text import first_flag, map_codes, slug
 from eventfold.operators.joins import flag_known
 from eventfold.operators.keyed import count_by, latest_by_key
 from eventfold.operators.sequences import sessions, with_previous, seconds_between
-from eventfold.sources.logs import drop_copies, read_log
+from eventfold.sources.logs import dedup_before_decode, drop_copies, read_log
 from eventfold.sources.tables import log, table
 
 # Line colours shown on the board.
@@ -33,25 +33,30 @@ RIDER_LINES = ["blue", "green", "red"]
 
 # ------------------------------------------------------------ decoding
 
-# Copies are removed before decoding: the shuffle on the record id is needed
-# anyway, and decoding after it runs spread over all of the shuffle's
-# partitions even when a log arrives as a few large files.
+def _decoded(raw: DataFrame, decode, cols: list[str]) -> DataFrame:
+    """Decode a log and keep each record once, in the order that suits the input."""
+    if dedup_before_decode(raw):
+        return decode(drop_copies(raw)).select(*cols)
+    return drop_copies(decode(raw).select(*cols))
+
 
 def decode_turnstile(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """One row per turnstile record: envelope position, event time, decoded fields, reason."""
-    d = avro.decode_frame(drop_copies(raw), "value", S.TURNSTILE_VALUE_ID, S.TURNSTILE_VALUE)
-    d = avro.decode_event_time(d, "key", S.TURNSTILE_KEY_ID)
+    def decode(df):
+        d = avro.decode_frame(df, "value", S.TURNSTILE_VALUE_ID, S.TURNSTILE_VALUE)
+        return avro.decode_event_time(d, "key", S.TURNSTILE_KEY_ID)
     cols = ["topic", "partition", "offset", "timestamp", "event_time", "station_id", "station_name", "line", "reason"]
-    return d.select(*cols, *(["key", "value"] if keep_raw else []))
+    return _decoded(raw, decode, cols + (["key", "value"] if keep_raw else []))
 
 
 def decode_arrivals(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """One row per arrival record, with the nullable previous slot."""
-    d = avro.decode_frame(drop_copies(raw), "value", S.ARRIVAL_VALUE_ID, S.ARRIVAL_VALUE)
-    d = avro.decode_event_time(d, "key", S.ARRIVAL_KEY_ID)
+    def decode(df):
+        d = avro.decode_frame(df, "value", S.ARRIVAL_VALUE_ID, S.ARRIVAL_VALUE)
+        return avro.decode_event_time(d, "key", S.ARRIVAL_KEY_ID)
     fields = [name for name, _ in S.ARRIVAL_VALUE]
     cols = ["topic", "partition", "offset", "timestamp", "event_time", *fields, "reason"]
-    return d.select(*cols, *(["key", "value"] if keep_raw else []))
+    return _decoded(raw, decode, cols + (["key", "value"] if keep_raw else []))
 
 
 def entries(raw: DataFrame) -> DataFrame:
@@ -328,9 +333,9 @@ def turnstile_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def turnstile_table_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entries per station with the feed read as a table keyed by message key."""
-    raw = drop_copies(log(spark, base_dir, "turnstile_log"))
-    d = avro.decode_frame(raw, "value", S.TURNSTILE_VALUE_ID, S.TURNSTILE_VALUE)
-    ent = d.select("key", *S.LOG_ORDER, "station_id", "reason").where(F.col("reason").isNull())
+    raw = log(spark, base_dir, "turnstile_log")
+    decode = lambda df: avro.decode_frame(df, "value", S.TURNSTILE_VALUE_ID, S.TURNSTILE_VALUE)
+    ent = _decoded(raw, decode, ["key", *S.LOG_ORDER, "station_id", "reason"]).where(F.col("reason").isNull())
     return station_table_counts(ent)
 
 

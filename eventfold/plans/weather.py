@@ -24,8 +24,9 @@ BASELINE_STATUS = "sunny"
 
 def decode_weather(raw: DataFrame) -> DataFrame:
     """One row per weather record with ``temperature`` (float), ``status`` and ``reason``."""
-    d = avro.decode_frame(drop_copies(raw), "value", S.WEATHER_VALUE_ID, S.WEATHER_VALUE)
-    return d.select(*S.LOG_ORDER, "temperature", "status", "reason")
+    from eventfold.plans.transit import _decoded
+    decode = lambda df: avro.decode_frame(df, "value", S.WEATHER_VALUE_ID, S.WEATHER_VALUE)
+    return _decoded(raw, decode, [*S.LOG_ORDER, "temperature", "status", "reason"])
 
 
 def readings(raw: DataFrame) -> DataFrame:

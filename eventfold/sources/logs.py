@@ -73,6 +73,20 @@ def drop_copies(df: DataFrame, watermark: str | None = None) -> DataFrame:
     return df.dropDuplicates(RECORD_ID)
 
 
+def dedup_before_decode(raw: DataFrame) -> bool:
+    """Whether to remove copies before decoding a log's payloads.
+
+    Decoding is CPU-heavy and runs where the rows are.  A large log is
+    scanned in many partitions, so decoding in the scan and shuffling only
+    the decoded columns moves the fewest bytes.  A log stored in fewer files
+    than the cluster has cores would decode in a few tasks; removing copies
+    first lets the decoding run across the shuffle's partitions instead.
+    """
+    if raw.isStreaming:
+        return False
+    return raw.rdd.getNumPartitions() < raw.sparkSession.sparkContext.defaultParallelism
+
+
 def read_records(spark: SparkSession, path: str, **kwargs) -> DataFrame:
     """:func:`read_log` followed by :func:`drop_copies`."""
     return drop_copies(read_log(spark, path, **kwargs))
@@ -101,11 +115,12 @@ def positions_after(df: DataFrame, marks: DataFrame) -> DataFrame:
 
     ``marks`` holds ``topic, partition, offset`` of the last record already
     taken; partitions without a mark are read from their start.  The marks
-    table has one row per partition, so the join is broadcast-sized by the
-    number of partitions, never by the data.
+    table has one row per topic partition, sized by the broker's layout and
+    not by the data; it is broadcast after that size is checked.
     """
+    from eventfold.operators.joins import dimension
     m = marks.select("topic", "partition", F.col("offset").alias("_mark"))
-    return (df.join(F.broadcast(m), ["topic", "partition"], "left")
+    return (df.join(dimension(m), ["topic", "partition"], "left")
               .where(F.col("_mark").isNull() | (F.col("offset") > F.col("_mark")))
               .drop("_mark"))
 
@@ -115,5 +130,5 @@ def latest_positions(df: DataFrame) -> DataFrame:
     return df.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
 
 
-__all__ = ["read_log", "read_records", "drop_copies", "topic_filter", "whole_name", "kafka_options",
+__all__ = ["read_log", "read_records", "drop_copies", "dedup_before_decode", "topic_filter", "whole_name", "kafka_options",
            "envelope_text", "positions_after", "latest_positions", "RECORD_ID"]
