@@ -103,7 +103,8 @@ def capped_replay(spark: SparkSession, path: str, out_path: str, cap: int, rows_
 
 
 __all__ = ["risk_join_stream", "turnstile_summary_stream", "slot_occupancy_stream", "hourly_windows_stream",
-           "capped_replay"]
+           "capped_replay", "relay_stream", "preview_stream", "visit_counts_stream", "visit_totals", "upsert_stream",
+           "dedup_stream", "log_files_stream", "replay_stream"]
 
 
 # ------------------------------------------------------------ application topics and ingest
@@ -180,3 +181,32 @@ def log_files_stream(spark: SparkSession, folder: str, out_path: str, name: str
     lines = read_log_files(spark, folder, streaming=True)
     out = lines.select("path", "line_no", F.lit(topic).alias("topic"), "value")
     return start(out, name, path=out_path, checkpoint=checkpoint, trigger=trigger)
+
+
+def replay_stream(spark: SparkSession, log_path: str, out_path: str, name: str, start: str = "earliest",
+                  checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Read a topic folder from its earliest or latest position.
+
+    The start position applies only to a query without saved progress.
+    For ``latest``, the last offset of every partition present at the first
+    start is saved next to the checkpoint and only later records are read;
+    a restart keeps both its progress and those marks.  A new checkpoint
+    forces a full replay from the chosen start.
+    """
+    from eventfold import storage
+    from eventfold.session import stream_checkpoint
+    from eventfold.sources.logs import drop_copies, latest_positions, positions_after
+    ckpt = checkpoint or stream_checkpoint(spark, name)
+    src = _src(spark, log_path, None)
+    if start == "latest":
+        marks_path = storage.join(ckpt + "_start", "marks")
+        if not storage.exists(spark, marks_path):
+            latest_positions(read_log(spark, log_path)).write.mode("overwrite").parquet(marks_path)
+        src = positions_after(src, spark.read.parquet(marks_path))
+    out = drop_copies(src).select("topic", "partition", "offset", "value")
+    return _start_to(out, name, out_path, ckpt, trigger)
+
+
+def _start_to(df: DataFrame, name: str, path: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    # ``start`` is shadowed by the start-position argument inside replay_stream.
+    return start(df, name, path=path, checkpoint=checkpoint, trigger=trigger)

@@ -149,3 +149,35 @@ def test_relay_preview_and_log_files(spark):
     jobs.log_files_stream(spark, logs, out, checkpoint=os.path.join(tmp, "c3"),
                           trigger={"availableNow": True}).awaitTermination()
     assert spark.read.parquet(out).count() == 5
+
+
+def test_replay_from_latest_skips_existing_records(spark):
+    base = data_dir("sf0.001")
+    tmp = tempfile.mkdtemp(prefix="replay-latest-")
+    src = os.path.join(tmp, "src")
+    parts = split_log(base, "score_log", 3, 4)
+    write_parts(src, parts[:2])
+    out, ckpt = os.path.join(tmp, "out"), os.path.join(tmp, "ckpt")
+    jobs.replay_stream(spark, src, out, "replay_latest", start="latest", checkpoint=ckpt,
+                       trigger={"availableNow": True}).awaitTermination()
+    assert not os.path.exists(out) or spark.read.parquet(out).count() == 0
+    # Records of the third delivery sit above the saved marks only where offsets are new.
+    later = parts[2]
+    write_parts(src, [later], start=2)
+    jobs.replay_stream(spark, src, out, "replay_latest", start="latest", checkpoint=ckpt,
+                       trigger={"availableNow": True}).awaitTermination()
+    marks = {}
+    for t in parts[:2]:
+        for r in t.to_pylist():
+            k = (r["topic"], r["partition"])
+            marks[k] = max(marks.get(k, -1), r["offset"])
+    want = {(r["topic"], r["partition"], r["offset"]) for r in later.to_pylist()
+            if r["offset"] > marks.get((r["topic"], r["partition"]), -1)}
+    got = {(r["topic"], r["partition"], r["offset"]) for r in spark.read.parquet(out).collect()}
+    assert got == want
+    # A fresh checkpoint from the earliest position replays every record.
+    out2 = os.path.join(tmp, "out2")
+    jobs.replay_stream(spark, src, out2, "replay_all", start="earliest", checkpoint=os.path.join(tmp, "ckpt2"),
+                       trigger={"availableNow": True}).awaitTermination()
+    assert spark.read.parquet(out2).count() == len({(r["topic"], r["partition"], r["offset"])
+                                                     for t in parts for r in t.to_pylist()})
