@@ -11,12 +11,12 @@ brought to the driver are per-round counts.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.session import ensure_checkpoint_dir
-
-MAX_ROUNDS = 200
+from eventfold.session import checkpointed
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -25,64 +25,45 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def _persist(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a reliable checkpoint, computing it once.
-
-    Checkpointing re-runs the plan to write the files, so the rows are
-    cached for the duration of the write and released afterwards.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
-
-
-def _round(df: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint one round and return it with its row count."""
-    out = _persist(df)
-    return out, out.count()
-
-
 def components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component``: the smallest vertex id reachable from each vertex.
 
     Min-label propagation with pointer jumping: each round a vertex takes
     the smallest label among itself and its neighbours, then the label of
-    that label, which roughly halves the remaining distance.
+    that label, which roughly halves the remaining distance. Rounds go on
+    until no label changes.
     """
-    e = _persist(undirected(edges))
-    labels = _persist(vertices.select(F.col("id")).distinct().withColumn("component", F.col("id")))
-    for _ in range(1, MAX_ROUNDS):
+    e = checkpointed(undirected(edges))
+    labels = vertices.select("id", F.col("id").alias("component")).distinct()
+    while True:
         via_edges = e.join(labels, e["src"] == labels["id"]).select(F.col("dst").alias("id"), "component")
-        nearest = (labels.unionByName(via_edges).groupBy("id").agg(F.min("component").alias("component")))
-        jumped = (nearest.alias("a").join(nearest.alias("b"), F.col("a.component") == F.col("b.id"), "left")
-                  .select(F.col("a.id").alias("id"),
-                          F.least(F.col("a.component"), F.coalesce(F.col("b.component"), F.col("a.component")))
-                          .alias("component")))
-        new = _persist(jumped)
-        changed = (new.alias("n").join(labels.alias("o"), "id")
-                      .where(F.col("n.component") != F.col("o.component")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    return labels
+        nearest = (labels.select("id", "component", F.col("component").alias("before"))
+                   .unionByName(via_edges.withColumn("before", F.lit(None).cast(labels.schema["component"].dataType)))
+                   .groupBy("id").agg(F.min("component").alias("component"), F.max("before").alias("before"))
+                   .where(F.col("before").isNotNull()))
+        of_label = nearest.select(F.col("id").alias("component"), F.col("component").alias("further"))
+        new = checkpointed(nearest.join(of_label, "component", "left")
+                           .select("id", F.coalesce("further", "component").alias("component"), "before"))
+        labels = new.select("id", "component")
+        if new.where(F.col("component") != F.col("before")).isEmpty():
+            return labels
 
 
 def hops_from(source: DataFrame, edges: DataFrame) -> DataFrame:
-    """``id, hops``: least number of edges from the source vertex (breadth-first)."""
-    e = _persist(undirected(edges))
-    dist = _persist(source.select(F.col("id")).withColumn("hops", F.lit(0)))
-    frontier = dist
-    for step in range(1, MAX_ROUNDS):
-        reached = (frontier.join(e, frontier["id"] == e["src"]).select(F.col("dst").alias("id")).distinct()
-                           .join(dist, "id", "left_anti").withColumn("hops", F.lit(step)))
-        reached, n = _round(reached)
-        if n == 0:
-            break
-        dist = _persist(dist.unionByName(reached))
-        frontier = reached
-    return dist
+    """``id, hops``: least number of edges from the source vertex (breadth-first).
+
+    Each round writes the vertices reached so far; it ends when a round adds none.
+    """
+    e = checkpointed(undirected(edges))
+    dist = source.select("id", F.lit(0).alias("hops")).distinct()
+    step = 0
+    while True:
+        step += 1
+        reached = (dist.where(F.col("hops") == step - 1).join(e, F.col("id") == e["src"])
+                   .select(F.col("dst").alias("id"), F.lit(step).alias("hops")))
+        dist = checkpointed(dist.unionByName(reached).groupBy("id").agg(F.min("hops").alias("hops")))
+        if dist.where(F.col("hops") == step).isEmpty():
+            return dist
 
 
 def list_ranks(nodes: DataFrame, keys: list[str], node: str, prev: str) -> DataFrame:
@@ -95,15 +76,15 @@ def list_ranks(nodes: DataFrame, keys: list[str], node: str, prev: str) -> DataF
     """
     state = nodes.select(*keys, node, F.col(prev).alias("_p"),
                          F.when(F.col(prev).isNull(), F.lit(0)).otherwise(F.lit(1)).alias("_d"))
-    state = _persist(state)
+    state = checkpointed(state)
     total = state.count()
-    for step in range(1, MAX_ROUNDS):
+    for step in itertools.count(1):
         look = state.select(*keys, F.col(node).alias("_p"), F.col("_p").alias("_pp"), F.col("_d").alias("_pd"))
         nxt = (state.join(look, [*keys, "_p"], "left")
                     .select(*keys, node,
                             F.when(F.col("_p").isNull(), F.lit(None)).otherwise(F.col("_pp")).alias("_p"),
                             (F.col("_d") + F.coalesce(F.col("_pd"), F.lit(0))).alias("_d")))
-        nxt = _persist(nxt)
+        nxt = checkpointed(nxt)
         open_ = nxt.where(F.col("_p").isNotNull()).count()
         state = nxt
         if open_ == 0 or step > 64 or (2 ** step) > 4 * total:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventfold.operators.graph import components, hops_from, list_ranks
 from eventfold.plans.transit import direction_ab, moves, top_stations, turnstile_summary
+from eventfold.session import checkpointed
 from eventfold.sources.tables import log
 
 
@@ -29,8 +30,7 @@ def observed_pairs(mv: DataFrame) -> DataFrame:
     Links and stations are both derived from this small table, so the
     arrival feed is decoded a single time.
     """
-    from eventfold.operators.graph import _persist
-    return _persist(mv.select("station_id", "prev_station_id").distinct())
+    return checkpointed(mv.select("station_id", "prev_station_id").distinct())
 
 
 def network_components(mv: DataFrame) -> DataFrame:

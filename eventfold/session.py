@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: UTC wall clock (all feeds carry UTC
 # instants), adaptive execution for runtime re-planning of joins and skewed
@@ -55,6 +55,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written under the shared checkpoint folder, with its lineage cut.
+
+    Spark computes a frame once to count it and again to write it, so the rows are
+    kept by the executors for the duration of the write.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    kept = df.persist()
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
+
+
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
     """A per-query checkpoint location under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)

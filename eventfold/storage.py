@@ -56,6 +56,12 @@ def join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[x.strip("/") for x in parts]])
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Only for paths that the caller has itself created in this run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
