@@ -32,6 +32,7 @@ CACHED_LENGTH = 64
 #: Pieces that wait for a fitting place.
 POOL_PIECES = 2048
 ROWS_OUT = 2000
+WORD_END = "</w>"  # how tokens at the end of a word end
 MARKS = b".,;:!?|#$%&*()"
 
 
@@ -50,6 +51,8 @@ class WordIds(dict):
     def __init__(self, tokenizer: bytes):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer.decode())
+        self.ends_word = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
 
     def __missing__(self, word: bytes) -> bytes:
         bare = word.rstrip(MARKS)
@@ -69,7 +72,21 @@ class WordIds(dict):
         raw = text.encode("utf-8", "replace")
         if b"<|" not in raw:  # special strings keep their case
             raw = raw.lower()
-        return b"".join(map(self.__getitem__, raw.split()))
+        words = raw.split()
+        self._learn({word.rstrip(MARKS) for word in words if word not in self})
+        return b"".join(map(self.__getitem__, words))
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Takes in the new words of letters alone with one call: each ends with a token that ends a word."""
+        new = [word for word in words if len(word) <= CACHED_LENGTH and word not in self and word.decode().isalpha()]
+        if len(new) < 2 or len(self) + len(new) > CACHED_WORDS:
+            return
+        text = b" ".join(new).decode()
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
+        if len(ends) == len(new):
+            found = ids.tobytes()
+            self.update(zip(new, [found[4 * a:4 * b] for a, b in zip([0, *ends], ends)], strict=True))
 
 
 @dataclass
