@@ -27,6 +27,8 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventfold.functions.time import instant
+
 # A varint token: continuation bytes (high bit set) then one final byte.
 _VARINT = "^([\\x80-\\xff]*[\\x00-\\x7f])"
 # Longest varint read for each use.  A string length is a long on the wire,
@@ -259,7 +261,7 @@ def decode_event_time(df: DataFrame, key_col: str, schema_id: int, out: str = "e
     key = F.col(key_col)
     decoded = decode_body(df, body(key), [(tmp, "long")], ok_name,
                           precondition=key.isNotNull() & has_header(key, schema_id))
-    return (decoded.withColumn(out, F.when(F.col(ok_name), F.timestamp_millis(F.col(tmp))))
+    return (decoded.withColumn(out, F.when(F.col(ok_name), instant(F.col(tmp))))
                    .drop(ok_name, tmp))
 
 

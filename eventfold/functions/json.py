@@ -36,8 +36,14 @@ def text(value: Column) -> Column:
 
 
 def variant(text_col: Column) -> Column:
-    """Parse JSON text into a VARIANT; null if it is not JSON."""
-    return F.try_parse_json(text_col)
+    """Parse JSON text into a VARIANT; null if it is not exactly one JSON value.
+
+    The parser ignores what follows a value.  Inside an array that ends with
+    a mark, such a rest is either an error or a further element.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), text_col, F.lit(",0]")))
+    single = F.try_variant_get(items, "$[1]", "variant").isNotNull() & F.try_variant_get(items, "$[2]", "variant").isNull()
+    return F.when(single, F.try_variant_get(items, "$[0]", "variant"))
 
 
 def _path(name: str) -> str:
@@ -74,6 +80,11 @@ def number_field(v: Column, name: str, spark_type: str = "double") -> Column:
     return F.when(is_number_type(field_type(v, name)), F.try_variant_get(v, _path(name), spark_type))
 
 
+def int_field(v: Column, name: str) -> Column:
+    """The field as an ``int`` when it is a whole JSON number in range, else null."""
+    return F.when(field_type(v, name) == "BIGINT", F.try_variant_get(v, _path(name), "int"))
+
+
 def to_json_record(*cols: Column | str, keep_nulls: bool = False) -> Column:
     """One JSON object per row from the given columns."""
     opts = {"ignoreNullFields": "false"} if keep_nulls else {}
@@ -81,4 +92,4 @@ def to_json_record(*cols: Column | str, keep_nulls: bool = False) -> Column:
 
 
 __all__ = ["parse", "parse_text", "text", "variant", "field_type", "is_object", "has_key", "string_field",
-           "number_field", "to_json_record", "is_number_type"]
+           "number_field", "int_field", "to_json_record", "is_number_type"]

@@ -5,21 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) broadcast without further thought.  Larger
-# sides are left to the planner and adaptive execution, which broadcasts
-# only after measuring the shuffled size at run time.
-BROADCAST_ROWS = 100_000
-
-
-def small_enough(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def dimension(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a dimension for broadcast only after checking its size."""
-    return F.broadcast(df) if small_enough(df, max_rows) else df
-
 
 def join_streams(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                  within: tuple[str, str, str] | None = None) -> DataFrame:
@@ -40,12 +25,12 @@ def join_streams(left: DataFrame, right: DataFrame, left_key: str, right_key: st
 def flag_known(events: DataFrame, dim: DataFrame, keys: list[str], name: str = "known") -> DataFrame:
     """Add a boolean: does the event's key exist in ``dim``?"""
     d = dim.select(*keys).distinct().withColumn(name, F.lit(True))
-    return events.join(dimension(d), keys, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+    return events.join(d, keys, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
 def split_known(events: DataFrame, dim: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """(events whose key is in ``dim``, the ignored rest), as semi and anti joins."""
-    d = dimension(dim.select(*keys).distinct())
+    d = dim.select(*keys).distinct()
     return events.join(d, keys, "left_semi"), events.join(d, keys, "left_anti")
 
 
@@ -104,4 +89,4 @@ def latest_before(left: DataFrame, right: DataFrame, *, left_time: str, right_ti
                       *[F.col("_match." + c).alias(c) for c in right_cols])
 
 
-__all__ = ["join_streams", "flag_known", "split_known", "attach", "latest_before", "dimension", "small_enough"]
+__all__ = ["join_streams", "flag_known", "split_known", "attach", "latest_before"]

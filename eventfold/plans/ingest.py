@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold import storage
@@ -26,9 +26,14 @@ STOPS_MAX_LENGTH = {"direction_id": 1, "stop_name": 70, "station_name": 70, "sta
 
 # ------------------------------------------------------------ purchases table
 
+def trimmed(column: str) -> Column:
+    """Text without surrounding white space of any kind."""
+    return F.regexp_replace(column, r"^\s+|\s+$", "")
+
+
 def clean_totals(rows: DataFrame) -> DataFrame:
     """Purchases and total amount per trimmed username and upper-cased currency."""
-    cleaned = rows.select(F.trim("username").alias("username"), F.upper(F.trim("currency")).alias("currency"),
+    cleaned = rows.select(trimmed("username").alias("username"), F.upper(trimmed("currency")).alias("currency"),
                           "amount")
     return cleaned.groupBy("username", "currency").agg(
         F.count(F.lit(1)).alias("purchases"), F.sum("amount").cast("bigint").alias("total_amount"))

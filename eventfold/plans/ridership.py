@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventfold.functions.time import day_rides, hour_of_week
-from eventfold.operators.joins import dimension
 from eventfold.operators.keyed import first_by_key
 from eventfold.plans.transit import entries
 from eventfold.sources.tables import log, table
@@ -45,7 +44,7 @@ def hourly_expected(stations: DataFrame, curve: DataFrame, start: str = YEAR_STA
                     .repartition(partitions, "station_id", "day"))
     hours = days.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     hours = hours.withColumn("hour_start", F.col("day").cast("timestamp") + F.make_interval(hours=F.col("hour")))
-    ratio = dimension(curve.select("hour", "ridership_ratio"))
+    ratio = curve.select("hour", "ridership_ratio")
     hours = hours.join(ratio, "hour", "left")
     rides = F.bround(day_rides(F.col("hour_start"), F.col("avg_weekday_rides"), F.col("avg_saturday_rides"),
                                F.col("avg_sunday_holiday_rides")), 0)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventfold.functions import json as J
 from eventfold.functions.text import birth_year, utf8_text
-from eventfold.functions.time import parse_instant
+from eventfold.functions.time import instant, parse_instant
 from eventfold.operators.joins import join_streams
 from eventfold.operators.keyed import latest_by_key
 from eventfold.operators.payloads import change_members, first_member
@@ -23,8 +23,6 @@ from eventfold.schemas import CUSTOMER, LOG_ORDER, RECORD_ID
 from eventfold.sources.logs import drop_copies
 from eventfold.sources.tables import log
 
-SCORE = "customer STRING, score DOUBLE, riskDate STRING"
-
 
 # ------------------------------------------------------------ decoding
 
@@ -39,11 +37,12 @@ def decode_birth_years(changes: DataFrame) -> DataFrame:
 
 def decode_scores(scores: DataFrame, with_time: bool = False) -> DataFrame:
     """``customer, score`` per score record; undecodable values give nulls."""
-    s = J.parse(F.col("value"), SCORE)
+    v = F.col("_v")
     extra = ["timestamp", "partition", "offset"] if with_time else []
-    rows = scores.select(*RECORD_ID, *([c for c in extra if c not in RECORD_ID]),
-                         s["customer"].alias("customer"), s["score"].alias("score"),
-                         s["riskDate"].alias("riskDate"))
+    read = scores.withColumn("_v", J.variant(J.text(F.col("value"))))
+    rows = read.select(*RECORD_ID, *([c for c in extra if c not in RECORD_ID]),
+                       J.string_field(v, "customer").alias("customer"), J.number_field(v, "score").alias("score"),
+                       J.string_field(v, "riskDate").alias("riskDate"))
     rows = drop_copies(rows)
     cols = ["customer", "score"] + (["riskDate"] + extra if with_time else [])
     return rows.select(*dict.fromkeys(cols))
@@ -155,7 +154,7 @@ def step_tests(members: DataFrame) -> DataFrame:
                   F.avg("testTime").alias("avg_test_ms"),
                   F.min("testTime").alias("min_test_ms"),
                   F.max("testTime").alias("max_test_ms"),
-                  F.timestamp_millis(F.max("startTime")).alias("last_test_at")))
+                  instant(F.max("startTime")).alias("last_test_at")))
 
 
 def validate_scores(scores: DataFrame) -> DataFrame:
@@ -171,8 +170,7 @@ def validate_scores(scores: DataFrame) -> DataFrame:
     df = df.withColumn("_v", J.variant(F.col("_t")))
     ctype = J.field_type(F.col("_v"), "customer")
     stype = J.field_type(F.col("_v"), "score")
-    complete = F.rtrim(F.col("_t")).endswith("}")
-    ok = (F.col("_t").isNotNull() & J.is_object(F.col("_v")) & complete
+    ok = (F.col("_t").isNotNull() & J.is_object(F.col("_v"))
           & (ctype.isNull() | (ctype == "STRING") | (ctype == "VOID"))
           & (stype.isNull() | J.is_number_type(stype) | (stype == "VOID")))
     df = df.withColumn("_ok", F.coalesce(ok, F.lit(False)))

@@ -17,7 +17,7 @@ from eventfold.functions.text import first_flag, map_codes, slug
 from eventfold.operators.joins import flag_known
 from eventfold.operators.keyed import count_by, latest_by_key
 from eventfold.operators.sequences import sessions, with_previous, seconds_between
-from eventfold.sources.logs import dedup_before_decode, drop_copies, read_log
+from eventfold.sources.logs import drop_copies, read_log
 from eventfold.sources.tables import log, table
 
 # Line colours shown on the board.
@@ -34,10 +34,8 @@ RIDER_LINES = ["blue", "green", "red"]
 # ------------------------------------------------------------ decoding
 
 def _decoded(raw: DataFrame, decode, cols: list[str]) -> DataFrame:
-    """Decode a log and keep each record once, in the order that suits the input."""
-    if dedup_before_decode(raw):
-        return decode(drop_copies(raw)).select(*cols)
-    return drop_copies(decode(raw).select(*cols))
+    """Keep each record once, then decode, so decoding runs over the whole width of the shuffle."""
+    return decode(drop_copies(raw)).select(*cols)
 
 
 def decode_turnstile(raw: DataFrame, keep_raw: bool = False) -> DataFrame:

@@ -16,7 +16,6 @@ CUSTOMER = "customerName STRING, email STRING, phone STRING, birthDay STRING"
 RISK_EVENT = "customer STRING, score DOUBLE, riskDate STRING"
 
 # Application topics.
-VEHICLE_STATUS = "truckNumber STRING, destination STRING, milesFromShop INT, odometerReading INT"
 PURCHASE = "username STRING, currency STRING, amount INT"
 USER = "username STRING, email STRING, phone_number STRING, address STRING"
 PAGE = "uri STRING, description STRING, created STRING"

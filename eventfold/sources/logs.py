@@ -64,29 +64,17 @@ def drop_copies(df: DataFrame, watermark: str | None = None) -> DataFrame:
     """Keep each record once, identified by ``(topic, partition, offset)``.
 
     In batch this is one shuffle on the record id, which spreads evenly
-    because offsets are distinct.  On a stream, pass ``watermark`` (a delay
-    such as ``"1 hour"``) to keep dedup state only while a copy can still
-    arrive; without it the state keeps every id.
+    because offsets are distinct.  On a stream, ``watermark`` (a delay such
+    as ``"1 hour"``) is how long an id is remembered after it has arrived;
+    without it the state keeps every id.  The delay counts from arrival, not
+    from the broker's timestamp, so old records are never taken for late ones.
     """
     if df.isStreaming and watermark:
-        return df.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(RECORD_ID)
+        arrived = df.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", watermark)
+        return arrived.dropDuplicatesWithinWatermark(RECORD_ID).drop("_arrived")
     return df.dropDuplicates(RECORD_ID)
 
 
-def dedup_before_decode(raw: DataFrame) -> bool:
-    """Whether to remove copies before decoding a log's payloads.
-
-    Decoding is CPU-heavy and runs where the rows are.  A large log is
-    scanned in many partitions, so decoding in the scan and shuffling only
-    the decoded columns moves the fewest bytes.  A log stored in fewer files
-    than the cluster has cores would decode in a few tasks; removing copies
-    first lets the decoding run across the shuffle's partitions instead.
-    """
-    if raw.isStreaming:
-        return False
-    return raw.rdd.getNumPartitions() < raw.sparkSession.sparkContext.defaultParallelism
-
-
 def read_records(spark: SparkSession, path: str, **kwargs) -> DataFrame:
     """:func:`read_log` followed by :func:`drop_copies`."""
     return drop_copies(read_log(spark, path, **kwargs))
@@ -114,13 +102,10 @@ def positions_after(df: DataFrame, marks: DataFrame) -> DataFrame:
     """Records past a saved position per ``(topic, partition)``.
 
     ``marks`` holds ``topic, partition, offset`` of the last record already
-    taken; partitions without a mark are read from their start.  The marks
-    table has one row per topic partition, sized by the broker's layout and
-    not by the data; it is broadcast after that size is checked.
+    taken; partitions without a mark are read from their start.
     """
-    from eventfold.operators.joins import dimension
     m = marks.select("topic", "partition", F.col("offset").alias("_mark"))
-    return (df.join(dimension(m), ["topic", "partition"], "left")
+    return (df.join(m, ["topic", "partition"], "left")
               .where(F.col("_mark").isNull() | (F.col("offset") > F.col("_mark")))
               .drop("_mark"))
 
@@ -130,5 +115,5 @@ def latest_positions(df: DataFrame) -> DataFrame:
     return df.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
 
 
-__all__ = ["read_log", "read_records", "drop_copies", "dedup_before_decode", "topic_filter", "whole_name", "kafka_options",
+__all__ = ["read_log", "read_records", "drop_copies", "topic_filter", "whole_name", "kafka_options",
            "envelope_text", "positions_after", "latest_positions", "RECORD_ID"]

@@ -96,7 +96,9 @@ def capped_replay(spark: SparkSession, path: str, out_path: str, cap: int, rows_
     With a broker the same limit is ``maxOffsetsPerTrigger``.
     """
     from eventfold.sources.logs import drop_copies
-    files = max(1, cap // rows_per_file)
+    if rows_per_file > cap:
+        raise ValueError(f"a file of {rows_per_file} records exceeds the cap of {cap}")
+    files = cap // rows_per_file
     src = read_log(spark, path, streaming=True, max_files_per_trigger=files)
     out = drop_copies(src).select("topic", "partition", "offset", "value")
     return start(out, name, path=out_path, checkpoint=checkpoint, trigger={"availableNow": True})
@@ -162,7 +164,7 @@ def upsert_stream(df: DataFrame, keys: list[str], order_by: list[str], changelog
 
 def dedup_stream(spark: SparkSession, log_path: str, out_path: str, name: str, delay: str = "1 hour",
                  checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Each record once; dedup state is kept only while a copy (same envelope time) can still arrive."""
+    """Each record once; an id is remembered for ``delay`` after it has arrived."""
     from eventfold.sources.logs import drop_copies
     rows = drop_copies(_src(spark, log_path, None), watermark=delay)
     return start(rows, name, path=out_path, checkpoint=checkpoint, trigger=trigger)
