@@ -79,7 +79,8 @@ def links(distinct: DataFrame) -> DataFrame:
     above = points.select(F.col("fingerprint").alias("src"), F.lit(False).alias("own"), F.inline(F.filter(F.array(*up), lambda c: c.isNotNull())))
     near = F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= MAX_BITS
     once = ~F.col("own") | (F.col("src") < F.col("dst"))
-    return same.unionByName(above).join(here, ["block", "cell"]).where(near & once).select("src", "dst").distinct()
+    found = same.unionByName(above).join(here, ["block", "cell"]).where(near & once)
+    return found.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
