@@ -28,25 +28,41 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
 def components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``id, component``: the smallest vertex id reachable from each vertex.
 
-    Min-label propagation with pointer jumping: each round a vertex takes
-    the smallest label among itself and its neighbours, then the label of
-    that label, which roughly halves the remaining distance. Rounds go on
-    until no label changes.
+    Each round, every vertex points to its smallest neighbour if that is smaller than
+    itself. All vertices that lead to one root become a single vertex, and edges within it
+    vanish, so even a dense group of vertices is read about once. Rounds go on until no
+    edge is left.
     """
-    e = checkpointed(undirected(edges))
     labels = vertices.select("id", F.col("id").alias("component")).distinct()
+    e = checkpointed(_between(edges.select("src", "dst")))
+    while not e.isEmpty():
+        both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        roots = _roots(both.groupBy("src").agg(F.min("dst").alias("dst"))
+                       .select(F.col("src").alias("id"), F.least("src", "dst").alias("root")))
+        labels = checkpointed(labels.join(roots.withColumnRenamed("id", "component"), "component", "left")
+                              .select("id", F.coalesce("root", "component").alias("component")))
+        e = checkpointed(_between(e.join(roots.select(F.col("id").alias("src"), F.col("root").alias("a")), "src")
+                                  .join(roots.select(F.col("id").alias("dst"), F.col("root").alias("b")), "dst")
+                                  .select(F.col("a").alias("src"), F.col("b").alias("dst"))))
+    return labels
+
+
+def _between(edges: DataFrame) -> DataFrame:
+    """Distinct edges between different vertices, from the smaller to the larger."""
+    return (edges.where(F.col("src") != F.col("dst"))
+            .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
+
+
+def _roots(pointers: DataFrame) -> DataFrame:
+    """``id, root``: where pointers to smaller ids lead in the end; each pass doubles the distance."""
     while True:
-        via_edges = e.join(labels, e["src"] == labels["id"]).select(F.col("dst").alias("id"), "component")
-        nearest = (labels.select("id", "component", F.col("component").alias("before"))
-                   .unionByName(via_edges.withColumn("before", F.lit(None).cast(labels.schema["component"].dataType)))
-                   .groupBy("id").agg(F.min("component").alias("component"), F.max("before").alias("before"))
-                   .where(F.col("before").isNotNull()))
-        of_label = nearest.select(F.col("id").alias("component"), F.col("component").alias("further"))
-        new = checkpointed(nearest.join(of_label, "component", "left")
-                           .select("id", F.coalesce("further", "component").alias("component"), "before"))
-        labels = new.select("id", "component")
-        if new.where(F.col("component") != F.col("before")).isEmpty():
-            return labels
+        further = pointers.select(F.col("id").alias("root"), F.col("root").alias("next"))
+        moved = F.coalesce(F.col("next"), F.col("root"))
+        passed = checkpointed(pointers.join(further, "root", "left")
+                              .select("id", moved.alias("root"), (moved != F.col("root")).alias("moved")))
+        pointers = passed.select("id", "root")
+        if passed.where("moved").isEmpty():
+            return pointers
 
 
 def hops_from(source: DataFrame, edges: DataFrame) -> DataFrame:
