@@ -31,6 +31,7 @@ SAMPLE_PER_CLASS = 4000
 MAX_TRAIN_CHARS = 50_000
 REJECT_FROM = 0.7
 CACHED_WORDS = 500_000
+TRAIN_WORDS = 100_000  # held at once while the sample is read
 #: Each document is averaged with so many neutral words, or one odd word would decide a short text.
 NEUTRAL_WORDS = 20
 EDGES = re.compile(r"^\W+|\W+$")
@@ -77,6 +78,8 @@ def _bags(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             if word not in known:
                 known[word] = np.array(subwords(word), np.int32)
         grams = [known[word] for word in words]
+        if len(known) > TRAIN_WORDS:
+            known.clear()
         sizes = np.fromiter(map(len, grams), np.int64, len(grams))
         part = np.fromiter(words.values(), np.float64, len(words)) / sizes / (words.total() + NEUTRAL_WORDS)
         bag, inverse = np.unique(np.concatenate(grams), return_inverse=True)
