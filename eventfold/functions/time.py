@@ -21,11 +21,6 @@ def season(month: Column) -> Column:
              .otherwise(F.lit("neither")))
 
 
-def epoch_millis(ts: Column) -> Column:
-    """A timestamp as epoch milliseconds (truncated)."""
-    return F.unix_millis(ts)
-
-
 def weekday(ts: Column) -> Column:
     """Day of the week with Monday as 0."""
     return F.weekday(ts)
@@ -62,5 +57,5 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(INSTANT), full.try_cast("timestamp"))
 
 
-__all__ = ["season", "epoch_millis", "weekday", "hour_of_week", "hour_start", "day_rides", "instant", "parse_instant",
+__all__ = ["season", "weekday", "hour_of_week", "hour_start", "day_rides", "instant", "parse_instant",
            "WINTER_MONTHS", "SUMMER_MONTHS"]

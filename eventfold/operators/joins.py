@@ -28,18 +28,6 @@ def flag_known(events: DataFrame, dim: DataFrame, keys: list[str], name: str = "
     return events.join(d, keys, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
 
 
-def split_known(events: DataFrame, dim: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(events whose key is in ``dim``, the ignored rest), as semi and anti joins."""
-    d = dim.select(*keys).distinct()
-    return events.join(d, keys, "left_semi"), events.join(d, keys, "left_anti")
-
-
-def attach(dim: DataFrame, state: DataFrame, keys: list[str], defaults: dict[str, object]) -> DataFrame:
-    """Left-join ``state`` onto ``dim`` and fill missing values with defaults."""
-    joined = dim.join(state, keys, "left")
-    return joined.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
-
-
 def latest_before(left: DataFrame, right: DataFrame, *, left_time: str, right_time: str,
                   right_order: list[str], right_cols: list[str], by: list[str] | None = None,
                   bucket: str = "hour") -> DataFrame:
@@ -89,4 +77,4 @@ def latest_before(left: DataFrame, right: DataFrame, *, left_time: str, right_ti
                       *[F.col("_match." + c).alias(c) for c in right_cols])
 
 
-__all__ = ["join_streams", "flag_known", "split_known", "attach", "latest_before"]
+__all__ = ["join_streams", "flag_known", "latest_before"]

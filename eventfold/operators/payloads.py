@@ -18,25 +18,6 @@ from eventfold.functions.text import base64_text, utf8_text
 CHANGE_EVENT = "key STRING, zSetEntries ARRAY<STRUCT<element: STRING, score: DOUBLE>>"
 
 
-def decode_json(df: DataFrame, schema: str, value_col: str = "value", into: str | None = None) -> DataFrame:
-    """Decode UTF-8 JSON values against a struct; fields become columns.
-
-    Unknown fields are dropped; an absent field or one of the wrong type is
-    null.  With ``into`` the struct is kept as one column instead.
-    """
-    parsed = J.parse(F.col(value_col), schema)
-    if into:
-        return df.withColumn(into, parsed)
-    return df.withColumn("_json", parsed).select(*[c for c in df.columns if c != value_col], "_json.*")
-
-
-def encode_json(df: DataFrame, cols: list[str], key: str | None = None, keep_nulls: bool = False) -> DataFrame:
-    """Each row as one JSON value, with an optional text key: ``key, value``."""
-    value = J.to_json_record(*cols, keep_nulls=keep_nulls)
-    k = F.col(key).cast("string") if key else F.lit(None).cast("string")
-    return df.select(k.alias("key"), value.alias("value"))
-
-
 def change_members(df: DataFrame, value_col: str = "value") -> DataFrame:
     """One row per member of each change event's ``zSetEntries``.
 
@@ -126,5 +107,5 @@ def unpack_records(df: DataFrame, schema: str, value_col: str = "value") -> Data
               .withColumn("idx", F.col("idx").cast("int")))
 
 
-__all__ = ["decode_json", "encode_json", "change_members", "first_member", "enforce_contract", "split",
+__all__ = ["change_members", "first_member", "enforce_contract", "split",
            "pack_records", "unpack_records", "CHANGE_EVENT"]

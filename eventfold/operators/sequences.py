@@ -108,22 +108,6 @@ def carry_forward(df: DataFrame, keys: list[str], order_by: list[str], col: str,
     return joined.withColumn(col, F.coalesce(F.col("_in"), F.col("_cv"))).drop("_in", "_cv", b)
 
 
-def route_neighbours(stations: DataFrame, line_col: str, station_col: str, order_col: str) -> DataFrame:
-    """Position and neighbours of each station along its line.
-
-    Stations are sorted by ``order_col`` (nulls last), then ``station_col``.
-    The previous station is reached in direction a, the next in direction b.
-    The number of stations per line is bounded by the network, not the feeds.
-    """
-    w = Window.partitionBy(line_col).orderBy(F.col(order_col).asc_nulls_last(), F.col(station_col))
-    return stations.select(
-        line_col, station_col,
-        F.row_number().over(w).cast("int").alias("position"),
-        F.lag(station_col).over(w).alias("prev_" + station_col),
-        F.lead(station_col).over(w).alias("next_" + station_col),
-    )
-
-
 def gaps(df: DataFrame, keys: list[str], time_col: str, order_by: list[str] | None = None) -> DataFrame:
     """Seconds between consecutive rows of each key (``gap_s``; null on the first)."""
     order_by = order_by or [time_col]
@@ -137,4 +121,4 @@ def seconds_between(later: Column, earlier: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / 1e6
 
 
-__all__ = ["with_previous", "with_next", "sessions", "carry_forward", "route_neighbours", "gaps", "seconds_between"]
+__all__ = ["with_previous", "with_next", "sessions", "carry_forward", "gaps", "seconds_between"]

@@ -179,8 +179,8 @@ def purchase_csv_ingest(spark: SparkSession, base_dir: str, folder: str | None =
 
 # Purchases and totals per cleaned username and currency.
 PURCHASE_TOTALS_SQL = """
-SELECT trim(username) AS username, upper(trim(currency)) AS currency, count(*) AS purchases,
-       CAST(sum(amount) AS BIGINT) AS total_amount
+SELECT trim(username, E' \\t\\n\\x0B\\f\\r') AS username, upper(trim(currency, E' \\t\\n\\x0B\\f\\r')) AS currency,
+       count(*) AS purchases, CAST(sum(amount) AS BIGINT) AS total_amount
 FROM purchase_rows GROUP BY 1, 2
 """
 
@@ -191,9 +191,7 @@ SELECT id, username, currency, amount, 'db.purchase_rows' AS topic FROM purchase
 
 # Rows read back from the CSV files: leading spaces of text fields are gone.
 PURCHASE_CSV_SQL = """
-SELECT id, CASE WHEN ltrim(username, ' ') = '' THEN NULL ELSE ltrim(username, ' ') END AS username,
-       CASE WHEN ltrim(currency, ' ') = '' THEN NULL ELSE ltrim(currency, ' ') END AS currency, amount
-FROM purchase_rows
+SELECT id, ltrim(username, ' ') AS username, ltrim(currency, ' ') AS currency, amount FROM purchase_rows
 """
 
 # Rule each stop breaks, if any.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventfold.operators.graph import components, hops_from, list_ranks
@@ -55,9 +55,10 @@ def learned_routes(mv: DataFrame) -> DataFrame:
     travelling ``b``, the new station follows the previous one; travelling
     ``a``, it precedes it.  Per line and station the most observed
     follower is ``next_station_id`` (ties to the smaller id) and the most
-    observed predecessor ``prev_station_id``.  ``position`` counts stations
-    from a line end: stations without a predecessor start at 1 and each
-    follower is one further; stations on a loop get no position.
+    observed predecessor ``prev_station_id``.  ``position`` is the place in
+    the order of distance from the line's end.  Where a line branches, the
+    station that its predecessor mostly leads to comes first; stations on a
+    loop come last.  So every station of a line has a position of its own.
     """
     m = mv.where(F.col("prev_station_id").isNotNull() & F.col("prev_direction").isNotNull()
                  & (direction_ab(F.col("direction")) == direction_ab(F.col("prev_direction"))))
@@ -67,6 +68,7 @@ def learned_routes(mv: DataFrame) -> DataFrame:
                        F.when(b, F.col("station_id")).otherwise(F.col("prev_station_id")).alias("to_station"))
     follows = follows.where(F.col("from_station") != F.col("to_station"))
     counts = follows.groupBy("line", "from_station", "to_station").agg(F.count(F.lit(1)).alias("n"))
+    counts = checkpointed(counts)  # the feed is decoded once
     nxt = counts.groupBy("line", F.col("from_station").alias("station_id")).agg(
         F.max_by("to_station", F.struct("n", -F.col("to_station"))).alias("next_station_id"))
     prv = counts.groupBy("line", F.col("to_station").alias("station_id")).agg(
@@ -74,13 +76,12 @@ def learned_routes(mv: DataFrame) -> DataFrame:
     stations = nxt.select("line", "station_id").unionByName(prv.select("line", "station_id")).distinct()
     table = stations.join(nxt, ["line", "station_id"], "left").join(prv, ["line", "station_id"], "left")
     # Rank stations from the line ends along prev_station_id by pointer doubling.
-    pos = _positions(table)
-    return table.join(pos, ["line", "station_id"], "left").select(
-        "line", "station_id", "position", "prev_station_id", "next_station_id")
-
-
-def _positions(table: DataFrame) -> DataFrame:
-    return list_ranks(table, ["line"], "station_id", "prev_station_id").withColumnRenamed("rank", "position")
+    ranks = list_ranks(table, ["line"], "station_id", "prev_station_id")
+    main = nxt.select("line", F.col("station_id").alias("prev_station_id"), F.col("next_station_id").alias("_main"))
+    order = Window.partitionBy("line").orderBy(  # the stations of a line, not its moves
+        F.col("rank").asc_nulls_last(), F.coalesce(F.col("_main") != F.col("station_id"), F.lit(False)), "station_id")
+    return (table.join(ranks, ["line", "station_id"], "left").join(main, ["line", "prev_station_id"], "left")
+            .select("line", "station_id", F.row_number().over(order).alias("position"), "prev_station_id", "next_station_id"))
 
 
 # ------------------------------------------------------------ jobs over a dataset folder

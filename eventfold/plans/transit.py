@@ -17,6 +17,7 @@ from eventfold.functions.text import first_flag, map_codes, slug
 from eventfold.operators.joins import flag_known
 from eventfold.operators.keyed import count_by, latest_by_key
 from eventfold.operators.sequences import sessions, with_previous, seconds_between
+from eventfold.session import checkpointed
 from eventfold.sources.logs import drop_copies, read_log
 from eventfold.sources.tables import log, table
 
@@ -29,6 +30,8 @@ TURNSTILE_TOPIC = "metro.turnstile.entries.v1"
 ARRIVAL_TOPIC_PREFIX = "metro.station.arrivals."
 STATION_ENTRY_TOPIC_PREFIX = "metro.station.entries."
 RIDER_LINES = ["blue", "green", "red"]
+# What identifies a platform slot.
+SLOT = ["line", "station_id", "direction"]
 
 
 # ------------------------------------------------------------ decoding
@@ -181,11 +184,14 @@ def slot_writes(mv: DataFrame) -> DataFrame:
     return mv.select("line", *S.LOG_ORDER, F.inline(writes))
 
 
+def last_slot_writes(mv: DataFrame) -> DataFrame:
+    """The last write of each slot; a cleared slot has no ``train_id``."""
+    return latest_by_key(slot_writes(mv), SLOT, [*S.LOG_ORDER, "phase"], ["train_id"])
+
+
 def slot_occupancy(mv: DataFrame) -> DataFrame:
     """Train holding each (line, station, direction) slot: the slot's last write, if it is a set."""
-    w = slot_writes(mv)
-    last = latest_by_key(w, ["line", "station_id", "direction"], [*S.LOG_ORDER, "phase"], ["train_id"])
-    return last.where(F.col("train_id").isNotNull())
+    return last_slot_writes(mv).where(F.col("train_id").isNotNull())
 
 
 def status_board(stops: DataFrame, slots: DataFrame, summary: DataFrame) -> DataFrame:
@@ -412,16 +418,22 @@ def train_latest_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_train_status(moves(log(spark, base_dir, "arrival_log")))
 
 
+def _timed_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Arrivals with an event time, decoded once for jobs that read them several times."""
+    mv = moves(log(spark, base_dir, "arrival_log")).where(F.col("event_time").isNotNull())
+    return checkpointed(mv.drop("timestamp", "reason", "train_status", "prev_direction"))
+
+
 def segment_travel_times(spark: SparkSession, base_dir: str) -> DataFrame:
-    return travel_times(moves(log(spark, base_dir, "arrival_log")))
+    return travel_times(_timed_moves(spark, base_dir))
 
 
 def arrival_headways(spark: SparkSession, base_dir: str) -> DataFrame:
-    return headways(moves(log(spark, base_dir, "arrival_log")))
+    return headways(_timed_moves(spark, base_dir))
 
 
 def train_trips(spark: SparkSession, base_dir: str) -> DataFrame:
-    return trips(moves(log(spark, base_dir, "arrival_log")))
+    return trips(_timed_moves(spark, base_dir))
 
 
 def transit_feed_merge(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -449,18 +461,20 @@ def _label_arrivals(batches):
     """A caller-side function: readable labels for station arrivals (pandas, per batch)."""
     for b in batches:
         status = b["train_status"].fillna("").str.replace("_", " ").str.title()
-        b = b.assign(label=b["line"].fillna("").str.upper() + " " + b["train_id"].fillna("") + " " + status)
+        place = b["station_name"].fillna("unknown station")
+        b = b.assign(label=b["line"].fillna("").str.upper() + " " + b["train_id"].fillna("") + " " + status + " at " + place)
         yield b[["station_id", "topic", "partition", "offset", "train_id", "line", "label"]]
 
 
 def station_stream_user_function(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Arrivals re-keyed by station and passed through a caller's own pandas function."""
+    """Arrivals with their station's name, re-keyed by station and passed through a caller's own pandas function."""
     from eventfold.streaming.runner import process
     mv = moves(log(spark, base_dir, "arrival_log")).select(
         "station_id", "topic", "partition", "offset", "train_id", "line", "train_status")
+    mv = mv.join(station_table(spark, base_dir).select("station_id", "station_name"), "station_id", "left")
     schema = ("station_id INT, topic STRING, partition INT, offset BIGINT, train_id STRING, line STRING, "
               "label STRING")
-    return process(mv, _label_arrivals, schema, by=["station_id"])
+    return process(mv, _label_arrivals, schema, by=["station_id"], spread=["partition", "offset"])
 
 
 def board_snapshot_merge(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:

@@ -35,24 +35,30 @@ def read_log_files(spark: SparkSession, path: str, streaming: bool = False,
 def read_csv(spark: SparkSession, path: str, schema: str, streaming: bool = False) -> DataFrame:
     """CSV with a header, quoted fields, and white space allowed before a field.
 
-    Leading white space is ignored, so space-padded numbers parse; other
-    text is kept as written; an empty field is null.
+    Spaces before a field or at the start of its text are ignored, so padded
+    numbers parse; other text is kept as written, line breaks in quotes
+    included. An empty field is null, a quoted empty one is empty text.
+    A file is read by one task, since a quoted line break may stand anywhere.
     """
     reader = spark.readStream if streaming else spark.read
-    return (reader.schema(schema).option("header", "true").option("ignoreLeadingWhiteSpace", "true")
+    rows = (reader.schema(schema).option("header", "true").option("ignoreLeadingWhiteSpace", "true")
                   .option("ignoreTrailingWhiteSpace", "false").option("quote", '"').option("escape", '"')
+                  .option("multiLine", "true").option("lineSep", "\n").option("maxCharsPerColumn", "-1")
+                  .option("nullValue", "\0")  # what unquoted empty fields read as; by default quoted ones would be null too
                   .option("mode", "PERMISSIVE").csv(path))
+    return rows.select(*[F.ltrim(f.name).alias(f.name) if f.dataType.typeName() == "string" else f.name
+                         for f in rows.schema])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV files with a header line and a space after every comma.
 
-    Fields holding a comma or a quote are quoted (quotes doubled); null is
-    an empty field.
+    Fields holding a comma, a quote or a line break, and those that are empty
+    or start with white space, are quoted (quotes doubled); null is an empty field.
     """
     def field(c: str):
         text = F.col(c).cast("string")
-        needs_quotes = text.contains(",") | text.contains('"') | text.contains("\n")
+        needs_quotes = text.rlike(r'[,"\r\n]|^[\x00-\x20]|^$')
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
         return F.coalesce(F.when(needs_quotes, quoted).otherwise(text), F.lit(""))
 

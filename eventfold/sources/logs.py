@@ -75,11 +75,6 @@ def drop_copies(df: DataFrame, watermark: str | None = None) -> DataFrame:
     return df.dropDuplicates(RECORD_ID)
 
 
-def read_records(spark: SparkSession, path: str, **kwargs) -> DataFrame:
-    """:func:`read_log` followed by :func:`drop_copies`."""
-    return drop_copies(read_log(spark, path, **kwargs))
-
-
 def kafka_options(topics: list[str] | None = None, topic_pattern: str | None = None,
                   start: str = "earliest", max_per_batch: int | None = None) -> dict[str, str]:
     """Options for ``format("kafka")`` that mirror the offline arguments."""
@@ -93,11 +88,6 @@ def kafka_options(topics: list[str] | None = None, topic_pattern: str | None = N
     return opts
 
 
-def envelope_text(df: DataFrame) -> DataFrame:
-    """Key and value as UTF-8 text (null stays null)."""
-    return df.withColumn("key", F.col("key").cast("string")).withColumn("value", F.col("value").cast("string"))
-
-
 def positions_after(df: DataFrame, marks: DataFrame) -> DataFrame:
     """Records past a saved position per ``(topic, partition)``.
 
@@ -115,5 +105,5 @@ def latest_positions(df: DataFrame) -> DataFrame:
     return df.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
 
 
-__all__ = ["read_log", "read_records", "drop_copies", "topic_filter", "whole_name", "kafka_options",
-           "envelope_text", "positions_after", "latest_positions", "RECORD_ID"]
+__all__ = ["read_log", "drop_copies", "topic_filter", "whole_name", "kafka_options",
+           "positions_after", "latest_positions", "RECORD_ID"]

@@ -9,14 +9,14 @@ file is one delivery.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventfold.plans import risk, transit
 from eventfold.sources.logs import read_log
 from eventfold.streaming.runner import start
-from eventfold.streaming.sinks import changelog_writer
+from eventfold.streaming.sinks import changelog_writer, current_snapshot, replace_snapshot, split_writer, table_writer
 
 JOINED_RISK = ["email", "birthYear", "customer", "score"]
 
@@ -59,12 +59,44 @@ def slot_occupancy_stream(spark: SparkSession, arrival_path: str, changelog_path
     A cleared slot is published with a null ``train_id``, so the table read
     back from the changelog drops it.
     """
-    from eventfold import schemas as S
-    from eventfold.operators.keyed import latest_by_key
-    writes = transit.slot_writes(transit.moves(_src(spark, arrival_path, max_files)))
-    last = latest_by_key(writes, ["line", "station_id", "direction"], [*S.LOG_ORDER, "phase"], ["train_id"])
+    last = transit.last_slot_writes(transit.moves(_src(spark, arrival_path, max_files)))
     return start(last, name, output_mode="update", checkpoint=checkpoint, trigger=trigger,
-                 foreach_batch=changelog_writer(changelog_path, ["line", "station_id", "direction"]))
+                 foreach_batch=changelog_writer(changelog_path, transit.SLOT))
+
+
+def board_table_streams(spark: SparkSession, turnstile_path: str, arrival_path: str, tables_path: str,
+                        name: str = "board", checkpoint: str | None = None, max_files: int | None = None,
+                        trigger: dict | None = None) -> list[StreamingQuery]:
+    """Keep the two small tables behind the board, entries per station and trains per slot, up to date."""
+    counts = transit.station_counts(transit.entries(_src(spark, turnstile_path, max_files)))
+    slots = transit.last_slot_writes(transit.moves(_src(spark, arrival_path, max_files)))
+    return [start(df, f"{name}_{table}", output_mode="update", trigger=trigger,
+                  checkpoint=checkpoint and f"{checkpoint}/{table}",
+                  foreach_batch=table_writer(f"{tables_path}/{table}", keys))
+            for df, table, keys in ((counts, "counts", ["STATION_ID"]), (slots, "slots", transit.SLOT))]
+
+
+def refresh_board(spark: SparkSession, stops: DataFrame, tables_path: str, board_path: str) -> DataFrame:
+    """Replace the stored status board by one built from the tables of :func:`board_table_streams`.
+
+    The tables have a row per station or slot, so a refresh costs the same however long the
+    feeds are. Call it as often as the board must be renewed, from one place only.
+    """
+    counts = current_snapshot(spark, f"{tables_path}/counts")
+    slots = current_snapshot(spark, f"{tables_path}/slots")
+    if counts is None:
+        counts = spark.createDataFrame([], "STATION_ID INT, COUNT BIGINT")
+    if slots is None:
+        slots = spark.createDataFrame([], "line STRING, station_id INT, direction STRING, train_id STRING")
+    replace_snapshot(spark, transit.status_board(stops, slots.where(F.col("train_id").isNotNull()), counts), board_path)
+    return current_snapshot(spark, board_path)
+
+
+def checked_stream(rows: DataFrame, rejected: Column, path: str, rejected_path: str, name: str,
+                   checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Write a stream of checked rows, those that ``rejected`` marks into an output of their own."""
+    return start(rows, name, checkpoint=checkpoint, trigger=trigger,
+                 foreach_batch=split_writer(path, rejected_path, rejected))
 
 
 def hourly_windows_stream(spark: SparkSession, turnstile_path: str, out_path: str, name: str = "hourly_windows",
@@ -209,6 +241,6 @@ def _start_to(df: DataFrame, name: str, path: str, checkpoint: str, trigger: dic
     return start(df, name, path=path, checkpoint=checkpoint, trigger=trigger)
 
 
-__all__ = ["risk_join_stream", "turnstile_summary_stream", "slot_occupancy_stream", "hourly_windows_stream",
+__all__ = ["board_table_streams", "refresh_board", "checked_stream", "risk_join_stream", "turnstile_summary_stream", "slot_occupancy_stream", "hourly_windows_stream",
            "capped_replay", "relay_stream", "preview_stream", "visit_counts_stream", "visit_totals", "upsert_stream",
            "dedup_stream", "log_files_stream", "replay_stream"]

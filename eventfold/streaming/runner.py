@@ -12,10 +12,14 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventfold.session import stream_checkpoint
 
+#: Tasks that may share the records of one key.
+KEY_PARTS = 32
+
 
 def start(df: DataFrame, name: str, *, sink: str = "parquet", path: str | None = None,
           checkpoint: str | None = None, output_mode: str = "append", trigger: dict | None = None,
@@ -40,23 +44,19 @@ def start(df: DataFrame, name: str, *, sink: str = "parquet", path: str | None =
     return w.start(path) if path else w.start()
 
 
-def run_available(df: DataFrame, name: str, **kwargs) -> StreamingQuery:
-    """Process everything available now, then stop (a restartable batch run)."""
-    q = start(df, name, trigger={"availableNow": True}, **kwargs)
-    q.awaitTermination()
-    return q
-
-
 def process(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str,
-            by: list[str] | None = None) -> DataFrame:
+            by: list[str] | None = None, spread: list[str] | None = None) -> DataFrame:
     """Apply a caller's function to a (possibly re-keyed) stream of records.
 
     ``fn`` receives an iterator of pandas batches and yields batches of
     ``schema``.  With ``by``, records are first re-partitioned by those
     columns so one key's records reach the same function instance; batches
     stay Arrow-sized, so a busy key never becomes one in-memory group.
+    A function that treats records alone can name ``spread`` columns, by
+    which each key's records are dealt over ``KEY_PARTS`` parts.
     """
-    src = df.repartition(*by) if by else df
+    parts = [F.pmod(F.xxhash64(*spread), F.lit(KEY_PARTS))] if spread else []
+    src = df.repartition(*by, *parts) if by else df
     return src.mapInPandas(fn, schema)
 
 
@@ -65,4 +65,4 @@ def consume(df: DataFrame, handler: Callable[[DataFrame, int], None], name: str,
     return start(df, name, foreach_batch=handler, **kwargs)
 
 
-__all__ = ["start", "run_available", "process", "consume"]
+__all__ = ["start", "process", "consume"]

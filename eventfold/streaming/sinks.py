@@ -8,12 +8,16 @@ id, so replaying a batch after a failure overwrites instead of duplicating.
 
 from __future__ import annotations
 
+import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold import storage
+from eventfold.operators.payloads import split
+
+logger = logging.getLogger(__name__)
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -83,6 +87,37 @@ def read_changelog(spark: SparkSession, path: str, schema: str, keys: list[str])
     return latest_by_key(rows, keys, ["batch_id", "_seq"], cols)
 
 
+def split_writer(path: str, rejected_path: str, rejected: Column):
+    """A ``foreachBatch`` function that writes rows for which ``rejected`` is true apart from all others.
+
+    Both outputs have a folder per batch, which a replayed batch replaces. The number of
+    rejected rows is logged and returned. For a stored table, call it once with batch 0.
+    """
+    def write(batch: DataFrame, batch_id: int) -> int:
+        flagged = batch.withColumn("_rejected", F.coalesce(rejected, F.lit(False))).persist()
+        for rows, folder in zip(split(flagged, "_rejected"), (path, rejected_path), strict=True):
+            rows.drop("_rejected").write.mode("overwrite").parquet(storage.join(folder, f"batch_id={batch_id}"))
+        count = flagged.where("_rejected").count()
+        flagged.unpersist()
+        logger.info("batch %d: %d rejected records", batch_id, count)
+        return count
+    return write
+
+
+def table_writer(path: str, keys: list[str]):
+    """A ``foreachBatch`` function that merges each batch's rows into the keyed table under ``path``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge_snapshot(batch.sparkSession, batch, path, keys)
+    return write
+
+
+def replace_snapshot(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Make ``rows`` the next version of the table under ``path``; readers see the old one until it is complete."""
+    version = _latest_version(spark, path) + 1
+    rows.write.mode("overwrite").parquet(storage.join(path, f"version={version:06d}"))
+    storage.write_text(spark, storage.join(path, "_CURRENT"), str(version))
+
+
 def merge_snapshot(spark: SparkSession, updates: DataFrame, path: str, keys: list[str]) -> int:
     """Merge rows into a keyed table stored as numbered versions under ``path``.
 
@@ -93,22 +128,13 @@ def merge_snapshot(spark: SparkSession, updates: DataFrame, path: str, keys: lis
     current only once complete, so a failed write leaves the last version.
     """
     current = current_snapshot(spark, path)
-    n = None
+    changed = (updates if current is None else updates.exceptAll(current.select(*updates.columns))).persist()
+    n = changed.count()
     if current is None:
-        merged = updates
-    else:
-        changed = updates.exceptAll(current.select(*updates.columns)).cache()
-        n = changed.count()
-        if n == 0:
-            changed.unpersist()
-            return 0
-        merged = current.join(changed.select(*keys), keys, "left_anti").unionByName(changed)
-    version = _latest_version(spark, path) + 1
-    target = storage.join(path, f"version={version:06d}")
-    merged.write.mode("overwrite").parquet(target)
-    if n is None:
-        n = spark.read.parquet(target).count()
-    storage.write_text(spark, storage.join(path, "_CURRENT"), str(version))
+        replace_snapshot(spark, changed, path)
+    elif n:
+        replace_snapshot(spark, current.join(changed.select(*keys), keys, "left_anti").unionByName(changed), path)
+    changed.unpersist()
     return n
 
 
@@ -134,4 +160,4 @@ def kafka_sink_options(topic: str | None, checkpoint: str, servers: str = "local
 
 
 __all__ = ["envelope", "write_topic_batch", "publish_partitioned", "write_avro", "read_avro", "changelog_writer",
-           "read_changelog", "merge_snapshot", "current_snapshot", "kafka_sink_options"]
+           "read_changelog", "split_writer", "table_writer", "replace_snapshot", "merge_snapshot", "current_snapshot", "kafka_sink_options"]
