@@ -3,8 +3,10 @@
 What is a normal share of symbols or of repeated phrases differs between a forum and an
 encyclopedia. So limits are not fixed: a quantile sketch per language and source records how
 each measure is spread there, and a document fails where it lies far above the middle of its
-own group. Sketches merge, so groups with few documents use the sketch of their language, or
-of the whole corpus. All measures are computed by built-in functions.
+own group. Junk must not set the norm for its source: middle and spread are read from the
+lower half of the sketch, and only as far up as the values follow each other without a gap.
+Sketches merge, so groups with few documents use the sketch of their language, or of the whole
+corpus. All measures are computed by built-in functions.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ MIN_GROUP = 200
 SPREADS = 8.0
 #: Each measure with the least spread that is assumed, so that a uniform group fails nobody.
 MEASURES = {"symbol_share": 0.01, "duplicate_line_share": 0.04, "repeated_share": 0.05}
+#: Ranks of the sketch from the lowest documents to the middle.
+LOWER_HALF = [i / 20 for i in range(1, 11)]
+LOWER_QUARTILE = LOWER_HALF.index(0.25)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -79,6 +84,19 @@ def _shares(counts: DataFrame) -> DataFrame:
         "repeated_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1))})
 
 
+def _limit(sketch: Column, least: float) -> Column:
+    """The highest value that is normal in a group, however much of the group is junk.
+
+    Where more than half is junk, the values jump before the middle is reached; the last value
+    below the jump then stands for it.
+    """
+    def from_lowest(values: Column) -> Column:
+        middle = F.aggregate(values, values[0], lambda last, value: F.when(value - last <= SPREADS * least, value).otherwise(last))
+        return _let(middle, lambda m: m + SPREADS * F.greatest(m - values[LOWER_QUARTILE], F.lit(least)))
+
+    return _let(F.array(*[F.kll_sketch_get_quantile_double(sketch, F.lit(rank)) for rank in LOWER_HALF]), from_lowest)
+
+
 def thresholds(shares: DataFrame) -> DataFrame:
     """``lang, source`` and the limit of each measure, from the narrowest group that is large enough."""
     by_source = checkpointed(shares.groupBy("lang", "source").agg(
@@ -94,8 +112,7 @@ def thresholds(shares: DataFrame) -> DataFrame:
     for measure, least in MEASURES.items():
         sketch = (F.when(F.col("size") >= MIN_GROUP, F.col(measure))
                   .when(F.col("lang_size") >= MIN_GROUP, F.col(f"lang_{measure}")).otherwise(F.lit(whole[f"all_{measure}"])))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.75))
-        limits.append((middle + SPREADS * F.greatest(upper - middle, F.lit(least))).alias(f"max_{measure}"))
+        limits.append(_limit(sketch, least).alias(f"max_{measure}"))
     return groups.select("lang", "source", *limits)
 
 

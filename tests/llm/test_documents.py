@@ -102,6 +102,22 @@ def test_rule_counts_equal_a_plain_version(documents, rows):
     assert sorted((r.n_words, r.n_repeat_words, r.n_dup_lines) for r in found) == sorted(_counts(r[1]) for r in rows)
 
 
+@pytest.mark.parametrize("junk_percent", [0, 24, 30, 50, 80])
+def test_junk_does_not_raise_the_limit_of_its_source(spark, junk_percent):
+    # Made-up texts: in the junk every word ends in symbols; a forum writes some symbols everywhere.
+    rng = random.Random(junk_percent)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(2000)]
+    made = []
+    for i in range(400):
+        text = rng.sample(words, 80)
+        junk = i % 100 < junk_percent
+        made.append((2 * i, " ".join(w + "#" * rng.randint(1, 4) for w in text) if junk else " ".join(text), "en", "mixed", not junk))
+        made.append((2 * i + 1, " ".join(w + "#" * (k % 10 < 7 + i % 3) for k, w in enumerate(text)), "en", "forum", True))
+    documents = spark.createDataFrame(made, "doc_id long, text string, lang string, source string, good boolean")
+    kept = {r.doc_id: r.kept for r in adaptive_rules.judged(documents).collect()}
+    assert kept == {r[0]: r[4] for r in made}
+
+
 def test_models_tell_made_up_classes_apart():
     rng = random.Random(2)
     words = ["".join(rng.choices("aeioulnrst", k=rng.randint(3, 8))) for _ in range(200)]
