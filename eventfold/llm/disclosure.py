@@ -5,6 +5,8 @@ them out is not enough where a rare word, such as a name, keeps turning up besid
 address: it identifies the person as well. How much a term discloses of an entity is their
 pointwise mutual information over the corpus as a share of all the information the entity
 carries: one if the term occurs beside that entity only, zero if it occurs anywhere alike.
+Every pair is judged, also one that was seen once; the fewer documents speak for it, the lower
+is its estimate.
 Terms above the upper threshold are removed, those above the lower one are reduced to their
 initial. Everything here is built from Spark's own functions.
 """
@@ -32,8 +34,8 @@ BYTE_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.0*(?:25[0-5
 TERM = r"(?<![\p{L}\p{N}@._%+-])\p{L}{3,}+(?![\p{L}\p{N}@_%+-]|\.[\p{L}\p{N}])"
 #: A term is beside an entity if it lies within so many bytes of it.
 CONTEXT_BYTES = 80
-#: Different contexts in which a term must accompany an entity; copies of a text are one context.
-MIN_CONTEXTS = 3
+#: So many documents with a term count as if the entity were as rare beside it as anywhere.
+SMOOTHING = 0.5
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
 SPAN = "start bigint, `end` bigint, from_byte bigint, to_byte bigint, value string"
@@ -112,10 +114,9 @@ def _terms_beside(text: Column, span: Column) -> Column:
             (m["start"] + start).alias("start"), (m["end"] + start).alias("end"), (m["from_byte"] + byte).alias("from_byte"),
             (m["to_byte"] + byte).alias("to_byte"), m["value"].alias("value")))
 
-    return _let(F.struct(before.alias("before"), after.alias("after")), lambda near: F.struct(
-        F.xxhash64(near["before"], near["after"]).alias("context"),
-        F.concat(placed(near["before"], span["start"] - F.char_length(near["before"]), span["from_byte"] - F.octet_length(near["before"])),
-                 placed(near["after"], span["end"], span["to_byte"])).alias("terms")))
+    return _let(F.struct(before.alias("before"), after.alias("after")), lambda near: F.concat(
+        placed(near["before"], span["start"] - F.char_length(near["before"]), span["from_byte"] - F.octet_length(near["before"])),
+        placed(near["after"], span["end"], span["to_byte"])))
 
 
 def _entity(span: Column) -> Column:
@@ -129,32 +130,30 @@ def _row_key() -> Column:
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
-    """``doc_id, row_key, spans, beside``: the spans of every document and the words near them."""
+    """``doc_id, row_key, row, spans, beside``: the spans of every document and the words near them.
+
+    ``row`` is a number of its own for every row, also for copies.
+    """
     spans = documents.select("doc_id", _row_key().alias("row_key"), text_or_empty().alias("text"),
                              personal_data(text_or_empty()).alias("spans"))
-    beside = F.transform("spans", lambda s: F.struct(_entity(s).alias("entity"), _terms_beside(F.col("text"), s).alias("near")))
-    return checkpointed(spans.select("doc_id", "row_key", "spans", beside.alias("beside")))
+    beside = F.transform("spans", lambda s: F.struct(_entity(s).alias("entity"), _terms_beside(F.col("text"), s).alias("terms")))
+    return checkpointed(spans.select("doc_id", "row_key", F.monotonically_increasing_id().alias("row"), "spans", beside.alias("beside")))
 
 
 def revealing_terms(found: DataFrame, documents: DataFrame) -> DataFrame | None:
     """``row_key, terms``: the places of terms that disclose an entity beside them; None if there are none."""
-    near = found.select("row_key", F.explode("beside").alias("b")).select(
-        "row_key", F.col("b.entity").alias("entity"), F.col("b.near.context").alias("context"),
-        F.explode_outer("b.near.terms").alias("at")).withColumn("term", F.lower("at.value"))
-    pairs = (near.where("term is not null").groupBy("entity", "term")
-             .agg(F.count_distinct("context").alias("contexts"), F.count_distinct("row_key").alias("together"))
-             .where(F.col("contexts") >= MIN_CONTEXTS))
-    pairs = checkpointed(pairs)
-    if pairs.isEmpty():
+    near = found.select("row", "row_key", F.explode("beside").alias("b")).select(
+        "row", "row_key", F.col("b.entity").alias("entity"), F.explode_outer("b.terms").alias("at")).withColumn("term", F.lower("at.value"))
+    if near.isEmpty():
         return None
-    with_entity = near.groupBy("entity").agg(F.count_distinct("row_key").alias("with_entity"))
+    pairs = near.where("term is not null").groupBy("entity", "term").agg(F.count_distinct("row").alias("together"))
+    with_entity = near.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
     words = F.array_distinct(F.transform(F.regexp_extract_all(text_or_empty(), F.lit(TERM), F.lit(0)), F.lower))
     with_term = documents.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
-    total = F.lit(float(found.count()))
-    known = F.log(total / F.col("with_entity"))
-    shared = F.log(total * F.col("together") / (F.col("with_entity") * F.col("with_term")))
-    telling = (pairs.join(with_entity, "entity").join(with_term, "term").where(known > 0)
-               .withColumn("disclosure", shared / known).where(F.col("disclosure") >= GENERALISE_FROM))
+    anywhere = F.col("with_entity") / F.lit(float(found.count()))
+    beside_term = (F.col("together") + SMOOTHING * anywhere) / (F.col("with_term") + SMOOTHING)
+    telling = (pairs.join(with_entity, "entity").join(with_term, "term").where(anywhere < 1)
+               .withColumn("disclosure", 1 - F.log(beside_term) / F.log(anywhere)).where(F.col("disclosure") >= GENERALISE_FROM))
     place = F.struct(F.col("at.start").alias("start"), F.lit(len(PATTERNS)).alias("rank"), F.col("at.end").alias("end"),
                      F.col("at.from_byte").alias("from_byte"), F.col("at.to_byte").alias("to_byte"), F.lit("term").alias("kind"),
                      F.when(F.col("disclosure") >= REMOVE_FROM, "").otherwise(F.substring("at.value", 1, 1)).alias("value"))

@@ -79,6 +79,19 @@ def test_revealing_terms_are_taken_out(spark):
     assert clean[4] == texts[4].replace("x0@mail.test", "[EMAIL]") and clean[len(texts)] == ""
 
 
+def test_rare_and_repeated_terms_are_judged(spark):
+    # Made-up names and addresses: one stands in a single text, one in a footer that is always the same.
+    words = "please ask about lunch and the report then write with kind regards from our office".split()
+    rng = random.Random(3)
+    plain = [" ".join(rng.sample(words, len(words))) for _ in range(300)]
+    texts = ["please ask Yolanda at yo@mail.test about lunch", *(f"{t}\nkind regards from Xaver xav@mail.test" for t in plain[:30]), *plain]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in disclosure.sanitised(made).collect()}
+    assert clean[0] == "please ask Y. at [EMAIL] about lunch"
+    assert [clean[i + 1] for i in range(30)] == [f"{t}\nkind regards from  [EMAIL]" for t in plain[:30]]
+    assert [clean[i + 31] for i in range(300)] == plain
+
+
 def test_curve_visits_neighbours_and_shards_are_even(documents):
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     order = np.argsort(hilbert_sharding.curve_index(grid, 3))
