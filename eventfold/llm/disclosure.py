@@ -6,7 +6,7 @@ address: it identifies the person as well. How much a term discloses of an entit
 pointwise mutual information over the corpus as a share of all the information the entity
 carries: one if the term occurs beside that entity only, zero if it occurs anywhere alike.
 Every pair is judged, also one that was seen once; the fewer documents speak for it, the lower
-is its estimate.
+is its estimate. A telling term is treated wherever it stands in a document that holds the entity.
 Terms above the upper threshold are removed, those above the lower one are reduced to their
 initial. Everything here is built from Spark's own functions.
 """
@@ -31,7 +31,8 @@ PATTERNS = {
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]{2}|[0-9][ -][0-9]", "phone": r"\+[0-9]"}
 BYTE_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})(?:\.0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})){3}$"
 #: A word that stands alone, not as part of an address.
-TERM = r"(?<![\p{L}\p{N}@._%+-])\p{L}{3,}+(?![\p{L}\p{N}@_%+-]|\.[\p{L}\p{N}])"
+BEFORE_TERM, AFTER_TERM = r"(?<![\p{L}\p{N}@._%+-])", r"(?![\p{L}\p{N}@_%+-]|\.[\p{L}\p{N}])"
+TERM = BEFORE_TERM + r"\p{L}{3,}+" + AFTER_TERM
 #: A term is beside an entity if it lies within so many bytes of it.
 CONTEXT_BYTES = 80
 #: So many documents with a term count as if the entity were as rare beside it as anywhere.
@@ -46,7 +47,7 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str | Column) -> Column:
     """All matches from left to right, with their places in characters and in bytes.
 
     The texts between matches and the matches themselves add up to the places.
@@ -100,23 +101,20 @@ def personal_data(text: Column) -> Column:
     return F.sort_array(F.concat(*[_of_kind(text, rank, kind) for rank, kind in enumerate(PATTERNS)]))
 
 
+def _words(text: Column) -> Column:
+    """The different whole words of a text, as they are written."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
+
+
 def _terms_beside(text: Column, span: Column) -> Column:
-    """The whole words near a span, with their places in the text."""
+    """The different whole words near a span, in lower case."""
     raw = text.cast("binary")
     first = F.greatest(span["from_byte"] - CONTEXT_BYTES, F.lit(0))
     before = F.substr(raw, (first + 1).cast("int"), (span["from_byte"] - first).cast("int")).cast("string")
     before = F.when(first > 0, F.regexp_extract(before, r"(?s)^\S*(.*)$", 1)).otherwise(before)
     after = F.substr(raw, (span["to_byte"] + 1).cast("int"), F.lit(CONTEXT_BYTES)).cast("string")
     after = F.when(F.octet_length(after) == CONTEXT_BYTES, F.regexp_replace(after, r"\S+$", "")).otherwise(after)
-
-    def placed(part: Column, start: Column, byte: Column) -> Column:
-        return F.transform(matches(part, TERM), lambda m: F.struct(
-            (m["start"] + start).alias("start"), (m["end"] + start).alias("end"), (m["from_byte"] + byte).alias("from_byte"),
-            (m["to_byte"] + byte).alias("to_byte"), m["value"].alias("value")))
-
-    return _let(F.struct(before.alias("before"), after.alias("after")), lambda near: F.concat(
-        placed(near["before"], span["start"] - F.char_length(near["before"]), span["from_byte"] - F.octet_length(near["before"])),
-        placed(near["after"], span["end"], span["to_byte"])))
+    return F.array_distinct(F.transform(F.concat(_words(before), _words(after)), F.lower))
 
 
 def _entity(span: Column) -> Column:
@@ -130,37 +128,45 @@ def _row_key() -> Column:
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
-    """``doc_id, row_key, row, spans, beside``: the spans of every document and the words near them.
+    """``doc_id, row_key, row, spans, beside, text``: the spans of every document and the words near them.
 
-    ``row`` is a number of its own for every row, also for copies.
+    ``row`` is a number of its own for every row, also for copies. Only texts with spans are kept.
     """
     spans = documents.select("doc_id", _row_key().alias("row_key"), text_or_empty().alias("text"),
                              personal_data(text_or_empty()).alias("spans"))
     beside = F.transform("spans", lambda s: F.struct(_entity(s).alias("entity"), _terms_beside(F.col("text"), s).alias("terms")))
-    return checkpointed(spans.select("doc_id", "row_key", F.monotonically_increasing_id().alias("row"), "spans", beside.alias("beside")))
+    return checkpointed(spans.select("doc_id", "row_key", F.monotonically_increasing_id().alias("row"), "spans", beside.alias("beside"),
+                                     F.when(F.size("spans") > 0, F.col("text")).alias("text")))
 
 
 def revealing_terms(found: DataFrame, documents: DataFrame) -> DataFrame | None:
-    """``row_key, terms``: the places of terms that disclose an entity beside them; None if there are none."""
-    near = found.select("row", "row_key", F.explode("beside").alias("b")).select(
-        "row", "row_key", F.col("b.entity").alias("entity"), F.explode_outer("b.terms").alias("at")).withColumn("term", F.lower("at.value"))
+    """``row_key, terms``: all places of terms that disclose an entity of their document; None if no document has any entity."""
+    near = found.select("row", F.explode("beside").alias("b")).select(
+        "row", F.col("b.entity").alias("entity"), F.explode_outer("b.terms").alias("term"))
     if near.isEmpty():
         return None
     pairs = near.where("term is not null").groupBy("entity", "term").agg(F.count_distinct("row").alias("together"))
     with_entity = near.groupBy("entity").agg(F.count_distinct("row").alias("with_entity"))
-    words = F.array_distinct(F.transform(F.regexp_extract_all(text_or_empty(), F.lit(TERM), F.lit(0)), F.lower))
+    words = F.array_distinct(F.transform(_words(text_or_empty()), F.lower))
     with_term = documents.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     anywhere = F.col("with_entity") / F.lit(float(found.count()))
     beside_term = (F.col("together") + SMOOTHING * anywhere) / (F.col("with_term") + SMOOTHING)
     telling = (pairs.join(with_entity, "entity").join(with_term, "term").where(anywhere < 1)
                .withColumn("disclosure", 1 - F.log(beside_term) / F.log(anywhere)).where(F.col("disclosure") >= GENERALISE_FROM))
-    place = F.struct(F.col("at.start").alias("start"), F.lit(len(PATTERNS)).alias("rank"), F.col("at.end").alias("end"),
-                     F.col("at.from_byte").alias("from_byte"), F.col("at.to_byte").alias("to_byte"), F.lit("term").alias("kind"),
-                     F.when(F.col("disclosure") >= REMOVE_FROM, "").otherwise(F.substring("at.value", 1, 1)).alias("value"))
-    places = near.join(telling.select("entity", "term", "disclosure"), ["entity", "term"]).select("row_key", place.alias("place"))
-    # Beside two entities a term may be listed twice: the stricter treatment, an empty value, sorts first.
-    return checkpointed(places.groupBy("row_key", "place.start", "place.rank", "place.end").agg(F.min("place").alias("place"))
-                        .groupBy("row_key").agg(F.collect_list("place").alias("terms")))
+    held = found.where("text is not null")
+    written = held.select("row", F.explode(_words(F.col("text"))).alias("word")).withColumn("term", F.lower("word"))
+    # Where a term tells of two entities, the stricter treatment holds.
+    named = (written.join(telling.select("entity", "term", "disclosure"), "term")
+             .join(near.select("row", "entity").distinct(), ["row", "entity"])
+             .groupBy("row", "word").agg(F.max("disclosure").alias("disclosure"))
+             .groupBy("row").agg(F.collect_list("word").alias("words"),
+                                 F.collect_list(F.when(F.col("disclosure") >= REMOVE_FROM, F.col("word"))).alias("removed")))
+    pattern = F.concat(F.lit(BEFORE_TERM + "(?:"), F.array_join("words", "|"), F.lit(")" + AFTER_TERM))
+    places = F.transform(matches(F.col("text"), pattern), lambda m: F.struct(
+        m["start"].alias("start"), F.lit(len(PATTERNS)).alias("rank"), m["end"].alias("end"), m["from_byte"].alias("from_byte"),
+        m["to_byte"].alias("to_byte"), F.lit("term").alias("kind"),
+        F.when(F.array_contains("removed", m["value"]), "").otherwise(F.substring(m["value"], 1, 1)).alias("value")))
+    return checkpointed(held.join(named, "row").select("row_key", places.alias("terms")).dropDuplicates(["row_key"]))
 
 
 def _with_terms(rows: DataFrame, terms: DataFrame | None) -> DataFrame:

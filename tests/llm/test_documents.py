@@ -92,6 +92,18 @@ def test_rare_and_repeated_terms_are_judged(spark):
     assert [clean[i + 31] for i in range(300)] == plain
 
 
+def test_telling_terms_are_treated_all_over_their_document(spark):
+    # Made-up names and addresses: the first mention is far from the address, and one text has the name only.
+    common = "this is about the meeting we had and the notes from it " * 8
+    texts = [f"{i} Dear QUENTIN, é {common}write to Quentin at qu@mail.test {common}Yours, Quentin" for i in range(6)]
+    made = spark.createDataFrame(list(enumerate([*texts, "Quentin is a name", *[f"Dear all, write to them at this address. Yours, {common}"] * 200])),
+                                 "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in disclosure.sanitised(made).collect()}
+    for i, text in enumerate(texts):
+        assert clean[i] == text.replace("QUENTIN", "Q.").replace("Quentin", "Q.").replace("qu@mail.test", "[EMAIL]")
+    assert clean[6] == "Quentin is a name"
+
+
 def test_curve_visits_neighbours_and_shards_are_even(documents):
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     order = np.argsort(hilbert_sharding.curve_index(grid, 3))
