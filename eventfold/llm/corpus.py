@@ -52,17 +52,20 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_cla
     return list(zip(rows["_text"].tolist(), rows["_label"].tolist(), strict=True))
 
 
-def map_texts(documents: DataFrame, function: Callable[[list[str]], dict[str, list]], schema: str) -> DataFrame:
+def map_texts(documents: DataFrame, function: Callable[[list[str]], dict[str, list]], schema: str,
+              rows: int | None = None) -> DataFrame:
     """One row per document: its ``doc_id`` and the columns that ``function`` makes of the texts.
 
-    ``function`` gets the texts of one Arrow batch and returns a list per column of
-    ``schema``, which is Spark DDL without ``doc_id``. Documents stay where they were read.
+    ``function`` gets the texts of one Arrow batch, or of ``rows`` rows of it at a time, and
+    returns a list per column of ``schema``, which is Spark DDL without ``doc_id``. Documents
+    stay where they were read.
     """
     narrow = documents.select("doc_id", text_or_empty().alias("text"))
     id_type = narrow.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        parts = (b.slice(i, rows or len(b)) for b in batches for i in range(0, len(b), rows or len(b)))
+        for batch in parts:
             made = function(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column(0), *(x if isinstance(x, pa.Array) else pa.array(x)
                                                                 for x in made.values())], ["doc_id", *made])
