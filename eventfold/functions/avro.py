@@ -1,41 +1,35 @@
-"""Registry-framed Avro messages as Spark column expressions.
+"""Registry-framed Avro messages: decoded in Arrow batches, encoded mostly with column expressions.
 
 A framed message is byte 0, a four-byte big-endian schema id, then the Avro
-binary body.  Decoding and encoding run entirely in the JVM with built-in
-expressions, so they stay inside whole-stage codegen and need neither the
-spark-avro module nor Python workers.
+binary body.  The id chooses the writer schema, so one topic may mix several.
 
 Supported field types are the ones the feeds use: ``int``, ``long``
 (zig-zag varints), ``float``, ``double``, ``boolean``, ``string``
 (length-prefixed UTF-8) and the nullable union ``["null", T]``.
 
-Decoding is strict: a body must be consumed exactly (no bytes short, none
-left over), strings must be valid UTF-8, ints must fit 32 bits and a union
-branch must be 0 or 1.  The body is viewed as ISO-8859-1 text, one
-character per byte, so a varint is a regular-expression token and a byte
-is ``ascii`` of one character.
-
-Because every field starts where the previous one ended, the reader adds
-helper columns one field at a time instead of nesting the positions into
-one expression (which would double in size with every field).
+Decoding takes a whole Arrow batch through one field after the other with
+numpy, since every field starts where the one before it ended.  It is strict:
+a body must be consumed exactly (no bytes short, none left over), strings must
+be valid UTF-8, ints must fit 32 bits and a union branch must be 0 or 1.
 """
 
 from __future__ import annotations
 
-import itertools
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.functions.time import instant
 
-# A varint token: continuation bytes (high bit set) then one final byte.
-_VARINT = "^([\\x80-\\xff]*[\\x00-\\x7f])"
+HEADER_BYTES = 5
 # Longest varint read for each use.  A string length is a long on the wire,
 # but no Spark value can exceed 2^31 bytes, so five bytes (35 bits) cover
 # every readable string; a union branch must be 0 or 1, a single byte.
 _MAX_VARINT = {"int": 5, "long": 10, "length": 5, "branch": 1}
-_counter = itertools.count()
+_FIXED = {"float": np.dtype("<f4"), "double": np.dtype("<f8"), "boolean": np.dtype("u1")}
+_SPARK_TYPES = {"long": "bigint"}
 
 # Reasons a framed record does not decode.
 NULL_VALUE, UNKNOWN_SCHEMA, BAD_BODY = "null_value", "unknown_schema", "bad_body"
@@ -46,223 +40,206 @@ def frame_header(schema_id: int) -> bytearray:
     return bytearray(b"\x00" + int(schema_id).to_bytes(4, "big"))
 
 
-def has_header(value: Column, schema_id: int) -> Column:
-    """True when ``value`` starts with the frame header of ``schema_id``."""
-    return F.substring(value, 1, 5) == F.lit(frame_header(schema_id))
-
-
-def body(value: Column) -> Column:
-    """The Avro body after the five-byte header."""
-    return F.substring(value, 6, 2147483647)
-
-
-class _Reader:
-    """Walks an Avro body field by field, adding helper columns to ``df``."""
-
-    def __init__(self, df: DataFrame, body_col: Column, ok: Column):
-        n = next(_counter)
-        self.p = f"__avro{n}_"
-        self.s, self.n, self.pos, self.ok = (self.p + x for x in ("s", "n", "pos", "ok"))
-        self.k = 0
-        self.df = df.withColumn(self.p + "b", body_col)
-        b = F.col(self.p + "b")
-        self.df = self.df.withColumns({
-            self.s: F.decode(b, "ISO-8859-1"),
-            self.n: F.octet_length(b),
-            self.pos: F.lit(1),
-            self.ok: F.coalesce(ok & b.isNotNull(), F.lit(False)),
-        })
-
-    def _name(self, what: str) -> str:
-        self.k += 1
-        return f"{self.p}{what}{self.k}"
-
-    def varint(self, kind: str) -> str:
-        """Read a zig-zag varint; returns the helper column holding its value."""
-        maxlen = _MAX_VARINT[kind]
-        tok = self._name("tok")
-        first = F.substring(F.col(self.s), F.col(self.pos), 1)
-        # Most varints (string lengths, small numbers) are one byte below 0x80:
-        # take that byte directly and only tokenise longer ones.
-        one_byte = (F.col(self.pos) <= F.col(self.n)) & (F.ascii(first) < 128)
-        self.df = self.df.withColumn(
-            tok, F.when(one_byte, first).otherwise(
-                F.regexp_extract(F.substring(F.col(self.s), F.col(self.pos), maxlen), _VARINT, 1)))
-        t = F.col(tok)
-        # Little-endian groups of seven bits, one per byte of the token.  One
-        # compact expression keeps the generated code of long records small.
-        raw = F.expr(
-            f"aggregate(sequence(0, greatest(length(`{tok}`) - 1, 0)), 0L, (acc, k) -> "
-            f"acc | shiftleft(cast(ascii(substring(`{tok}`, k + 1, 1)) % 128 AS BIGINT), k * 7))")
-        raw_name = self._name("raw")
-        self.df = self.df.withColumn(
-            raw_name, F.when(F.length(t) == 1, F.ascii(t).cast("bigint")).when(F.length(t) > 0, raw))
-        r = F.col(raw_name)
-        valid = r.isNotNull()
+# ---------------------------------------------------------------- decoding
+
+class _Bodies:
+    """Avro bodies that are read side by side, field by field.
+
+    Body ``i`` runs from ``at[i]`` to ``end[i]`` of ``data``.  Where ``ok`` is false a
+    body has turned out not to fit, and what is read from it means nothing.
+    """
+
+    def __init__(self, data: np.ndarray, at: np.ndarray, end: np.ndarray):
+        self.data, self.at, self.end = data, at, end
+        self.ok = np.ones(len(at), bool)
+
+    def varint(self, kind: str) -> np.ndarray:
+        value = np.zeros(len(self.at), np.uint64)
+        going = self.ok.copy()
+        for k in range(_MAX_VARINT[kind]):
+            inside = going & (self.at < self.end)
+            if not inside.any():
+                break
+            byte = self.data[np.where(inside, self.at, 0)]
+            value |= np.where(inside, byte & 127, 0).astype(np.uint64) << np.uint64(7 * k)
+            self.at = self.at + inside
+            going &= ~(inside & (byte < 128))
+        self.ok &= ~going
         if kind in ("int", "length"):
-            valid = valid & (r < F.lit(1 << 32))
-        val = F.shiftrightunsigned(r, 1).bitwiseXOR(-(r.bitwiseAND(F.lit(1))))
-        out = self._name("v")
-        self.df = self.df.withColumns({
-            out: F.when(valid, val.cast("int") if kind == "int" else val),
-            self.ok: F.col(self.ok) & F.coalesce(valid, F.lit(False)),
-            self.pos: F.col(self.pos) + F.length(t),
-        }).drop(tok, raw_name)
-        return out
-
-    def string(self) -> str:
-        """Read a length-prefixed UTF-8 string."""
-        len_name = self.varint("length")
-        ln = F.col(len_name)
-        pos, n = F.col(self.pos), F.col(self.n)
-        fits_name, raw_name = self._name("fits"), self._name("rawstr")
-        self.df = self.df.withColumn(fits_name, F.coalesce((ln >= 0) & (pos + ln <= n + 1), F.lit(False)))
-        fits = F.col(fits_name)
-        self.df = self.df.withColumn(
-            raw_name, F.when(fits, F.substring(F.col(self.p + "b"), pos, ln.cast("int")).cast("string")))
-        raw = F.col(raw_name)
-        valid = fits & F.coalesce(F.is_valid_utf8(raw), F.lit(False))
-        out = self._name("str")
-        self.df = self.df.withColumns({
-            out: F.when(valid, raw),
-            self.ok: F.col(self.ok) & valid,
-            self.pos: F.when(fits, pos + ln).otherwise(n + 2),
-        }).drop(fits_name, raw_name, len_name)
-        return out
-
-    def _bytes_le(self, count: int) -> Column:
-        """Little-endian unsigned integer of the next ``count`` bytes."""
-        acc = None
-        for k in range(count):
-            byte = F.ascii(F.substring(F.col(self.s), F.col(self.pos) + k, 1)).cast("bigint")
-            part = F.shiftleft(byte, 8 * k)
-            acc = part if acc is None else acc.bitwiseOR(part)
-        return acc
-
-    def ieee(self, kind: str) -> str:
-        """Read an IEEE 754 float (4 bytes) or double (8 bytes), little-endian."""
-        size, ebits, mbits = (4, 8, 23) if kind == "float" else (8, 11, 52)
-        bias = (1 << (ebits - 1)) - 1
-        bits_col = self._name("bits")
-        fits = F.col(self.pos) + (size - 1) <= F.col(self.n)
-        self.df = self.df.withColumn(bits_col, F.when(fits, self._bytes_le(size)))
-        bits = F.col(bits_col)
-        sign = F.when(F.shiftrightunsigned(bits, size * 8 - 1).bitwiseAND(F.lit(1)) == 1, -1.0).otherwise(1.0)
-        exp = F.shiftrightunsigned(bits, mbits).bitwiseAND(F.lit((1 << ebits) - 1))
-        mant = bits.bitwiseAND(F.lit((1 << mbits) - 1))
-        # Every product below is a small integer times a power of two, so it is
-        # exact in a double; pow(2, k) is exact for integral k.
-        mag = (F.when(exp == 0, mant.cast("double") * F.pow(F.lit(2.0), F.lit(float(1 - bias - mbits))))
-                .when(exp == (1 << ebits) - 1,
-                      F.when(mant == 0, F.lit(float("inf"))).otherwise(F.lit(float("nan"))))
-                .otherwise((mant + F.lit(1 << mbits)).cast("double")
-                           * F.pow(F.lit(2.0), (exp - (bias + mbits)).cast("double"))))
-        val = sign * mag
-        out = self._name("f")
-        self.df = self.df.withColumns({
-            out: F.when(fits, val.cast("float") if kind == "float" else val),
-            self.ok: F.col(self.ok) & fits,
-            self.pos: F.col(self.pos) + size,
-        }).drop(bits_col)
-        return out
-
-    def boolean(self) -> str:
-        byte = F.ascii(F.substring(F.col(self.s), F.col(self.pos), 1))
-        fits = F.col(self.pos) <= F.col(self.n)
-        valid = fits & byte.isin(0, 1)
-        out = self._name("bool")
-        self.df = self.df.withColumns({
-            out: F.when(valid, byte == 1),
-            self.ok: F.col(self.ok) & valid,
-            self.pos: F.col(self.pos) + 1,
-        })
-        return out
-
-    def read(self, avro_type) -> str:
+            self.ok &= value < 1 << 32
+        return (value >> np.uint64(1)).astype(np.int64) ^ -(value & np.uint64(1)).astype(np.int64)
+
+    def string(self) -> pa.Array:
+        length = self.varint("length")
+        self.ok &= (length >= 0) & (length <= self.end - self.at)
+        length = np.where(self.ok, length, 0)
+        starts, self.at = self.at, self.at + length
+        offsets = np.concatenate([[0], np.cumsum(length)])
+        taken = self.data[np.repeat(starts - offsets[:-1], length) + np.arange(offsets[-1])]
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(taken)]
+        found = pa.Array.from_buffers(pa.large_binary(), len(length), buffers)
+        try:
+            return found.cast(pa.string())
+        except pa.ArrowInvalid:  # at least one is no UTF-8
+            texts = [_text(value) for value in found.to_pylist()]
+            self.ok &= np.array([text is not None for text in texts])
+            return pa.array(texts, pa.string())
+
+    def fixed(self, kind: str) -> pa.Array:
+        """A number of fixed size, or a boolean."""
+        size = _FIXED[kind].itemsize
+        self.ok &= self.at + size <= self.end
+        starts = np.where(self.ok, self.at, 0)
+        inside = np.minimum(starts[:, None] + np.arange(size), len(self.data) - 1)
+        value = self.data[inside].view(_FIXED[kind]).reshape(-1)
+        self.at = self.at + size * self.ok
+        if kind == "boolean":
+            self.ok &= value < 2
+            value = value == 1
+        return pa.array(value)
+
+    def nullable(self, branches: list) -> pa.Array:
+        if len(branches) != 2 or branches[0] != "null":
+            raise ValueError("only unions of the form ['null', T] are supported")
+        branch = self.varint("branch")
+        self.ok &= (branch == 0) | (branch == 1)
+        before, given = self.ok, branch == 1
+        self.ok = before & given
+        value = self.read(branches[1])  # moves on only where a value is given
+        self.ok = np.where(given, self.ok, before)
+        return pc.if_else(pa.array(given), value, pa.scalar(None, value.type))
+
+    def read(self, avro_type) -> pa.Array:
         if isinstance(avro_type, list):
             return self.nullable(avro_type)
         if avro_type in ("int", "long"):
-            return self.varint(avro_type)
+            value = self.varint(avro_type)
+            return pa.array(value.astype(np.int32) if avro_type == "int" else value)
         if avro_type == "string":
             return self.string()
-        if avro_type in ("float", "double"):
-            return self.ieee(avro_type)
-        if avro_type == "boolean":
-            return self.boolean()
+        if avro_type in _FIXED:
+            return self.fixed(avro_type)
         raise ValueError(f"unsupported Avro type {avro_type!r}")
 
-    def nullable(self, branches: list) -> str:
-        if len(branches) != 2 or branches[0] != "null":
-            raise ValueError("only unions of the form ['null', T] are supported")
-        branch_name = self.varint("branch")
-        branch = F.col(branch_name)
-        self.df = self.df.withColumn(self.ok, F.col(self.ok) & branch.isin(0, 1))
-        before = self.p + f"pre{self.k}"
-        self.df = self.df.withColumns({before: F.col(self.pos), before + "ok": F.col(self.ok)})
-        inner = self.read(branches[1])
-        take = branch == 1
-        out = self._name("u")
-        self.df = self.df.withColumns({
-            out: F.when(take, F.col(inner)),
-            self.pos: F.when(take, F.col(self.pos)).otherwise(F.col(before)),
-            self.ok: F.when(take, F.col(self.ok)).otherwise(F.col(before + "ok")),
-        }).drop(branch_name, before, before + "ok", inner)
-        return out
-
-    def finish(self, fields: dict[str, str], ok_name: str) -> DataFrame:
-        exact = F.col(self.ok) & (F.col(self.pos) == F.col(self.n) + 1)
-        kept = [c for c in self.df.columns if not c.startswith(self.p) and c not in fields and c != ok_name]
-        packed = F.struct(exact.alias(ok_name),
-                          *[F.when(exact, F.col(src)).alias(name) for name, src in fields.items()])
-        # A one-row generator ends the chain of position columns.  Without it
-        # the optimizer would push later filters on decoded fields through
-        # every step, inlining positions that each refer to the one before
-        # twice, and the generated code would grow exponentially.
-        return self.df.select(*kept, F.inline(F.array(packed)))
-
-
-def decode_body(df: DataFrame, body_col: Column, fields: list, ok_name: str,
-                prefix: str = "", precondition: Column | None = None) -> DataFrame:
-    """Decode an Avro body into one column per field plus a success flag.
-
-    ``fields`` is a list of ``(name, type)``.  Decoded columns are null
-    where ``ok_name`` is false.
+    def record(self, fields: list) -> list[pa.Array]:
+        """All fields; afterwards ``ok`` tells which bodies hold exactly one record."""
+        found = [self.read(avro_type) for _, avro_type in fields]
+        self.ok &= self.at == self.end
+        return found
+
+
+def _text(value: bytes) -> str | None:
+    try:
+        return value.decode()
+    except UnicodeDecodeError:
+        return None
+
+
+def _read_frames(frames: pa.Array, schemas: dict[int, list]) -> tuple[pa.Array, pa.Array, dict[int, list[pa.Array]]]:
+    """Schema id and reason of every frame, and for each schema its fields, null where it does not apply."""
+    frames = frames.cast(pa.large_binary())
+    buffers, n = frames.buffers(), len(frames)
+    offsets = np.frombuffer(buffers[1], np.int64)[frames.offset:frames.offset + n + 1] if n else np.zeros(1, np.int64)
+    data = np.frombuffer(buffers[2], np.uint8) if buffers[2] else np.zeros(0, np.uint8)
+    data = data if len(data) else np.zeros(1, np.uint8)  # there is always a first byte to look at
+    start, end, missing = offsets[:-1], offsets[1:], np.array(frames.is_null(), bool)
+    framed = (end - start >= HEADER_BYTES) & ~missing
+    head = data[np.where(framed, start, 0)[:, None] + np.arange(HEADER_BYTES) * framed[:, None]]
+    framed &= head[:, 0] == 0
+    ids = np.ascontiguousarray(head[:, 1:]).view(">u4").reshape(-1).astype(np.int64)
+    decoded, found = np.zeros(n, bool), {}
+    for schema_id, fields in schemas.items():
+        rows = np.flatnonzero(framed & (ids == schema_id))
+        bodies = _Bodies(data, start[rows] + HEADER_BYTES, end[rows])
+        columns = bodies.record(fields)
+        good = np.flatnonzero(bodies.ok)
+        decoded[rows[good]] = True
+        place = np.full(n, -1)
+        place[rows[good]] = good
+        found[schema_id] = [column.take(pa.array(place, mask=place < 0)) for column in columns]
+    known = framed & np.isin(ids, list(schemas))
+    reason = np.select([missing, ~known, ~decoded], [NULL_VALUE, UNKNOWN_SCHEMA, BAD_BODY], "")
+    return pa.array(ids, mask=~framed), pa.array(reason, pa.string(), mask=decoded), found
+
+
+def _ddl(fields: list) -> str:
+    types = [t[1] if isinstance(t, list) else t for _, t in fields]
+    return ", ".join(f"`{name}`: {_SPARK_TYPES.get(t, t)}" for (name, _), t in zip(fields, types, strict=True))
+
+
+def _struct(columns: list[pa.Array], names: list[str], mask: pa.Array | None = None) -> pa.Array:
+    return pa.StructArray.from_arrays(columns, names, mask=mask)
+
+
+def _add(df: DataFrame, decoded: Column, new: list[str]) -> DataFrame:
+    """``df`` with the members of a decoded struct as columns.
+
+    A one-row generator keeps later filters on them above the decoding, which so runs once.
     """
-    reader = _Reader(df, body_col, precondition if precondition is not None else F.lit(True))
-    names = {}
-    for name, avro_type in fields:
-        names[prefix + name] = reader.read(avro_type)
-    return reader.finish(names, ok_name)
+    return df.select(*[c for c in df.columns if c not in new], F.inline(F.array(decoded)))
 
 
-def decode_frame(df: DataFrame, value_col: str, schema_id: int, fields: list, *,
-                 prefix: str = "", reason_col: str = "reason") -> DataFrame:
+def decode_frame(df: DataFrame, value_col: str, schema_id: int, fields: list, *, prefix: str = "",
+                 reason_col: str = "reason", event_time: tuple[str, int] | None = None) -> DataFrame:
     """Decode a framed Avro column, adding the fields and a ``reason`` column.
 
     ``reason`` is null for a decoded record, else ``null_value``,
     ``unknown_schema`` (first byte not 0 or a different id) or ``bad_body``
     (too short, bytes left over, invalid UTF-8, bad union branch).
+    ``event_time`` names the key column and its schema id; the time in it is then
+    decoded in the same pass, see :func:`decode_event_time`.
+    """
+    fields = [(prefix + name, avro_type) for name, avro_type in fields]
+    names = [name for name, _ in fields]
+    if not event_time:
+        @F.arrow_udf(f"struct<{_ddl([*fields, (reason_col, 'string')])}>")
+        def decode(values: pa.Array) -> pa.Array:
+            _, reason, found = _read_frames(values, {schema_id: fields})
+            return _struct([*found[schema_id], reason], [*names, reason_col])
+        return _add(df, decode(F.col(value_col)), [*names, reason_col])
+
+    key_col, key_id = event_time
+
+    @F.arrow_udf(f"struct<{_ddl([*fields, (reason_col, 'string'), ('_millis', 'long')])}>")
+    def decode_both(values: pa.Array, keys: pa.Array) -> pa.Array:
+        _, reason, found = _read_frames(values, {schema_id: fields})
+        millis = _read_frames(keys, {key_id: [("ms", "long")]})[2][key_id]
+        return _struct([*found[schema_id], reason, *millis], [*names, reason_col, "_millis"])
+    out = _add(df, decode_both(F.col(value_col), F.col(key_col)), [*names, reason_col, "event_time"])
+    return out.withColumn("event_time", instant(F.col("_millis"))).drop("_millis")
+
+
+def decode_by_schema(df: DataFrame, value_col: str, schemas: dict[int, list], *, reason_col: str = "reason",
+                     event_time: tuple[str, list[int]] | None = None) -> DataFrame:
+    """Decode a column whose frames were written with different schemas, each by the id it carries.
+
+    Adds ``schema_id`` (null without a frame header), ``reason`` as :func:`decode_frame` does,
+    and for each schema a struct ``schema_<id>``, null in records of the others.
+    ``event_time`` names the key column and the schema ids that its times may have.
     """
-    value = F.col(value_col)
-    header = has_header(value, schema_id)
-    ok_name = f"__ok{next(_counter)}"
-    out = decode_body(df, body(value), fields, ok_name, prefix=prefix,
-                      precondition=value.isNotNull() & header)
-    reason = (F.when(value.isNull(), F.lit(NULL_VALUE))
-               .when(~header, F.lit(UNKNOWN_SCHEMA))
-               .when(~F.col(ok_name), F.lit(BAD_BODY)))
-    return out.withColumn(reason_col, reason).drop(ok_name)
+    names = [f"schema_{i}" for i in schemas]
+    structs = [f"{name}: struct<{_ddl(fields)}>" for name, fields in zip(names, schemas.values(), strict=True)]
+    key_col, key_ids = event_time or (value_col, [])
+
+    @F.arrow_udf(f"struct<schema_id: bigint, {reason_col}: string, _millis: bigint, {', '.join(structs)}>")
+    def decode(values: pa.Array, keys: pa.Array) -> pa.Array:
+        ids, reason, found = _read_frames(values, schemas)
+        other = pc.is_valid(reason)
+        rows = [_struct(columns, [name for name, _ in schemas[i]], pc.or_(other, pc.not_equal(ids, i).fill_null(True)))
+                for i, columns in found.items()]
+        times = _read_frames(keys, {i: [("ms", "long")] for i in key_ids})[2]
+        millis = pc.coalesce(*[time for (time,) in times.values()], pa.nulls(len(values), pa.int64()))
+        return _struct([ids, reason, millis, *rows], ["schema_id", reason_col, "_millis", *names])
+    out = _add(df, decode(F.col(value_col), F.col(key_col)), ["schema_id", reason_col, *names])
+    return (out.withColumn("event_time", instant(F.col("_millis"))) if event_time else out).drop("_millis")
 
 
 def decode_event_time(df: DataFrame, key_col: str, schema_id: int, out: str = "event_time") -> DataFrame:
     """The message key, an Avro record of one ``long`` in epoch milliseconds, as a UTC instant."""
-    ok_name = f"__ok{next(_counter)}"
-    tmp = f"__ms{next(_counter)}"
-    key = F.col(key_col)
-    decoded = decode_body(df, body(key), [(tmp, "long")], ok_name,
-                          precondition=key.isNotNull() & has_header(key, schema_id))
-    return (decoded.withColumn(out, F.when(F.col(ok_name), instant(F.col(tmp))))
-                   .drop(ok_name, tmp))
+    @F.arrow_udf("struct<_millis: bigint>")
+    def decode(keys: pa.Array) -> pa.Array:
+        return _struct(_read_frames(keys, {schema_id: [("ms", "long")]})[2][schema_id], ["_millis"])
+    return _add(df, decode(F.col(key_col)), [out]).withColumn(out, instant(F.col("_millis"))).drop("_millis")
 
 
 # ---------------------------------------------------------------- encoding
@@ -292,6 +269,19 @@ def avro_string(s: Column) -> Column:
     return F.concat(varint(F.octet_length(s)), F.encode(s, "UTF-8"))
 
 
+def ieee(c: Column, avro_type: str) -> Column:
+    """The bytes of the nearest ``float`` or ``double``, little-endian."""
+    kind = _FIXED[avro_type]
+
+    @F.arrow_udf("binary")
+    def to_bytes(numbers: pa.Array) -> pa.Array:
+        with np.errstate(over="ignore"):  # too large for a float: infinite
+            raw = numbers.fill_null(0).to_numpy(zero_copy_only=False).astype(kind).tobytes()
+        found = pa.FixedSizeBinaryArray.from_buffers(pa.binary(kind.itemsize), len(numbers), [None, pa.py_buffer(raw)])
+        return pc.if_else(numbers.is_valid(), found.cast(pa.binary()), pa.scalar(None, pa.binary()))
+    return to_bytes(c.cast("double"))
+
+
 def encode_field(c: Column, avro_type) -> Column:
     if isinstance(avro_type, list):
         inner = encode_field(c, avro_type[1])
@@ -302,6 +292,8 @@ def encode_field(c: Column, avro_type) -> Column:
         return avro_string(c)
     if avro_type == "boolean":
         return F.when(c, F.lit(bytearray(b"\x01"))).otherwise(F.lit(bytearray(b"\x00")))
+    if avro_type in ("float", "double"):
+        return ieee(c, avro_type)
     raise ValueError(f"encoding of Avro type {avro_type!r} is not supported")
 
 
@@ -314,5 +306,5 @@ def encode_frame(schema_id: int, fields: list, columns: dict[str, Column] | None
     return F.concat(*parts)
 
 
-__all__ = ["decode_frame", "decode_body", "decode_event_time", "encode_frame", "varint", "zigzag",
-           "avro_string", "has_header", "frame_header", "NULL_VALUE", "UNKNOWN_SCHEMA", "BAD_BODY"]
+__all__ = ["decode_frame", "decode_by_schema", "decode_event_time", "encode_frame", "varint", "zigzag", "avro_string",
+           "ieee", "frame_header", "NULL_VALUE", "UNKNOWN_SCHEMA", "BAD_BODY"]

@@ -38,11 +38,14 @@ def text(value: Column) -> Column:
 def variant(text_col: Column) -> Column:
     """Parse JSON text into a VARIANT; null if it is not exactly one JSON value.
 
-    The parser ignores what follows a value.  Inside an array that ends with
-    a mark, such a rest is either an error or a further element.
+    The parser ignores what follows a value.  So the text is read as the first
+    element of an array whose second is a digest of that text: if the text ended
+    the value or the array early, something else stands there.  An object that
+    repeats a name is no valid value.
     """
-    items = F.try_parse_json(F.concat(F.lit("["), text_col, F.lit(",0]")))
-    single = F.try_variant_get(items, "$[1]", "variant").isNotNull() & F.try_variant_get(items, "$[2]", "variant").isNull()
+    mark = F.xxhash64(text_col).cast("string")
+    items = F.try_parse_json(F.concat(F.lit("["), text_col, F.lit(',"'), mark, F.lit('"]')))
+    single = F.try_variant_get(items, "$[1]", "string") == mark
     return F.when(single, F.try_variant_get(items, "$[0]", "variant"))
 
 

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import os
-import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold import storage
 from eventfold.operators.keyed import count_containing
-from eventfold.session import ensure_checkpoint_dir
+from eventfold.session import scratch_folder
 from eventfold.sources.files import read_csv, write_csv
 from eventfold.sources.tables import table
 
@@ -70,14 +68,15 @@ def poll(spark: SparkSession, source: DataFrame, out_path: str, table_name: str,
     """One incremental poll: publish rows above the committed mark up to a fixed upper id.
 
     The mark is the largest id in the committed output, so it is kept with
-    the output itself; a restarted poll resumes from it without repeats.
+    the output itself; a restarted poll resumes from it without repeats.  A
+    poll that was cut off has no success marker: it does not count, and its
+    rows are published again.  Read the output with :func:`published`, which
+    leaves such remains out.
     Rows that commit later with an id at or below the mark are never read.
     An empty poll writes nothing.  Returns the number of rows published.
     """
-    committed = any(n.startswith("poll=") for n in storage.list_names(spark, out_path))
-    mark = None
-    if committed:
-        mark = spark.read.parquet(out_path).agg(F.max(id_col)).first()[0]
+    done = published(spark, out_path)
+    mark = done.agg(F.max(id_col)).first()[0] if done is not None else None
     upto = source.agg(F.max(id_col)).first()[0]
     if upto is None or (mark is not None and upto <= mark):
         return 0
@@ -88,6 +87,13 @@ def poll(spark: SparkSession, source: DataFrame, out_path: str, table_name: str,
     return spark.read.parquet(storage.join(out_path, batch)).count()
 
 
+def published(spark: SparkSession, out_path: str) -> DataFrame | None:
+    """Rows of all complete polls under ``out_path``, or None before the first."""
+    polls = [storage.join(out_path, n) for n in storage.list_names(spark, out_path) if n.startswith("poll=")]
+    done = [p for p in polls if storage.exists(spark, storage.join(p, "_SUCCESS"))]
+    return spark.read.option("basePath", out_path).parquet(*done) if done else None
+
+
 def purchase_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_totals(table(spark, base_dir, "purchase_rows"))
 
@@ -170,7 +176,7 @@ def log_lines_containing(spark: SparkSession, base_dir: str, needle: str = "ERRO
 
 def purchase_csv_ingest(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Write the purchases as CSV files with a header and ', ' separators, then read them back typed."""
-    path = folder or os.path.join(ensure_checkpoint_dir(spark), "csv", f"purchases_{uuid.uuid4().hex}")
+    path = folder or scratch_folder(spark, "csv")
     write_csv(table(spark, base_dir, "purchase_rows"), path)
     return read_csv(spark, path, PURCHASE_CSV_SCHEMA)
 

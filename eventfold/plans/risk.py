@@ -28,24 +28,29 @@ from eventfold.sources.tables import log
 
 def decode_birth_years(changes: DataFrame) -> DataFrame:
     """``email, birthYear`` per customer change record (first member only)."""
+    return drop_copies(read_birth_years(changes).drop("timestamp")).select("email", "birthYear")
+
+
+def read_birth_years(changes: DataFrame) -> DataFrame:
+    """Customer change records with a birth year and their envelope position, copies included."""
     m = first_member(changes, CUSTOMER)
-    rows = (m.where(F.col("member.email").isNotNull() & F.col("member.birthDay").isNotNull())
-             .select(*RECORD_ID, F.col("member.email").alias("email"),
+    return (m.where(F.col("member.email").isNotNull() & F.col("member.birthDay").isNotNull())
+             .select(*LOG_ORDER, F.col("member.email").alias("email"),
                      birth_year(F.col("member.birthDay")).alias("birthYear")))
-    return drop_copies(rows).select("email", "birthYear")
 
 
 def decode_scores(scores: DataFrame, with_time: bool = False) -> DataFrame:
     """``customer, score`` per score record; undecodable values give nulls."""
+    cols = ["customer", "score"] + (["riskDate", "timestamp", "partition", "offset"] if with_time else [])
+    return drop_copies(read_scores(scores)).select(*cols)
+
+
+def read_scores(scores: DataFrame) -> DataFrame:
+    """Score records with their envelope position, copies included."""
     v = F.col("_v")
-    extra = ["timestamp", "partition", "offset"] if with_time else []
-    read = scores.withColumn("_v", J.variant(J.text(F.col("value"))))
-    rows = read.select(*RECORD_ID, *([c for c in extra if c not in RECORD_ID]),
-                       J.string_field(v, "customer").alias("customer"), J.number_field(v, "score").alias("score"),
-                       J.string_field(v, "riskDate").alias("riskDate"))
-    rows = drop_copies(rows)
-    cols = ["customer", "score"] + (["riskDate"] + extra if with_time else [])
-    return rows.select(*dict.fromkeys(cols))
+    return scores.withColumn("_v", J.variant(J.text(F.col("value")))).select(
+        *LOG_ORDER, J.string_field(v, "customer").alias("customer"), J.number_field(v, "score").alias("score"),
+        J.string_field(v, "riskDate").alias("riskDate"))
 
 
 def decode_profiles(changes: DataFrame) -> DataFrame:
@@ -73,11 +78,7 @@ def join_birth_years_within(changes: DataFrame, scores: DataFrame, span_seconds:
     and the neighbouring buckets, so the equi-join key includes time and a
     busy customer's rows are spread over many partitions.
     """
-    m = first_member(changes, CUSTOMER)
-    left = drop_copies(
-        m.where(F.col("member.email").isNotNull() & F.col("member.birthDay").isNotNull())
-         .select(*RECORD_ID, "timestamp", F.col("member.email").alias("email"),
-                 birth_year(F.col("member.birthDay")).alias("birthYear")))
+    left = drop_copies(read_birth_years(changes))
     right = decode_scores(scores, with_time=True).where(F.col("customer").isNotNull())
     width = span_seconds
     lb = F.floor(F.unix_micros("timestamp") / F.lit(width * 1_000_000))

@@ -8,6 +8,8 @@ decode; the jobs below fold them into counts, slot tables and the board.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,9 +19,10 @@ from eventfold.functions.text import first_flag, map_codes, slug
 from eventfold.operators.joins import flag_known
 from eventfold.operators.keyed import count_by, latest_by_key
 from eventfold.operators.sequences import sessions, with_previous, seconds_between
-from eventfold.session import checkpointed
+from eventfold.session import checkpointed, scratch_folder
 from eventfold.sources.logs import drop_copies, read_log
 from eventfold.sources.tables import log, table
+from eventfold.streaming.sinks import current_snapshot, merge_snapshot, read_topics, topic_writer
 
 # Line colours shown on the board.
 LINE_COLORS = {"blue": "#1E90FF", "green": "#32CD32", "red": "#DC143C"}
@@ -44,8 +47,7 @@ def _decoded(raw: DataFrame, decode, cols: list[str]) -> DataFrame:
 def decode_turnstile(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """One row per turnstile record: envelope position, event time, decoded fields, reason."""
     def decode(df):
-        d = avro.decode_frame(df, "value", S.TURNSTILE_VALUE_ID, S.TURNSTILE_VALUE)
-        return avro.decode_event_time(d, "key", S.TURNSTILE_KEY_ID)
+        return avro.decode_frame(df, "value", S.TURNSTILE_VALUE_ID, S.TURNSTILE_VALUE, event_time=("key", S.TURNSTILE_KEY_ID))
     cols = ["topic", "partition", "offset", "timestamp", "event_time", "station_id", "station_name", "line", "reason"]
     return _decoded(raw, decode, cols + (["key", "value"] if keep_raw else []))
 
@@ -53,16 +55,15 @@ def decode_turnstile(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
 def decode_arrivals(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """One row per arrival record, with the nullable previous slot."""
     def decode(df):
-        d = avro.decode_frame(df, "value", S.ARRIVAL_VALUE_ID, S.ARRIVAL_VALUE)
-        return avro.decode_event_time(d, "key", S.ARRIVAL_KEY_ID)
+        return avro.decode_frame(df, "value", S.ARRIVAL_VALUE_ID, S.ARRIVAL_VALUE, event_time=("key", S.ARRIVAL_KEY_ID))
     fields = [name for name, _ in S.ARRIVAL_VALUE]
     cols = ["topic", "partition", "offset", "timestamp", "event_time", *fields, "reason"]
     return _decoded(raw, decode, cols + (["key", "value"] if keep_raw else []))
 
 
-def entries(raw: DataFrame) -> DataFrame:
+def entries(raw: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Decoded turnstile entries only (reason null)."""
-    return decode_turnstile(raw).where(F.col("reason").isNull())
+    return decode_turnstile(raw, keep_raw).where(F.col("reason").isNull())
 
 
 def moves(raw: DataFrame) -> DataFrame:
@@ -93,6 +94,22 @@ def station_table_counts(ent: DataFrame) -> DataFrame:
     return station_counts(standing)
 
 
+def moved_counts(records: DataFrame) -> DataFrame:
+    """How counts of the keyed table change: -1 at the station a key has left, 1 at its new one.
+
+    ``records`` has a row per key, with all its records so far as an array of structs of
+    ``record`` (in ``LOG_ORDER``), ``station_id`` and ``arrived``. The latest arrivals are new;
+    before them, the last of the others stood.
+    """
+    newest = F.array_max(F.transform("records", lambda r: r["arrived"]))
+    before = F.array_max(F.filter("records", lambda r: r["arrived"] < newest))["station_id"]
+    now = F.array_max("records")["station_id"]
+    changes = F.array(F.struct(before.alias("station_id"), F.lit(-1).alias("change")),
+                      F.struct(now.alias("station_id"), F.lit(1).alias("change")))
+    rows = records.select(F.inline(changes)).where(F.col("station_id").isNotNull())
+    return rows.groupBy("station_id").agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+
+
 def station_line_counts(ent: DataFrame) -> DataFrame:
     return count_by(ent, ["station_id", "line"], "entries")
 
@@ -292,6 +309,31 @@ def per_station_topics(ent: DataFrame) -> DataFrame:
                       avro.encode_frame(S.TURNSTILE_VALUE_ID, S.TURNSTILE_VALUE).alias("value"))
 
 
+#: A record of a per-station topic: the Avro frame, and which record it was made of.
+STATION_RECORD = "source_topic STRING, source_partition INT, source_offset BIGINT, value BINARY, topic STRING"
+
+
+def station_records(ent: DataFrame) -> DataFrame:
+    """Entries as records of their per-station topics."""
+    return per_station_topics(ent).select(
+        F.col("topic").alias("source_topic"), F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"), "value", F.col("out_topic").alias("topic"))
+
+
+def check_station_topics(ent: DataFrame, published: DataFrame) -> DataFrame:
+    """Entries and stations per published topic, and entries that are missing there or repeated."""
+    source = ["source_topic", "source_partition", "source_offset"]
+    found = avro.decode_frame(published, "value", S.TURNSTILE_VALUE_ID, S.TURNSTILE_VALUE).select(
+        "topic", *source, "station_id", F.lit(1).alias("copies"))
+    wanted = station_records(ent).select("topic", *source, F.lit(None).cast("int").alias("station_id"), F.lit(0).alias("copies"))
+    per_record = found.unionByName(wanted).groupBy("topic", *source).agg(
+        F.sum("copies").alias("copies"), F.max("station_id").alias("station_id"))
+    return per_record.groupBy(F.col("topic").alias("out_topic")).agg(
+        F.sum("copies").alias("entries"), F.count_distinct("station_id").alias("stations"),
+        F.count_if(F.col("copies") == 0).alias("lost"),
+        F.sum(F.greatest(F.col("copies") - 1, F.lit(0))).alias("repeated"))
+
+
 def encode_entries(ent: DataFrame) -> DataFrame:
     """Typed entries back to framed Avro keys and values."""
     e = ent.where(F.col("event_time").isNotNull())
@@ -445,6 +487,14 @@ def transit_message_routing(spark: SparkSession, base_dir: str) -> DataFrame:
     return route_messages(moves(log(spark, base_dir, "arrival_log")), entries(log(spark, base_dir, "turnstile_log")))
 
 
+def station_topic_entry_counts(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Publish every entry to the topic of its station, and compare the written topics with the source."""
+    path = path or scratch_folder(spark, "station_topics")
+    ent = entries(log(spark, base_dir, "turnstile_log"))
+    topic_writer(path)(station_records(ent), 0)
+    return check_station_topics(ent, read_topics(spark, path, STATION_RECORD))
+
+
 def late_record_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return lag_report(log(spark, base_dir, "turnstile_log"), log(spark, base_dir, "arrival_log"))
 
@@ -452,7 +502,6 @@ def late_record_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def arrival_topics_by_pattern(spark: SparkSession, base_dir: str,
                               pattern: str = r"^metro\.station\.arrivals\..*$") -> DataFrame:
     """Records of every arrival topic whose whole name matches ``pattern``."""
-    import os
     raw = read_log(spark, os.path.join(base_dir, "arrival_log.parquet"), topic_pattern=pattern)
     return drop_copies(raw).select("topic", "partition", "offset", "timestamp", "value")
 
@@ -484,12 +533,7 @@ def board_snapshot_merge(spark: SparkSession, base_dir: str, target: str | None
     without changes writes nothing.  Without ``target`` a fresh table under
     the session's checkpoint folder is used.
     """
-    import os
-    import uuid
-
-    from eventfold.session import ensure_checkpoint_dir
-    from eventfold.streaming.sinks import current_snapshot, merge_snapshot
-    path = target or os.path.join(ensure_checkpoint_dir(spark), "tables", f"status_board_{uuid.uuid4().hex}")
+    path = target or scratch_folder(spark, "tables")
     merge_snapshot(spark, status_board_job(spark, base_dir), path, ["line", "station_id"])
     return current_snapshot(spark, path)
 

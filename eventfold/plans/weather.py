@@ -7,19 +7,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventfold import schemas as S
+from eventfold import storage
 from eventfold.functions import avro
+from eventfold.functions import json as J
 from eventfold.functions.text import humanize
 from eventfold.functions.time import hour_of_week, season
 from eventfold.operators.joins import latest_before
 from eventfold.operators.payloads import pack_records, unpack_records
 from eventfold.plans.transit import entries
+from eventfold.session import scratch_folder
 from eventfold.sources.logs import drop_copies
 from eventfold.sources.tables import log
+from eventfold.streaming.sinks import split_writer
 
 # Shown when no reading has been decoded yet.
 DEFAULT_TEMPERATURE, DEFAULT_STATUS = 70, "Sunny"
 # The status other effects are measured against.
 BASELINE_STATUS = "sunny"
+WEATHER_TOPIC = "metro.weather.v1"
 
 
 def decode_weather(raw: DataFrame) -> DataFrame:
@@ -119,6 +124,23 @@ def unpack_batches(batches: DataFrame) -> DataFrame:
                        F.col("_r.value.status").alias("status"))
 
 
+def proxied_readings(batches: DataFrame) -> DataFrame:
+    """Each reading of the posted batches as a framed Avro record of the weather topic.
+
+    A reading without a number as temperature or a text as status, or too large for a float,
+    has no ``value``. The rest of its batch is not affected.
+    """
+    records = F.try_variant_get(J.variant(J.text(F.col("value"))), "$.records", "array<variant>")
+    rows = batches.select("partition", "offset", F.posexplode(records).alias("idx", "_r"))
+    reading = F.try_variant_get("_r", "$.value", "variant")
+    rows = rows.select("partition", "offset", F.col("idx").cast("int").alias("idx"), F.col("_r").cast("string").alias("posted"),
+                       J.number_field(reading, "temperature").alias("temperature"), J.string_field(reading, "status").alias("status"))
+    fits = F.col("status").isNotNull() & (F.abs(F.col("temperature").cast("float")) < float("inf"))
+    return rows.select("partition", "offset", "idx", F.lit(WEATHER_TOPIC).alias("topic"), "posted",
+                       avro.encode_frame(S.WEATHER_KEY_ID, S.WEATHER_KEY).alias("key"),
+                       F.when(fits, avro.encode_frame(S.WEATHER_VALUE_ID, S.WEATHER_VALUE)).alias("value"))
+
+
 # ------------------------------------------------------------ jobs over a dataset folder
 
 def current_weather(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -141,6 +163,15 @@ def weather_batches_pack(spark: SparkSession, base_dir: str) -> DataFrame:
     return batch_payloads(readings(log(spark, base_dir, "weather_log")))
 
 
+def weather_proxy_publish(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Publish posted readings to the weather topic, others apart, and return what was published."""
+    path = path or scratch_folder(spark, "weather_proxy")
+    raw = log(spark, base_dir, "app_log", topics=["proxy.weather.batches"])
+    published = storage.join(path, "published")
+    split_writer(published, storage.join(path, "rejected"), F.col("value").isNull())(proxied_readings(drop_copies(raw)), 0)
+    return spark.read.parquet(published).select("partition", "offset", "idx", "key", "value")
+
+
 def weather_batches_unpack(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = log(spark, base_dir, "app_log", topics=["proxy.weather.batches"])
     return unpack_batches(drop_copies(raw))

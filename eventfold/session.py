@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +69,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return out
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for a job's own output, below the shared checkpoint folder."""
+    return os.path.join(ensure_checkpoint_dir(spark), name, uuid.uuid4().hex)
+
+
 def stream_checkpoint(spark: SparkSession, name: str) -> str:
     """A per-query checkpoint location under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)

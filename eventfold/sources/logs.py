@@ -75,6 +75,15 @@ def drop_copies(df: DataFrame, watermark: str | None = None) -> DataFrame:
     return df.dropDuplicates(RECORD_ID)
 
 
+def once_in_time(df: DataFrame, delay: str) -> DataFrame:
+    """A stream's records once each, with a watermark on the envelope time.
+
+    For jobs that match records by time. An id is forgotten, and an older record dropped, when
+    the stream is more than ``delay`` past it.
+    """
+    return df.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(RECORD_ID)
+
+
 def kafka_options(topics: list[str] | None = None, topic_pattern: str | None = None,
                   start: str = "earliest", max_per_batch: int | None = None) -> dict[str, str]:
     """Options for ``format("kafka")`` that mirror the offline arguments."""
@@ -105,5 +114,5 @@ def latest_positions(df: DataFrame) -> DataFrame:
     return df.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
 
 
-__all__ = ["read_log", "drop_copies", "topic_filter", "whole_name", "kafka_options",
+__all__ = ["read_log", "drop_copies", "once_in_time", "topic_filter", "whole_name", "kafka_options",
            "positions_after", "latest_positions", "RECORD_ID"]

@@ -13,10 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventfold.operators.joins import join_streams
 from eventfold.plans import risk, transit
-from eventfold.sources.logs import read_log
+from eventfold.plans.archive import archive_writer
+from eventfold.schemas import LOG_ORDER
+from eventfold.sources.logs import drop_copies, once_in_time, read_log
 from eventfold.streaming.runner import start
-from eventfold.streaming.sinks import changelog_writer, current_snapshot, replace_snapshot, split_writer, table_writer
+from eventfold.streaming.sinks import (
+    batch_writer,
+    changelog_writer,
+    current_snapshot,
+    milestone_writer,
+    replace_snapshot,
+    split_writer,
+    table_writer,
+    topic_writer,
+)
 
 JOINED_RISK = ["email", "birthYear", "customer", "score"]
 
@@ -42,6 +54,84 @@ def risk_join_stream(spark: SparkSession, change_path: str, score_path: str, out
     return start(out, name, path=out_path, checkpoint=checkpoint, trigger=trigger)
 
 
+def risk_join_within_stream(spark: SparkSession, change_path: str, score_path: str, out_path: str,
+                            name: str = "risk_join_within", within: str = "1 hour", delay: str = "1 hour",
+                            checkpoint: str | None = None, max_files: int | None = None,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Join scores to changes that arrived at most ``within`` before or after them.
+
+    A row is kept only until both feeds are so far past it that nothing can match it any more.
+    ``delay`` must cover how far records arrive out of order.
+    """
+    changes = risk.read_birth_years(once_in_time(_src(spark, change_path, max_files), delay)).select(
+        "email", "birthYear", F.col("timestamp").alias("changed_at"))
+    scores = risk.read_scores(once_in_time(_src(spark, score_path, max_files), delay)).where("customer IS NOT NULL").select(
+        "customer", "score", F.col("timestamp").alias("scored_at"))
+    joined = join_streams(changes, scores, "email", "customer", within=("changed_at", "scored_at", within))
+    return start(joined.select(*JOINED_RISK), name, path=out_path, checkpoint=checkpoint, trigger=trigger)
+
+
+def table_count_stream(spark: SparkSession, turnstile_path: str, out_path: str, name: str = "table_count",
+                       checkpoint: str | None = None, max_files: int | None = None,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Count entries per station with the feed read as a table: a repeated key moves its count.
+
+    Each batch writes how the counts change; :func:`table_counts` adds the changes up. The state
+    holds a key's records. Keys are times in milliseconds, so only a few records share one.
+    """
+    ent = transit.entries(_src(spark, turnstile_path, max_files), keep_raw=True)
+    record = F.struct(F.struct(*LOG_ORDER).alias("record"), "station_id", F.current_timestamp().alias("arrived"))
+    table = ent.select("key", record.alias("record")).groupBy("key").agg(F.collect_list("record").alias("records"))
+    return start(table, name, output_mode="update", checkpoint=checkpoint, trigger=trigger,
+                 foreach_batch=batch_writer(out_path, transit.moved_counts))
+
+
+def table_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The current counts behind :func:`table_count_stream`."""
+    changes = spark.read.schema("station_id INT, change BIGINT, batch_id BIGINT").parquet(path)
+    counts = changes.groupBy(F.col("station_id").alias("STATION_ID")).agg(F.sum("change").alias("COUNT"))
+    return counts.where(F.col("COUNT") > 0)
+
+
+def trips_stream(spark: SparkSession, arrival_path: str, out_path: str, name: str = "trips", idle: str = "30 minutes",
+                 delay: str = "49 hours", checkpoint: str | None = None, max_files: int | None = None,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Write each train's trip once it has been idle for longer than ``idle``.
+
+    ``delay`` is how late an arrival may be reported and still count.
+    """
+    mv = transit.moves(_src(spark, arrival_path, max_files)).where("event_time IS NOT NULL").withWatermark("event_time", delay)
+    # A window ends before its last instant; an arrival after exactly the idle time still belongs to the trip.
+    trips = mv.groupBy("train_id", F.session_window("event_time", f"{idle} 1 microsecond")).agg(
+        F.min("event_time").alias("trip_start"), F.max("event_time").alias("trip_end"), F.count(F.lit(1)).alias("arrivals"),
+        F.size(F.collect_set("station_id")).cast("bigint").alias("stations"))  # a train has few stations
+    return start(trips.drop("session_window"), name, path=out_path, checkpoint=checkpoint, trigger=trigger)
+
+
+def milestone_stream(spark: SparkSession, log_path: str, out_path: str, name: str = "milestones", every: int = 100,
+                     checkpoint: str | None = None, max_files: int | None = None,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Report each time that the records consumed from a topic pass a multiple of ``every``."""
+    return start(drop_copies(_src(spark, log_path, max_files)), name, checkpoint=checkpoint, trigger=trigger,
+                 foreach_batch=milestone_writer(out_path, ["topic"], every))
+
+
+def archive_stream(spark: SparkSession, log_path: str, archive_path: str, name: str = "archive",
+                   checkpoint: str | None = None, max_files: int | None = None,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Archive Avro records as they arrive, a typed table per schema."""
+    return start(drop_copies(_src(spark, log_path, max_files)), name, checkpoint=checkpoint, trigger=trigger,
+                 foreach_batch=archive_writer(archive_path))
+
+
+def station_topics_stream(spark: SparkSession, turnstile_path: str, topics_path: str, name: str = "station_topics",
+                          checkpoint: str | None = None, max_files: int | None = None,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Publish each rider entry to the topic of its station."""
+    records = transit.station_records(transit.entries(_src(spark, turnstile_path, max_files)))
+    return start(records, name, checkpoint=checkpoint, trigger=trigger, foreach_batch=topic_writer(topics_path))
+
+
 def turnstile_summary_stream(spark: SparkSession, turnstile_path: str, changelog_path: str,
                              name: str = "turnstile_summary", checkpoint: str | None = None,
                              max_files: int | None = None, trigger: dict | None = None) -> StreamingQuery:
@@ -127,7 +217,6 @@ def capped_replay(spark: SparkSession, path: str, out_path: str, cap: int, rows_
     then ``cap // rows_per_file`` files per batch never exceed the cap.
     With a broker the same limit is ``maxOffsetsPerTrigger``.
     """
-    from eventfold.sources.logs import drop_copies
     if rows_per_file > cap:
         raise ValueError(f"a file of {rows_per_file} records exceeds the cap of {cap}")
     files = cap // rows_per_file
@@ -147,7 +236,6 @@ def relay_stream(spark: SparkSession, log_path: str, topic: str, out_path: str,
     with ``SELECT key, value`` first.  Each relay has its own checkpoint.
     """
     from eventfold.plans.apps import as_text, view_query
-    from eventfold.sources.logs import drop_copies
     from eventfold.streaming.sinks import envelope
     rows = as_text(drop_copies(_src(spark, log_path, None, [topic]), watermark="1 hour"))
     if view:
@@ -159,7 +247,6 @@ def preview_stream(spark: SparkSession, log_path: str, topic: str, name: str, si
                    checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Show a topic's records as text while they arrive (``console``, or ``memory`` as table ``name``)."""
     from eventfold.plans.apps import as_text
-    from eventfold.sources.logs import drop_copies
     rows = as_text(drop_copies(_src(spark, log_path, None, [topic]), watermark="1 hour"))
     return start(rows, name, sink=sink, checkpoint=checkpoint, trigger=trigger)
 
@@ -173,7 +260,6 @@ def visit_counts_stream(spark: SparkSession, log_path: str, name: str = "atm_vis
     pairs into visits and distinct locations per ATM.
     """
     from eventfold.plans.apps import as_text
-    from eventfold.sources.logs import drop_copies
     rows = as_text(drop_copies(_src(spark, log_path, None, ["bank.atm-visits"]))).where(F.col("key").isNotNull())
     per_pair = rows.groupBy(F.col("key").alias("atm"), F.col("value").alias("location")).agg(
         F.count(F.lit(1)).alias("n"))
@@ -197,7 +283,6 @@ def upsert_stream(df: DataFrame, keys: list[str], order_by: list[str], changelog
 def dedup_stream(spark: SparkSession, log_path: str, out_path: str, name: str, delay: str = "1 hour",
                  checkpoint: str | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Each record once; an id is remembered for ``delay`` after it has arrived."""
-    from eventfold.sources.logs import drop_copies
     rows = drop_copies(_src(spark, log_path, None), watermark=delay)
     return start(rows, name, path=out_path, checkpoint=checkpoint, trigger=trigger)
 
@@ -224,7 +309,7 @@ def replay_stream(spark: SparkSession, log_path: str, out_path: str, name: str,
     """
     from eventfold import storage
     from eventfold.session import stream_checkpoint
-    from eventfold.sources.logs import drop_copies, latest_positions, positions_after
+    from eventfold.sources.logs import latest_positions, positions_after
     ckpt = checkpoint or stream_checkpoint(spark, name)
     src = _src(spark, log_path, None)
     if start == "latest":
@@ -241,6 +326,7 @@ def _start_to(df: DataFrame, name: str, path: str, checkpoint: str, trigger: dic
     return start(df, name, path=path, checkpoint=checkpoint, trigger=trigger)
 
 
-__all__ = ["board_table_streams", "refresh_board", "checked_stream", "risk_join_stream", "turnstile_summary_stream", "slot_occupancy_stream", "hourly_windows_stream",
+__all__ = ["board_table_streams", "refresh_board", "checked_stream", "risk_join_stream", "risk_join_within_stream", "table_count_stream",
+           "table_counts", "trips_stream", "milestone_stream", "archive_stream", "station_topics_stream", "turnstile_summary_stream", "slot_occupancy_stream", "hourly_windows_stream",
            "capped_replay", "relay_stream", "preview_stream", "visit_counts_stream", "visit_totals", "upsert_stream",
            "dedup_stream", "log_files_stream", "replay_stream"]

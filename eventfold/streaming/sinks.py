@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +34,22 @@ def envelope(df: DataFrame, topic: str | None = None) -> DataFrame:
     return df.select(*cols)
 
 
-def write_topic_batch(df: DataFrame, path: str, topic: str | None = None, partitions: int | None = None,
-                      compression: str = "lz4") -> None:
-    """Append key/value records to a topic folder, partitioned by topic name."""
-    out = envelope(df, topic)
-    if partitions:
-        out = out.repartition(partitions, "key")
-    out.write.mode("append").option("compression", compression).partitionBy("topic").parquet(path)
+def topic_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that publishes each record to the topic in its ``topic`` column.
+
+    A repeated batch replaces its own records in all topics, so none is lost or published
+    twice. For a stored log, call it once with batch 0. Records of a busy topic are written
+    by several tasks.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.hint("rebalance", "topic").write.mode("overwrite").partitionBy("topic")
+              .parquet(storage.join(path, f"batch_id={batch_id}")))
+    return write
+
+
+def read_topics(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All topics published by :func:`topic_writer`; ``schema`` is that of its records."""
+    return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(path)
 
 
 def publish_partitioned(keyed: DataFrame, path: str, partitions: int, order_by: list[str],
@@ -151,6 +161,36 @@ def current_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(storage.join(path, f"version={v:06d}"))
 
 
+def batch_writer(path: str, rows: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes ``rows(batch)`` to the batch's own folder, which a repeated batch replaces."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows(batch).write.mode("overwrite").parquet(storage.join(path, f"batch_id={batch_id}"))
+    return write
+
+
+def milestone_writer(path: str, keys: list[str], every: int = 100) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that reports when the records consumed per key pass a multiple of ``every``.
+
+    ``reports`` has a row per key and milestone. ``totals`` has the records per key after each
+    batch; the next batch starts from there, so a repeated batch gives the same reports again.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, totals = batch.sparkSession, storage.join(path, "totals")
+        done = [int(name.partition("=")[2]) for name in storage.list_names(spark, totals) if name.startswith("batch_id=")]
+        last = max((i for i in done if i < batch_id), default=None)
+        counts = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("new")).select(*keys, F.lit(0).cast("bigint").alias("before"), "new")
+        if last is not None:
+            before = spark.read.parquet(storage.join(totals, f"batch_id={last}"))
+            counts = counts.unionByName(before.select(*keys, F.col("consumed").alias("before"), F.lit(0).cast("bigint").alias("new")))
+        after = counts.groupBy(*keys).agg(F.sum("before").alias("before"), F.sum(F.col("before") + F.col("new")).alias("consumed")).persist()
+        first, end = (F.floor(F.col(c) / every) for c in ("before", "consumed"))
+        passed = after.where(end > first).select(*keys, F.explode(F.sequence((first + 1) * every, end * every, F.lit(every).cast("bigint"))).alias("milestone"))
+        passed.write.mode("overwrite").parquet(storage.join(path, "reports", f"batch_id={batch_id}"))
+        after.select(*keys, "consumed").write.mode("overwrite").parquet(storage.join(totals, f"batch_id={batch_id}"))
+        after.unpersist()
+    return write
+
+
 def kafka_sink_options(topic: str | None, checkpoint: str, servers: str = "localhost:9092") -> dict[str, str]:
     """Settings for ``writeStream.format("kafka")`` matching the offline sink."""
     opts = {"kafka.bootstrap.servers": servers, "checkpointLocation": checkpoint}
@@ -159,5 +199,5 @@ def kafka_sink_options(topic: str | None, checkpoint: str, servers: str = "local
     return opts
 
 
-__all__ = ["envelope", "write_topic_batch", "publish_partitioned", "write_avro", "read_avro", "changelog_writer",
-           "read_changelog", "split_writer", "table_writer", "replace_snapshot", "merge_snapshot", "current_snapshot", "kafka_sink_options"]
+__all__ = ["envelope", "topic_writer", "read_topics", "publish_partitioned", "write_avro", "read_avro", "changelog_writer",
+           "read_changelog", "split_writer", "table_writer", "batch_writer", "milestone_writer", "replace_snapshot", "merge_snapshot", "current_snapshot", "kafka_sink_options"]

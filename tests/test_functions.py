@@ -1,9 +1,13 @@
 """Column helpers on rows built here, odd ones included."""
 
 import datetime as dt
+import random
+import struct
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from eventfold.functions import avro
 from eventfold.functions import json as J
 from eventfold.functions import text as T
 from eventfold.functions import time as TM
@@ -59,3 +63,14 @@ def test_strict_json_fields(spark):
     assert [tuple(r) for r in df.collect()] == [
         (True, "x", 1.5, True), (True, None, None, True), (True, None, None, True),
         (False, None, None, False), (False, None, None, False)]
+
+
+def test_floats_are_encoded_to_the_nearest(spark):
+    choose = random.Random(4)
+    values = [0.0, -0.0, 5e-324, 1.4e-45, 7e-46, 3.4028235677973366e38, 3.5e38, -1e-40, float("inf"), 70.1, None]
+    values += [struct.unpack("<d", choose.getrandbits(64).to_bytes(8, "little"))[0] for _ in range(2000)]
+    values = [v for v in values if v is None or v == v]
+    found = spark.createDataFrame([(v,) for v in values], "v double").select("v", avro.ieee(F.col("v"), "float"), avro.ieee(F.col("v"), "double"))
+    with np.errstate(over="ignore"):
+        for v, single, double in found.collect():
+            assert (single, double) == ((None, None) if v is None else (np.float32(v).tobytes(), struct.pack("<d", v)))

@@ -36,6 +36,16 @@ def test_capped_replay_rejects_files_over_the_cap(spark):
         jobs.capped_replay(spark, "unused", "unused", cap=10, rows_per_file=11)
 
 
+ENDED_EARLY = ['{"customer":"a","score":1},0]', '{"customer":"a","score":1},0],[', '{"customer":"a","score":1},"x"]', '{"customer":"a","score":1}]',
+               '{"customer":"a","score":1},', '{"customer":"a","score":1,"score":2}']
+
+
+def test_text_that_closes_the_value_early_is_no_json(spark):
+    rows = risk.decode_scores(records(spark, ENDED_EARLY)).collect()
+    assert {tuple(r) for r in rows} == {(None, None)}
+    assert all(r.rejected for r in risk.validate_scores(records(spark, ENDED_EARLY)).collect())
+
+
 ODD_SCORES = ['{"customer":"a","score":1.5}', '{"customer":"a","score":"NaN"}', '{"customer":5,"score":2}',
               '{"customer":"a","score":3} rest', '{"customer":"a","score":3}{"customer":"b"}', '{"customer":"a","score":4}\n', '[1]', '']
 
