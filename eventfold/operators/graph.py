@@ -82,6 +82,27 @@ def hops_from(source: DataFrame, edges: DataFrame) -> DataFrame:
             return dist
 
 
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """``src, dst, cost``: the least total cost from each vertex to every other one it can reach.
+
+    ``edges`` are directed and have whole, non-negative costs. Each round joins the paths found
+    so far end to end, so paths of up to ``2**n`` edges are known after ``n`` rounds. It ends
+    when no path has become cheaper.
+    """
+    different = F.col("src") != F.col("dst")
+    paths = checkpointed(edges.where(different).groupBy("src", "dst").agg(F.min("cost").alias("cost")))
+    while True:
+        first = paths.select("src", F.col("dst").alias("via"), F.col("cost").alias("a"))
+        second = paths.select(F.col("src").alias("via"), "dst", F.col("cost").alias("b"))
+        longer = first.join(second, "via").where(different).select("src", "dst", (F.col("a") + F.col("b")).alias("cost"))
+        known = paths.withColumn("known", F.col("cost"))
+        found = checkpointed(known.unionByName(longer, allowMissingColumns=True).groupBy("src", "dst")
+                             .agg(F.min("cost").alias("cost"), F.max("known").alias("known")))
+        paths = found.drop("known")
+        if found.where(F.col("known").isNull() | (F.col("cost") < F.col("known"))).isEmpty():
+            return paths
+
+
 def list_ranks(nodes: DataFrame, keys: list[str], node: str, prev: str) -> DataFrame:
     """Distance of every node from the head of its list, by pointer doubling.
 
@@ -108,4 +129,4 @@ def list_ranks(nodes: DataFrame, keys: list[str], node: str, prev: str) -> DataF
     return state.where(F.col("_p").isNull()).select(*keys, node, (F.col("_d") + 1).cast("int").alias("rank"))
 
 
-__all__ = ["components", "hops_from", "list_ranks", "undirected"]
+__all__ = ["components", "hops_from", "list_ranks", "shortest_paths", "undirected"]

@@ -7,7 +7,7 @@ one reducer as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -45,6 +45,21 @@ def milestones(df: DataFrame, keys: list[str], every: int = 100) -> DataFrame:
     return counted.withColumn("milestones", F.floor(F.col("consumed") / F.lit(every)).cast("bigint"))
 
 
+def median_by(df: DataFrame, keys: list[str], value: str, name: str = "median") -> DataFrame:
+    """The exact median of ``value`` per key, the mean of the two middle values if their number is even.
+
+    Equal values are counted first, so a task sorts the distinct values of a key and holds none
+    of them.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.select("*", F.sum("_n").over(upto).alias("_last"), F.sum("_n").over(Window.partitionBy(*keys)).alias("_all"))
+    covers = lambda rank: (F.col("_last") >= rank) & (F.col("_last") - F.col("_n") < rank)
+    low, high = (F.floor((F.col("_all") + i) / 2) for i in (1, 2))
+    return ranked.groupBy(*keys).agg(
+        ((F.max(F.when(covers(low), F.col(value))) + F.max(F.when(covers(high), F.col(value)))) / 2).alias(name))
+
+
 def count_containing(df: DataFrame, col: str, needles: list[str], label: str = "letter",
                      name: str = "lines") -> DataFrame:
     """Rows whose ``col`` contains each needle (case-sensitive), in one scan.
@@ -58,4 +73,4 @@ def count_containing(df: DataFrame, col: str, needles: list[str], label: str = "
     return wide.select(F.inline(pairs))
 
 
-__all__ = ["latest_by_key", "first_by_key", "count_by", "milestones", "count_containing"]
+__all__ = ["latest_by_key", "first_by_key", "count_by", "milestones", "median_by", "count_containing"]

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventfold.operators.graph import components, hops_from, list_ranks
-from eventfold.plans.transit import direction_ab, moves, top_stations, turnstile_summary
+from eventfold.operators.graph import components, hops_from, list_ranks, shortest_paths
+from eventfold.plans.transit import direction_ab, moves, segment_travel_times, top_stations, turnstile_summary
 from eventfold.session import checkpointed
 from eventfold.sources.tables import log
 
@@ -84,8 +84,25 @@ def learned_routes(mv: DataFrame) -> DataFrame:
             .select("line", "station_id", F.row_number().over(order).alias("position"), "prev_station_id", "next_station_id"))
 
 
+def journey_times(segments: DataFrame) -> DataFrame:
+    """The least time between every two stations with a connection, changing lines at will.
+
+    ``segments`` has the typical time of each link. Times are added in microseconds, so they
+    stay exact.
+    """
+    links = segments.select(F.col("from_station").alias("src"), F.col("to_station").alias("dst"),
+                            F.round(F.col("median_s") * 1e6).cast("bigint").alias("cost"))
+    return shortest_paths(links).select(F.col("src").cast("int").alias("from_station"), F.col("dst").cast("int").alias("to_station"),
+                                        (F.col("cost") / 1e6).alias("seconds"))
+
+
 # ------------------------------------------------------------ jobs over a dataset folder
 
+def journey_time_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shortest typical travel time between every two stations."""
+    return journey_times(segment_travel_times(spark, base_dir))
+
+
 def station_network_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return network_components(moves(log(spark, base_dir, "arrival_log")))
 

@@ -16,7 +16,7 @@ from eventfold.functions import json as J
 from eventfold.functions.text import birth_year, utf8_text
 from eventfold.functions.time import instant, parse_instant
 from eventfold.operators.joins import join_streams
-from eventfold.operators.keyed import latest_by_key
+from eventfold.operators.keyed import latest_by_key, median_by
 from eventfold.operators.payloads import change_members, first_member
 from eventfold.operators.sequences import with_next, with_previous
 from eventfold.schemas import CUSTOMER, LOG_ORDER, RECORD_ID
@@ -186,8 +186,49 @@ def validate_scores(scores: DataFrame) -> DataFrame:
     return drop_copies(out).drop("topic")
 
 
+# ------------------------------------------------------------ population
+
+def known_scores(scores: DataFrame) -> DataFrame:
+    """Distinct score records with a customer and a score."""
+    return drop_copies(read_scores(scores)).where(F.col("customer").isNotNull() & F.col("score").isNotNull())
+
+
+def scores_by_birth_year(scores: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Customers and their newest scores per birth year; each customer counts once."""
+    newest = latest_by_key(scores, ["customer"], LOG_ORDER, ["score"])
+    born = profiles.where(F.col("birthDay").isNotNull()).select(
+        F.col("email").alias("customer"), birth_year(F.col("birthDay")).alias("birthYear"))
+    people = newest.join(born, "customer")
+    ranges = people.groupBy("birthYear").agg(F.count(F.lit(1)).alias("customers"), F.min("score").alias("min_score"),
+                                             F.max("score").alias("max_score"))
+    return ranges.join(median_by(people, ["birthYear"], "score", "median_score"), "birthYear").select(
+        "birthYear", "customers", "min_score", "median_score", "max_score")
+
+
+def score_changes(scores: DataFrame, days: int = 30) -> DataFrame:
+    """Each customer's newest score against the one that stood ``days`` before it, by the scores' own dates."""
+    dated = scores.withColumn("scored_at", parse_instant(F.col("riskDate"))).where("scored_at IS NOT NULL")
+    order = ["scored_at", *RECORD_ID]
+    newest = latest_by_key(dated, ["customer"], order, ["score", "scored_at"])
+    limit = newest.select("customer", (F.col("scored_at") - F.expr(f"INTERVAL {24 * days} HOURS")).alias("_limit"))
+    before = dated.join(limit, "customer").where(F.col("scored_at") <= F.col("_limit"))
+    earlier = latest_by_key(before, ["customer"], order, ["score", "scored_at"]).select(
+        "customer", F.col("score").alias("earlier_score"), F.col("scored_at").alias("earlier_at"))
+    return newest.join(earlier, "customer", "left").withColumn("change", F.col("score") - F.col("earlier_score"))
+
+
 # ------------------------------------------------------------ jobs over a dataset folder
 
+def risk_by_birth_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current risk of all customers by birth year."""
+    return scores_by_birth_year(known_scores(log(spark, base_dir, "score_log")), latest_customer_profile(spark, base_dir))
+
+
+def customer_risk_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each customer's risk has moved within 30 days."""
+    return score_changes(known_scores(log(spark, base_dir, "score_log")))
+
+
 def customer_birth_years(spark: SparkSession, base_dir: str) -> DataFrame:
     """Email and birth year per customer change record."""
     return decode_birth_years(log(spark, base_dir, "change_log"))
@@ -332,3 +373,36 @@ SELECT "partition", "offset",
        try(decode(try(from_base64(try(json_extract_string(v, '$.zSetEntries[' || pos || '].element')))))) AS element_json
 FROM e
 """
+
+# Distinct score records with a customer and a score, and the instant in their riskDate.
+KNOWN_SCORES_SQL = """
+SELECT topic, "partition", "offset", "timestamp", try(json_extract_string(v, '$.customer')) AS customer,
+       try(CAST(json_extract(v, '$.score') AS DOUBLE)) AS score, try(json_extract_string(v, '$.riskDate')) AS "riskDate"
+FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp", try(decode(value)) AS v FROM score_log)
+WHERE try(json_type(v)) = 'OBJECT' AND try(json_type(v, '$.customer')) = 'VARCHAR'
+  AND try(json_type(v, '$.score')) IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+"""
+
+# Customers and their newest scores per birth year.
+RISK_BY_BIRTH_YEAR_SQL = f"""
+WITH s AS (SELECT customer, score FROM ({KNOWN_SCORES_SQL})
+           QUALIFY row_number() OVER (PARTITION BY customer ORDER BY "timestamp" DESC, topic DESC, "partition" DESC,
+                                                                     "offset" DESC) = 1)
+SELECT split_part(p."birthDay", '-', 1) AS "birthYear", count(*) AS customers, min(score) AS min_score,
+       median(score) AS median_score, max(score) AS max_score
+FROM s JOIN ({LATEST_PROFILE_SQL}) p ON p.email = s.customer WHERE p."birthDay" IS NOT NULL GROUP BY 1
+"""
+
+# Each customer's newest score and the last one at least 30 days older.
+CUSTOMER_RISK_CHANGE_SQL = f"""
+WITH s AS (SELECT *, TRY_CAST("riskDate" AS TIMESTAMPTZ) AS scored FROM ({KNOWN_SCORES_SQL})),
+n AS (SELECT customer, score, scored FROM s WHERE scored IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY customer ORDER BY scored DESC, topic DESC, "partition" DESC, "offset" DESC) = 1),
+m AS (SELECT n.customer, n.score, n.scored, s.score AS earlier_score, s.scored AS earlier_at
+      FROM n LEFT JOIN s ON s.customer = n.customer AND s.scored <= n.scored - INTERVAL 720 HOURS
+      QUALIFY row_number() OVER (PARTITION BY n.customer ORDER BY s.scored DESC NULLS LAST, s.topic DESC, s."partition" DESC,
+                                                                  s."offset" DESC) = 1)
+SELECT customer, score, timezone('UTC', scored) AS scored_at, earlier_score, timezone('UTC', earlier_at) AS earlier_at,
+       score - earlier_score AS change
+FROM m
+"""

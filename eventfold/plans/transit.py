@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from eventfold import schemas as S
 from eventfold.functions import avro
 from eventfold.functions.text import first_flag, map_codes, slug
-from eventfold.operators.joins import flag_known
+from eventfold.operators.joins import events_before, flag_known
 from eventfold.operators.keyed import count_by, latest_by_key
-from eventfold.operators.sequences import sessions, with_previous, seconds_between
+from eventfold.operators.sequences import carry_forward, seconds_between, sessions, with_previous
 from eventfold.session import checkpointed, scratch_folder
 from eventfold.sources.logs import drop_copies, read_log
 from eventfold.sources.tables import log, table
@@ -33,6 +33,8 @@ TURNSTILE_TOPIC = "metro.turnstile.entries.v1"
 ARRIVAL_TOPIC_PREFIX = "metro.station.arrivals."
 STATION_ENTRY_TOPIC_PREFIX = "metro.station.entries."
 RIDER_LINES = ["blue", "green", "red"]
+# Status of a train that does not run.
+BROKEN_DOWN = "broken_down"
 # What identifies a platform slot.
 SLOT = ["line", "station_id", "direction"]
 
@@ -276,6 +278,33 @@ def trips(mv: DataFrame, idle_seconds: int = 1800) -> DataFrame:
              .drop("session_start"))
 
 
+def breakdowns(mv: DataFrame) -> DataFrame:
+    """Each unbroken run of a train's arrivals with the status ``broken_down``.
+
+    ``ended_at`` is the train's next arrival after the run, null while there is none.
+    """
+    order = ["event_time", "topic", "partition", "offset"]
+    m = with_previous(mv.where(F.col("event_time").isNotNull()), ["train_id"], order, ["train_status"], prefix="_p_")
+    broken = F.col("train_status") == BROKEN_DOWN
+    was = F.coalesce(F.col("_p_train_status") == BROKEN_DOWN, F.lit(False))
+    m = m.withColumn("_start", F.when(broken & ~was, F.struct(*order, "line")))
+    runs = carry_forward(m, ["train_id"], order, "_start").where(broken | was)
+    found = runs.groupBy("train_id", "_start").agg(F.count_if(broken).alias("arrivals"),
+                                                   F.max(F.when(~broken, F.col("event_time"))).alias("ended_at"))
+    return found.select("_start.topic", "_start.partition", "_start.offset", "train_id", "_start.line",
+                        F.col("_start.event_time").alias("started_at"), "ended_at", "arrivals")
+
+
+def riders_meanwhile(stops: DataFrame, ent: DataFrame) -> DataFrame:
+    """Breakdowns with the number of riders who entered on their line before they ended."""
+    times = F.array(F.struct(F.col("started_at").alias("event_time"), F.lit(-1).alias("sign")),
+                    F.struct(F.col("ended_at").alias("event_time"), F.lit(1).alias("sign")))
+    points = stops.select(*stops.columns, F.inline(times))
+    counted = events_before(points, ent.where(F.col("event_time").isNotNull()).select("line", "event_time"), "event_time", ["line"])
+    riders = F.when(F.col("ended_at").isNotNull(), F.sum(F.col("before") * F.col("sign")))
+    return counted.groupBy(*stops.columns).agg(riders.alias("riders"))
+
+
 # ------------------------------------------------------------ merge, routing, fan-out
 
 def merge_feeds(station_rows: DataFrame, arrivals: DataFrame, turnstile: DataFrame) -> DataFrame:
@@ -495,6 +524,12 @@ def station_topic_entry_counts(spark: SparkSession, base_dir: str, path: str | N
     return check_station_topics(ent, read_topics(spark, path, STATION_RECORD))
 
 
+def breakdown_rider_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every train breakdown with the riders who entered stations of its line meanwhile."""
+    mv = checkpointed(moves(log(spark, base_dir, "arrival_log")))  # read several times
+    return riders_meanwhile(breakdowns(mv), entries(log(spark, base_dir, "turnstile_log")))
+
+
 def late_record_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return lag_report(log(spark, base_dir, "turnstile_log"), log(spark, base_dir, "arrival_log"))
 

@@ -12,8 +12,9 @@ from eventfold.functions import avro
 from eventfold.functions import json as J
 from eventfold.functions.text import humanize
 from eventfold.functions.time import hour_of_week, season
-from eventfold.operators.joins import latest_before
+from eventfold.operators.joins import events_before, latest_before
 from eventfold.operators.payloads import pack_records, unpack_records
+from eventfold.operators.sequences import with_next
 from eventfold.plans.transit import entries
 from eventfold.session import scratch_folder
 from eventfold.sources.logs import drop_copies
@@ -64,8 +65,20 @@ def status_at(times: DataFrame, rd: DataFrame, time_col: str) -> DataFrame:
 
 
 def entries_per_status(ent: DataFrame, rd: DataFrame) -> DataFrame:
+    """Entries while each status was current; null for those before the first reading.
+
+    A reading holds until the next one. The entries in that time are those before its end less
+    those before its start.
+    """
     e = ent.where(F.col("event_time").isNotNull()).select("event_time")
-    return status_at(e, rd, "event_time").groupBy("status").agg(F.count(F.lit(1)).alias("entries"))
+    bounds = with_next(rd.select(*S.LOG_ORDER, "status"), [], S.LOG_ORDER, ["timestamp"])
+    end = F.coalesce("next_timestamp", F.lit("9999-12-31").cast("timestamp"))
+    points = bounds.select("status", F.inline(F.array(
+        F.struct(F.col("timestamp").alias("event_time"), F.lit(-1).alias("sign")), F.struct(end.alias("event_time"), F.lit(1).alias("sign")))))
+    first = rd.agg(F.coalesce(F.min("timestamp"), F.lit("9999-12-31").cast("timestamp")).alias("event_time"))
+    points = points.unionByName(first.select(F.lit(None).cast("string").alias("status"), "event_time", F.lit(1).alias("sign")))
+    counted = events_before(points, e, "event_time").groupBy("status").agg(F.sum(F.col("before") * F.col("sign")).alias("entries"))
+    return counted.where(F.col("entries") > 0)
 
 
 def hours_of_year(spark: SparkSession, year: int) -> DataFrame:

@@ -65,9 +65,12 @@ def publish_partitioned(keyed: DataFrame, path: str, partitions: int, order_by:
           .write.mode("overwrite").option("compression", compression).parquet(path))
 
 
-def write_avro(df: DataFrame, path: str) -> None:
-    """Self-describing Avro container files (schema embedded in every file)."""
-    df.write.mode("overwrite").format(AVRO_FORMAT).save(path)
+def write_avro(df: DataFrame, path: str, schema: str | None = None) -> None:
+    """Self-describing Avro container files (schema embedded in every file).
+
+    ``schema`` is the Avro schema as JSON; by default it follows the columns, all nullable.
+    """
+    df.write.mode("overwrite").format(AVRO_FORMAT).options(**{"avroSchema": schema} if schema else {}).save(path)
 
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
