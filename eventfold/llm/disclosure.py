@@ -39,7 +39,8 @@ CONTEXT_BYTES = 80
 SMOOTHING = 0.5
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
-SPAN = "start bigint, `end` bigint, from_byte bigint, to_byte bigint, value string"
+#: Places worked out in one go.
+BLOCK = 64
 
 
 def _let(value: Column, use) -> Column:
@@ -47,27 +48,48 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _before(values: Column, zero: Column, combine) -> Column:
+    """For each value, all values before it combined; ``combine`` must be associative.
+
+    An array is copied whenever it grows. So results are worked out in short blocks, each
+    starting from what the blocks before it amount to.
+    """
+    def running(some: Column, first: Column) -> Column:
+        return F.aggregate(some, F.array(first), lambda done, value: F.array_append(done, combine(F.element_at(done, -1), value)))
+
+    def in_blocks(values: Column) -> Column:
+        count = F.ceil(F.size(values) / BLOCK).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
+                             lambda i: F.slice(values, (i - 1) * BLOCK + 1, F.lit(BLOCK)))
+        return _let(blocks, lambda blocks: F.flatten(F.zip_with(
+            blocks, F.slice(running(F.transform(blocks, lambda b: F.aggregate(b, zero, combine)), zero), F.lit(1), F.size(blocks)),
+            lambda block, first: F.slice(running(block, first), F.lit(1), F.size(block)))))
+
+    return _let(values, in_blocks)
+
+
 def matches(text: Column, pattern: str | Column) -> Column:
     """All matches from left to right, with their places in characters and in bytes.
 
     The texts between matches and the matches themselves add up to the places.
     """
-    none = F.struct(F.lit(0).cast("long").alias("at"), F.lit(0).cast("long").alias("byte"),
-                    F.array().cast(f"array<struct<{SPAN}>>").alias("found"))
+    def size(chars: Column, size_in_bytes: Column) -> Column:
+        return F.struct(chars.cast("long").alias("chars"), size_in_bytes.cast("long").alias("bytes"))
 
-    def place(sum_: Column, pair: Column) -> Column:
-        start, first = (sum_["at"] + F.char_length(pair["gap"])), (sum_["byte"] + F.octet_length(pair["gap"]))
-        return _let(F.struct(start.alias("start"), (start + F.char_length(pair["value"])).alias("end"),
-                             first.alias("from_byte"), (first + F.octet_length(pair["value"])).alias("to_byte"),
-                             pair["value"].alias("value")),
-                    lambda span: F.struct(span["end"].alias("at"), span["to_byte"].alias("byte"),
-                                          F.array_append(sum_["found"], span).alias("found")))
+    def span(pair: Column, before: Column) -> Column:
+        start, first = before["chars"] + F.char_length(pair["gap"]), before["bytes"] + F.octet_length(pair["gap"])
+        return F.struct(start.alias("start"), (start + F.char_length(pair["value"])).alias("end"), first.alias("from_byte"),
+                        (first + F.octet_length(pair["value"])).alias("to_byte"), pair["value"].alias("value"))
 
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = _let(found, lambda values: F.zip_with(
         F.slice(F.split(text, pattern, -1), 1, F.size(values)), values,
         lambda gap, value: F.struct(gap.alias("gap"), value.alias("value"))))
-    return F.aggregate(pairs, none, place, lambda sum_: sum_["found"])
+    sizes = lambda pairs: F.transform(pairs, lambda p: size(F.char_length(p["gap"]) + F.char_length(p["value"]),
+                                                            F.octet_length(p["gap"]) + F.octet_length(p["value"])))
+    before = lambda pairs: _before(sizes(pairs), size(F.lit(0), F.lit(0)),
+                                   lambda a, b: size(a["chars"] + b["chars"], a["bytes"] + b["bytes"]))
+    return _let(pairs, lambda pairs: F.zip_with(pairs, before(pairs), span))
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -106,9 +128,8 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)))
 
 
-def _terms_beside(text: Column, span: Column) -> Column:
-    """The different whole words near a span, in lower case."""
-    raw = text.cast("binary")
+def _terms_beside(raw: Column, span: Column) -> Column:
+    """The different whole words near a span of a text's bytes, in lower case."""
     first = F.greatest(span["from_byte"] - CONTEXT_BYTES, F.lit(0))
     before = F.substr(raw, (first + 1).cast("int"), (span["from_byte"] - first).cast("int")).cast("string")
     before = F.when(first > 0, F.regexp_extract(before, r"(?s)^\S*(.*)$", 1)).otherwise(before)
@@ -134,7 +155,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """
     spans = documents.select("doc_id", _row_key().alias("row_key"), text_or_empty().alias("text"),
                              personal_data(text_or_empty()).alias("spans"))
-    beside = F.transform("spans", lambda s: F.struct(_entity(s).alias("entity"), _terms_beside(F.col("text"), s).alias("terms")))
+    beside = _let(F.col("text").cast("binary"), lambda raw: F.transform(
+        "spans", lambda s: F.struct(_entity(s).alias("entity"), _terms_beside(raw, s).alias("terms"))))
     return checkpointed(spans.select("doc_id", "row_key", F.monotonically_increasing_id().alias("row"), "spans", beside.alias("beside"),
                                      F.when(F.size("spans") > 0, F.col("text")).alias("text")))
 
@@ -182,24 +204,22 @@ def redacted(text: Column, spans: Column) -> Column:
 
     Where spans overlap, the later one covers only what the earlier one leaves.
     """
-    start = F.struct(F.lit(0).cast("long").alias("byte"), F.array().cast("array<struct<skip:bigint,size:bigint,put:string>>").alias("cuts"))
-
-    def cut(sum_: Column, span: Column) -> Column:
+    def cut(span: Column, byte: Column) -> Column:
         put = F.when(span["kind"] != "term", F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))).otherwise(
             F.when(span["value"] == "", "").otherwise(F.concat(span["value"], F.lit("."))))
-        first = F.greatest(sum_["byte"], span["from_byte"])
-        step = F.struct(sum_["byte"].alias("skip"), (first - sum_["byte"]).alias("size"), put.alias("put"))
-        return F.when(span["to_byte"] <= sum_["byte"], sum_).otherwise(
-            F.struct(span["to_byte"].alias("byte"), F.array_append(sum_["cuts"], step).alias("cuts")))
+        step = F.struct(byte.alias("skip"), (F.greatest(byte, span["from_byte"]) - byte).alias("size"), put.alias("put"))
+        return F.when(span["to_byte"] > byte, step)
 
-    def joined(raw: Column, done: Column) -> Column:
-        kept = F.transform(done["cuts"], lambda c: F.concat(
+    def joined(raw: Column, spans: Column) -> Column:
+        ends = F.transform(spans, lambda s: s["to_byte"])
+        cuts = F.zip_with(spans, _before(ends, F.lit(0).cast("long"), lambda a, b: F.greatest(a, b)), cut)
+        kept = F.transform(F.filter(cuts, lambda c: c.isNotNull()), lambda c: F.concat(
             F.substr(raw, (c["skip"] + 1).cast("int"), c["size"].cast("int")).cast("string"), c["put"]))
-        rest = F.substr(raw, (done["byte"] + 1).cast("int"), F.octet_length(raw)).cast("string")
+        rest = F.substr(raw, (F.coalesce(F.array_max(ends), F.lit(0)) + 1).cast("int"), F.octet_length(raw)).cast("string")
         return F.concat(F.array_join(kept, ""), rest)
 
-    changed = _let(text.cast("binary"), lambda raw: _let(F.aggregate(spans, start, cut), lambda done: joined(raw, done)))
-    return F.when(F.size(spans) > 0, changed).otherwise(text)
+    # Each is named once here, so the optimizer does not repeat the search for the spans.
+    return _let(F.struct(text.cast("binary").alias("raw"), spans.alias("spans")), lambda row: joined(row["raw"], row["spans"]))
 
 
 def sanitised(documents: DataFrame) -> DataFrame:

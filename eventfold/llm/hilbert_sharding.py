@@ -11,7 +11,7 @@ import os
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventfold.llm.corpus import read_documents, text_or_empty
@@ -19,7 +19,6 @@ from eventfold.session import checkpointed
 
 SHARDS = 16
 BITS = 8  # steps per dimension: 2 ** BITS
-PREFIX_BYTES = 6  # what a double holds exactly
 
 
 def curve_index(steps: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -49,21 +48,43 @@ def curve_index(steps: np.ndarray, bits: int = BITS) -> np.ndarray:
     return index
 
 
-def _as_number(documents: DataFrame, column: str) -> Column:
-    """A column as a number of the same order; texts by the bytes after what all values begin with."""
-    if documents.schema[column].dataType.typeName() != "string":
-        return F.col(column).cast("double")
-    ends = documents.agg(F.min(column), F.max(column)).first()
-    shared = len(os.path.commonprefix([(x or "").encode() for x in ends]))
-    tail = F.hex(F.substring(F.col(column).cast("binary"), shared + 1, PREFIX_BYTES))
-    return F.conv(F.rpad(tail, 2 * PREFIX_BYTES, "0"), 16, 10).cast("double")
+def value_places(rows: DataFrame, column: str) -> DataFrame:
+    """``value, place``: for each value of a column, the number of rows with a smaller one.
 
+    Nulls come first. The values are sorted in parts, whose totals add up to the places.
+    """
+    counts = rows.groupBy(F.col(f"`{column}`").alias("value")).agg(F.count("*").alias("_rows"))
+    ordered = checkpointed(counts.orderBy("value")).withColumn("_part", F.spark_partition_id())
+    inside = Window.partitionBy("_part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    placed = ordered.withColumn("_place", F.coalesce(F.sum("_rows").over(inside), F.lit(0)))
+    starts = _part_starts(ordered.groupBy("_part").agg(F.sum("_rows")))
+    return placed.join(starts, "_part").select("value", (F.col("_before") + F.col("_place")).cast("double").alias("place"))
+
+
+def _part_starts(sizes: DataFrame) -> DataFrame:
+    """``_part, _before``: the rows in all parts before each one. There is one row per partition."""
+    before, starts = 0, []
+    for part, size in sorted(map(tuple, sizes.collect())):
+        starts.append((part, before))
+        before += size
+    return F.broadcast(sizes.sparkSession.createDataFrame(starts, "_part int, _before long"))
 
-def curve_position(documents: DataFrame, columns: list[str]) -> Column:
-    """The place on the curve of each row; a null counts as the lowest value."""
-    numbers = [F.coalesce(_as_number(documents, c), F.lit(-1.0)) for c in columns]
+
+def with_curve(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``rows`` with ``curve``, their place on the curve through the given columns; null is the lowest value.
+
+    Texts count by their whole value: it is replaced by its place among all rows.
+    """
+    placed, numbers = rows, []
+    for i, column in enumerate(columns):
+        if rows.schema[column].dataType.typeName() == "string":
+            places = value_places(rows, column).select(F.col("value").alias(f"_value{i}"), F.col("place").alias(f"_place{i}"))
+            placed = placed.join(places, F.col(f"`{column}`").eqNullSafe(F.col(f"_value{i}")), "left")
+            numbers.append(F.col(f"_place{i}"))
+        else:
+            numbers.append(F.coalesce(F.col(f"`{column}`").cast("double"), F.lit(-1.0)))
     shares = [i / 2 ** BITS for i in range(1, 2 ** BITS)]
-    cuts = documents.agg(*[F.percentile_approx(n, shares).alias(f"cuts{i}") for i, n in enumerate(numbers)]).first()
+    cuts = placed.agg(*[F.percentile_approx(n, shares).alias(f"cuts{i}") for i, n in enumerate(numbers)]).first()
     edges = [np.unique(c or []) for c in cuts]
 
     @F.pandas_udf("long")
@@ -71,21 +92,14 @@ def curve_position(documents: DataFrame, columns: list[str]) -> Column:
         steps = [np.searchsorted(e, v.to_numpy(), side="left") for e, v in zip(edges, values, strict=True)]
         return pd.Series(curve_index(np.stack(steps, 1)))
 
-    return position(*numbers)
+    return placed.select(*[F.col(f"`{c}`") for c in rows.columns], position(*numbers).alias("curve"))
 
 
 def ranked(rows: DataFrame, order: list[str]) -> DataFrame:
     """``rows`` with ``rank``, their place from 0 in the given order, without one task seeing all."""
-    spark = rows.sparkSession
     ordered = checkpointed(rows.orderBy(*order)).withColumns(
         {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))})
-    sizes = dict(ordered.groupBy("_part").count().collect())  # one row per partition
-    before, starts = 0, []
-    for part in sorted(sizes):
-        starts.append((part, before))
-        before += sizes[part]
-    offsets = F.broadcast(spark.createDataFrame(starts, "_part int, _before long"))
-    return ordered.join(offsets, "_part").withColumn("rank", F.col("_before") + F.col("_place")).drop("_part", "_place", "_before")
+    return ordered.join(_part_starts(ordered.groupBy("_part").count()), "_part").withColumn("rank", F.col("_before") + F.col("_place")).drop("_part", "_place", "_before")
 
 
 def assign_shards(documents: DataFrame, columns: list[str], shards: int = SHARDS) -> DataFrame:
@@ -94,10 +108,10 @@ def assign_shards(documents: DataFrame, columns: list[str], shards: int = SHARDS
     Documents at one point of the curve are in the order of a hash of their id, so a source
     that holds a third of the corpus still spreads over tasks and shards.
     """
-    sized = documents.withColumns({"_bytes": F.octet_length(text_or_empty()) + F.lit(1)})
-    rows = sized.select("doc_id", F.col("_bytes").cast("long").alias("size"),
-                        F.crc32(text_or_empty().cast("binary")).alias("text_crc32"),
-                        curve_position(sized, [*columns, "_bytes"]).alias("curve"), F.xxhash64("doc_id").alias("hash"))
+    sized = documents.select("doc_id", (F.octet_length(text_or_empty()) + F.lit(1)).cast("long").alias("size"),
+                             F.crc32(text_or_empty().cast("binary")).alias("text_crc32"), F.xxhash64("doc_id").alias("hash"),
+                             *[F.col(c).alias(f"by_{c}") for c in columns])
+    rows = with_curve(sized, [*[f"by_{c}" for c in columns], "size"])
     rows = ranked(rows, ["curve", "hash", "doc_id", "text_crc32", "size"])
     total = max(1, rows.count())
     rows = rows.withColumn("shard", F.expr(f"cast(rank * {shards} div {total} as int)"))
@@ -107,9 +121,9 @@ def assign_shards(documents: DataFrame, columns: list[str], shards: int = SHARDS
 
 def write_along_curve(documents: DataFrame, columns: list[str], path: str, files: int) -> None:
     """Writes the documents as ``files`` Parquet files, each a run of the curve."""
-    names = documents.columns
-    placed = documents.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"),
-                              curve_position(documents, columns).alias("curve"), F.xxhash64("doc_id").alias("hash"))
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"),
+                            F.xxhash64("doc_id").alias("hash"), *[F.col(c).alias(f"by_{c}") for c in columns])
+    placed = with_curve(rows, [f"by_{c}" for c in columns])
     runs = placed.repartitionByRange(files, "curve", "hash").sortWithinPartitions("curve", "hash")
     runs.select("row.*").write.parquet(path)
 
@@ -121,4 +135,4 @@ def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
-__all__ = ["assign_shards", "curve_index", "curve_position", "document_shards", "ranked", "write_along_curve"]
+__all__ = ["assign_shards", "curve_index", "document_shards", "ranked", "value_places", "with_curve", "write_along_curve"]

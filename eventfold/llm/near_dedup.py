@@ -109,7 +109,7 @@ def without_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_W
     groups = near_duplicate_groups(documents, shingle_words)
     stays = F.col("doc_id").eqNullSafe(F.col("component_id"))
     dropped = groups.groupBy("doc_id").agg(F.bool_or(stays).alias("stays")).where("not stays").select("doc_id")
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

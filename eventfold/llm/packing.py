@@ -226,13 +226,21 @@ def _rows(packer: Packer, id_type: pa.DataType) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
+def pack_plain(documents: DataFrame, tokenizer: str | None = None, tokens: int = Limits.tokens) -> DataFrame:
+    """:func:`pack` for plain texts, where only the number of tokens limits a sequence.
+
+    Columns other than ``doc_id`` and ``text`` are left out, also one named ``prompt``.
+    """
+    return pack(documents.select("doc_id", "text"), tokenizer, Limits(tokens, segments=tokens, loss_tokens=tokens))
+
+
 def _with_checksum(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def packed_documents(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    return _with_checksum(pack(read_documents(spark, base_dir), tokenizer))
+    return _with_checksum(pack_plain(read_documents(spark, base_dir), tokenizer))
 
 
-__all__ = ["Limits", "Packer", "Piece", "WordIds", "pack", "packed_documents"]
+__all__ = ["Limits", "Packer", "Piece", "WordIds", "pack", "pack_plain", "packed_documents"]

@@ -2,11 +2,14 @@
 
 Before any text is read, every vocabulary string that follows a space is merged on its own;
 those that stay whole are proven to be one token wherever they stand as a word. Such words
-are only counted. The others are merged when first met, and their counts are kept.
+are only counted. The others are merged when first met, and their counts are kept. Runs of
+spaces merge with the word after them, so each run is merged together with that word.
 """
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +20,8 @@ from eventfold.llm.pieces import SPACE, Vocabulary, in_worker, model_path, share
 CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 64
 TOKEN_LIMIT = 4096
+#: Several spaces and the word after them.
+RUNS = re.compile(f"{SPACE}{{2,}}[^{SPACE}]*")
 
 
 class WordTokens(dict):
@@ -30,7 +35,10 @@ class WordTokens(dict):
         self.vocabulary = vocabulary
 
     def __missing__(self, word: str) -> int:
-        count = len(self.vocabulary.library.encode(word))  # the library puts the space before it
+        if word[:1] == SPACE:
+            count = sum(len(self.vocabulary.piece_ids(piece)) for piece in self.vocabulary.merge(word))
+        else:
+            count = len(self.vocabulary.library.encode(word))  # the library puts the space before it
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -41,9 +49,13 @@ class WordTokens(dict):
     def count(self, text: str) -> int:
         """Tokens of a whole text, without begin and end."""
         normal = self.vocabulary.library.normalize(text)
-        if self.vocabulary.by_word and normal[:1] == SPACE and SPACE * 2 not in normal:
-            return sum(map(self.__getitem__, normal[1:].split(SPACE)))
-        return len(self.vocabulary.library.encode(text))  # runs of spaces merge with each other
+        if not self.vocabulary.by_word or normal[:1] != SPACE:
+            return len(self.vocabulary.library.encode(text))
+        total = 0
+        if SPACE * 2 in normal:
+            total = sum(map(self.__getitem__, RUNS.findall(normal)))
+            normal = RUNS.sub("", normal)
+        return total + (sum(map(self.__getitem__, normal[1:].split(SPACE))) if normal else 0)
 
 
 def count_tokens(documents: DataFrame, model: str | None = None) -> DataFrame:

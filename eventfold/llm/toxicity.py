@@ -179,14 +179,16 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
 def without_toxic(documents: DataFrame, model: Model) -> DataFrame:
     """The documents scored under the limit, with all their columns."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
+    # Numbered names on the way, since Spark cannot pass on a column with a dot in its name.
+    numbered, text = documents.toDF(*[f"c{i}" for i in range(len(documents.columns))]), documents.columns.index("text")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _worker_words(shared.value)
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
+            texts = batch.column(text).to_pylist()
             yield batch.filter(pa.array([score_text(t or "", words) < REJECT_FROM for t in texts], pa.bool_()))
 
-    return documents.mapInArrow(clean, documents.schema)
+    return numbered.mapInArrow(clean, numbered.schema).toDF(*documents.columns)
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Operators on whole documents against plain versions, on made-up texts with odd rows."""
 
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -114,6 +115,47 @@ def test_curve_visits_neighbours_and_shards_are_even(documents):
     assert (sizes["max"] == sizes["count"] - 1).all() and (sizes["nunique"] == sizes["count"]).all()
 
 
+def test_texts_count_by_their_whole_value(spark, tmp_path):
+    # Made-up sources that differ at the end only; one of them holds most rows.
+    sources = ["common-crawl-2023"] * 500 + ["common-crawl-2024"] * 100 + ["common-crawl-2024b"] * 100 + [None] * 20
+    rows = spark.createDataFrame([(i, "x" * (i % 50), s) for i, s in enumerate(sources)], "doc_id long, text string, source string")
+    places = {r.value: r.place for r in hilbert_sharding.value_places(rows, "source").collect()}
+    assert places == {None: 0, "common-crawl-2023": 20, "common-crawl-2024": 520, "common-crawl-2024b": 620}
+    hilbert_sharding.write_along_curve(rows, ["source"], path := str(tmp_path / "files"), 8)
+    written = spark.read.parquet(path)
+    assert sorted(map(tuple, written.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+    per_file = written.groupBy(F.input_file_name()).agg(F.count_distinct("source").alias("n")).collect()
+    assert len(per_file) > 3 and sum(r.n == 1 for r in per_file) >= len(per_file) - 3
+
+
+def luhn(digits):
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+
+PLAIN_PATTERNS = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: max(map(int, m.split("."))) <= 255),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(d := re.sub("[^0-9]", "", m)) <= 19 and luhn(d)),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(re.sub("[^0-9]", "", m)) <= 15),
+}
+
+
+def test_spans_of_personal_data_equal_a_plain_version(spark):
+    # Made-up numbers and addresses in every kind of neighbourhood.
+    choose = random.Random(9)
+    parts = ["4111 1111 1111 1111", "4111-1111-1111-1112", "+44 (20) 7946-0018", "+1.23", "10.0.0.1", "1.2.3.4.5", "256.1.1.1", "007.8.9.10",
+             "a@b.c", "x.y+z@mail-1.test.", "@", "a@b", "é", "😀", " ", "\n", "-", ".", "+", "12", "word", "5500005555555559"]
+    texts = ["".join(choose.choice(parts) for _ in range(choose.randrange(1, 25))) for _ in range(1500)]
+    texts.append("é a@b.c 10.0.0.1 " * 3000)
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = made.select("doc_id", disclosure.personal_data(F.col("text")).alias("s")).collect()
+    for doc_id, spans in found:
+        want = sorted((m.start(), rank, m.end(), kind) for rank, (kind, (pattern, valid)) in enumerate(PLAIN_PATTERNS.items())
+                      for m in re.finditer(pattern, texts[doc_id]) if valid(m[0]))
+        assert [(s.start, s["rank"], s.end, s.kind) for s in spans] == want, texts[doc_id]
+
+
 def _counts(text):
     words = (text or "").split()
     windows = Counter(zip(words, words[1:], words[2:]))

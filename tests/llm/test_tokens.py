@@ -67,6 +67,24 @@ def test_packing_places_every_id_once_within_all_limits(spark, limits):
         assert sequence.loss_tokens.sum() <= limits.loss_tokens
 
 
+def test_short_texts_fill_their_sequences(spark):
+    texts = [f"this is short text {i}" for i in range(5000)]  # made up for the test
+    documents = spark.createDataFrame([(i, t, "my prompt") for i, t in enumerate(texts)], "doc_id long, text string, prompt string").coalesce(1)
+    placed = packing.pack_plain(documents).toPandas()
+    library = Tokenizer.from_file(os.path.join(FOLDER, "word_bpe_49k.json"))
+    assert placed.length.sum() == sum(len(e.ids) + 1 for e in library.encode_batch(texts, add_special_tokens=False))
+    sizes = placed.groupby("sequence_id").length.sum()
+    assert sizes.max() <= 2048 and placed.length.sum() >= 0.95 * 2048 * len(sizes)
+
+
+def test_double_spaces_keep_the_shortcut(pieces):
+    with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
+        counter = token_counts.WordTokens(file.read())
+    text = "the house  and   the garden.  It is  " * 3
+    assert counter.count(text) == len(pieces.encode(text))
+    assert set(counter) >= {"garden.", "▁▁It"} and not any("the house" in word for word in counter)
+
+
 def test_uncut_examples_stay_whole_and_checksums_match(spark):
     examples = spark.createDataFrame([(i, "word " * (i % 30)) for i in range(200)], "doc_id long, text string").coalesce(1)
     placed = packing.pack(examples, limits=packing.Limits(tokens=50), cut=False)
