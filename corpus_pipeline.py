@@ -41,7 +41,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents with their ids and places in training sequences."""
-    return packing.pack(docs)
+    return packing.pack_plain(docs)
 
 
 STAGES = [
