@@ -9,19 +9,31 @@ over the ``change_log`` and ``score_log`` tables of a dataset folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventfold import storage
 from eventfold.functions import json as J
 from eventfold.functions.text import birth_year, utf8_text
-from eventfold.functions.time import instant, parse_instant
-from eventfold.operators.joins import join_streams
+from eventfold.functions.time import FIRST_MILLI, LAST_MILLI, instant, parse_instant
+from eventfold.operators.joins import events_before, join_streams
 from eventfold.operators.keyed import latest_by_key, median_by
 from eventfold.operators.payloads import change_members, first_member
 from eventfold.operators.sequences import with_next, with_previous
 from eventfold.schemas import CUSTOMER, LOG_ORDER, RECORD_ID
+from eventfold.session import scratch_folder
 from eventfold.sources.logs import drop_copies
 from eventfold.sources.tables import log
+from eventfold.streaming.sinks import current_snapshot, replace_snapshot
+
+# What makes up a customer's profile; a change of any starts a new version.
+PROFILE = ["customerName", "phone", "birthDay"]
+# A customer's tests that only set the baseline; every later one is due a score.
+BASELINE_TESTS = 3
 
 
 # ------------------------------------------------------------ decoding
@@ -106,27 +118,52 @@ def join_current_profile(scores: DataFrame, profiles: DataFrame) -> DataFrame:
         "email", "birthYear", "customer", "score")
 
 
-def profile_versions(changes: DataFrame) -> DataFrame:
-    """One row per distinct profile version with its validity interval."""
-    p = decode_profiles(changes)
-    fields = ["customerName", "phone", "birthDay"]
-    prev = with_previous(p, ["email"], LOG_ORDER, fields + ["timestamp"], prefix="_p_")
-    same = None
-    for f in fields:
-        eq = F.col(f).eqNullSafe(F.col("_p_" + f))
-        same = eq if same is None else same & eq
-    starts = prev.where(F.col("_p_timestamp").isNull() | ~same)
-    versions = starts.select("email", *fields, F.col("timestamp").alias("valid_from"), "topic", "partition", "offset")
-    # A version ends where the email's next version starts.
-    nxt = _next_start(versions)
-    return nxt.select("email", *fields, "valid_from", "valid_to", "partition", "offset")
-
-
-def _next_start(versions: DataFrame) -> DataFrame:
-    """Add ``valid_to``: the ``valid_from`` of the same email's next version."""
-    nxt = with_next(versions, ["email"], ["valid_from", "topic", "partition", "offset"], ["valid_from"],
-                    prefix="_n_")
-    return nxt.withColumnRenamed("_n_valid_from", "valid_to")
+def profile_versions(profiles: DataFrame) -> DataFrame:
+    """One row per version of a customer's profile, with the record that started it.
+
+    ``valid_to`` is the start of the next version, and ``seen_to`` the time of the customer's
+    newest record.
+    """
+    prev = with_previous(profiles, ["email"], LOG_ORDER, [*PROFILE, "timestamp"], prefix="_p_")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col("_p_" + c)) for c in PROFILE])
+    starts = prev.where(F.col("_p_timestamp").isNull() | ~same).select("email", *PROFILE, *LOG_ORDER)
+    versions = with_next(starts, ["email"], LOG_ORDER, ["timestamp"], prefix="_n_")
+    newest = profiles.groupBy("email").agg(F.max("timestamp").alias("seen_to"))
+    return versions.join(newest, "email").withColumnsRenamed({"timestamp": "valid_from", "_n_timestamp": "valid_to"})
+
+
+def profile_history_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that merges customer changes into the history under ``path``.
+
+    A changed profile closes its customer's current version and adds the next. The decoded
+    changes are kept as well. They are read again only for customers of whom a record came
+    late or twice; their history is then built anew. So the result does not depend on how the
+    feed was delivered, and a repeated batch changes nothing.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, records, versions = batch.sparkSession, storage.join(path, "records"), storage.join(path, "versions")
+        added = storage.join(records, f"batch_id={batch_id}")
+        decode_profiles(batch).write.mode("overwrite").parquet(added)
+        new, known = spark.read.parquet(added), current_snapshot(spark, versions)
+        if known is None:
+            return replace_snapshot(spark, profile_versions(new), versions)
+        if new.isEmpty():
+            return None
+        first = new.groupBy("email").agg(F.min("timestamp").alias("first"))
+        late = known.join(first, "email").where("first <= seen_to").select("email").distinct()
+        rows = known.withColumnRenamed("valid_from", "timestamp").join(first, "email", "left_semi").select(*new.columns).unionByName(new)
+        if not late.isEmpty():
+            again = drop_copies(spark.read.parquet(records).join(late, "email", "left_semi")).select(*new.columns)
+            rows = rows.join(late, "email", "left_anti").unionByName(again)
+        others = known.join(first, "email", "left_anti")
+        return replace_snapshot(spark, others.unionByName(profile_versions(rows)), versions)
+    return write
+
+
+def profile_history(spark: SparkSession, path: str) -> DataFrame:
+    """The history stored by :func:`profile_history_writer`."""
+    return current_snapshot(spark, storage.join(path, "versions")).select(
+        "email", *PROFILE, "valid_from", "valid_to", "partition", "offset")
 
 
 # ------------------------------------------------------------ members and validation
@@ -139,23 +176,45 @@ def all_members(changes: DataFrame) -> DataFrame:
         "partition", "offset", "entity", "position", "member_score", "element_json")
 
 
+def valid_tests(members: DataFrame) -> DataFrame:
+    """Step tests with a customer, a test time and a number of steps; other times are null unless whole numbers."""
+    v = F.col("_v")
+    t = members.where(F.col("entity") == "StepTest").withColumn("_v", J.variant(F.col("element_json"))).where(J.is_object(v))
+    is_int = lambda name: J.field_type(v, name).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
+    whole = lambda name: F.when(is_int(name), F.try_variant_get("_v", f"$.{name}", "bigint")).alias(name)
+    t = t.where((J.field_type(v, "customer") == "STRING") & is_int("testTime") & is_int("totalSteps"))
+    tests = t.select(J.string_field(v, "customer").alias("customer"), *map(whole, ("testTime", "totalSteps", "startTime", "stopTime")))
+    return tests.where(F.col("customer").isNotNull())
+
+
 def step_tests(members: DataFrame) -> DataFrame:
     """Per customer: count, mean, min and max test time and the last start time."""
-    v = J.variant(F.col("element_json"))
-    t = (members.where(F.col("entity") == "StepTest").withColumn("_v", v)
-                .where(J.is_object(F.col("_v"))))
-    is_int = lambda name: J.field_type(F.col("_v"), name).isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-    t = (t.where((J.field_type(F.col("_v"), "customer") == "STRING") & is_int("testTime") & is_int("totalSteps"))
-          .select(J.string_field(F.col("_v"), "customer").alias("customer"),
-                  F.try_variant_get("_v", "$.testTime", "bigint").alias("testTime"),
-                  F.when(is_int("startTime"), F.try_variant_get("_v", "$.startTime", "bigint")).alias("startTime")))
-    return (t.where(F.col("customer").isNotNull())
-             .groupBy("customer")
-             .agg(F.count(F.lit(1)).alias("tests"),
-                  F.avg("testTime").alias("avg_test_ms"),
-                  F.min("testTime").alias("min_test_ms"),
-                  F.max("testTime").alias("max_test_ms"),
-                  instant(F.max("startTime")).alias("last_test_at")))
+    return (valid_tests(members).groupBy("customer")
+            .agg(F.count(F.lit(1)).alias("tests"),
+                 F.avg("testTime").alias("avg_test_ms"),
+                 F.min("testTime").alias("min_test_ms"),
+                 F.max("testTime").alias("max_test_ms"),
+                 instant(F.max("startTime")).alias("last_test_at")))
+
+
+def audit_scores(tests: DataFrame, scores: DataFrame, least_steps: int = 30) -> DataFrame:
+    """Per customer, the tests that lack a score and the scores that came before any was due.
+
+    A score belongs to the last test that had ended by its date. So the number of tests up to
+    that date tells which one it is for, and a customer's tests need no sorting.
+    """
+    ended = tests.where((F.col("totalSteps") >= least_steps) & F.col("stopTime").isNotNull()).select(
+        "customer", F.timestamp_millis(F.greatest(F.least("stopTime", F.lit(LAST_MILLI)), F.lit(FIRST_MILLI))).alias("at"))
+    # A test that ends at the very date of a score counts: look just after it.
+    points = scores.select("customer", (F.col("scored_at") + F.expr("INTERVAL 1 MICROSECOND")).alias("at"))
+    per_test = events_before(points, ended, "at", ["customer"], "test").groupBy("customer", "test").agg(F.count(F.lit(1)).alias("n"))
+    due = F.col("test") > BASELINE_TESTS
+    placed = per_test.groupBy("customer").agg(F.sum("n").alias("scores"), F.count_if(due).alias("scored"),
+                                              F.sum(F.when(due, 0).otherwise(F.col("n"))).alias("early"))
+    counted = ended.groupBy("customer").agg(F.count(F.lit(1)).alias("tests"))
+    both = counted.join(placed, "customer", "full").na.fill(0)
+    both = both.withColumn("due", F.greatest(F.col("tests") - BASELINE_TESTS, F.lit(0)))
+    return both.select("customer", "tests", "scores", "due", (F.col("due") - F.col("scored")).alias("missing"), "early")
 
 
 def validate_scores(scores: DataFrame) -> DataFrame:
@@ -205,9 +264,14 @@ def scores_by_birth_year(scores: DataFrame, profiles: DataFrame) -> DataFrame:
         "birthYear", "customers", "min_score", "median_score", "max_score")
 
 
+def dated_scores(scores: DataFrame) -> DataFrame:
+    """Scores whose own date is a valid instant, as ``scored_at``."""
+    return scores.withColumn("scored_at", parse_instant(F.col("riskDate"))).where("scored_at IS NOT NULL")
+
+
 def score_changes(scores: DataFrame, days: int = 30) -> DataFrame:
     """Each customer's newest score against the one that stood ``days`` before it, by the scores' own dates."""
-    dated = scores.withColumn("scored_at", parse_instant(F.col("riskDate"))).where("scored_at IS NOT NULL")
+    dated = dated_scores(scores)
     order = ["scored_at", *RECORD_ID]
     newest = latest_by_key(dated, ["customer"], order, ["score", "scored_at"])
     limit = newest.select("customer", (F.col("scored_at") - F.expr(f"INTERVAL {24 * days} HOURS")).alias("_limit"))
@@ -259,9 +323,17 @@ def risk_with_current_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return join_current_profile(risk_scores(spark, base_dir), latest_customer_profile(spark, base_dir))
 
 
-def customer_profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Versioned customer profiles with validity intervals."""
-    return profile_versions(log(spark, base_dir, "change_log"))
+def customer_profile_history(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Versioned customer profiles with validity intervals, merged into a stored table."""
+    path = path or scratch_folder(spark, "profile_history")
+    profile_history_writer(path)(log(spark, base_dir, "change_log"), 0)
+    return profile_history(spark, path)
+
+
+def risk_score_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer, the balance tests that lack a score and the scores that came too early."""
+    tests = valid_tests(change_feed_all_members(spark, base_dir))
+    return audit_scores(tests, dated_scores(known_scores(log(spark, base_dir, "score_log"))))
 
 
 def change_feed_all_members(spark: SparkSession, base_dir: str) -> DataFrame:

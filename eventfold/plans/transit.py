@@ -445,10 +445,6 @@ def turnstile_topic_per_station(spark: SparkSession, base_dir: str) -> DataFrame
     return per_station_topics(entries(log(spark, base_dir, "turnstile_log"))).drop("value")
 
 
-def station_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stations(table(spark, base_dir, "stops"))
-
-
 def stop_line_membership(spark: SparkSession, base_dir: str) -> DataFrame:
     return line_membership(table(spark, base_dir, "stops"))
 
@@ -508,7 +504,7 @@ def train_trips(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def transit_feed_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    return merge_feeds(station_table(spark, base_dir), moves(log(spark, base_dir, "arrival_log")),
+    return merge_feeds(stations(table(spark, base_dir, "stops")), moves(log(spark, base_dir, "arrival_log")),
                        entries(log(spark, base_dir, "turnstile_log")))
 
 
@@ -555,7 +551,7 @@ def station_stream_user_function(spark: SparkSession, base_dir: str) -> DataFram
     from eventfold.streaming.runner import process
     mv = moves(log(spark, base_dir, "arrival_log")).select(
         "station_id", "topic", "partition", "offset", "train_id", "line", "train_status")
-    mv = mv.join(station_table(spark, base_dir).select("station_id", "station_name"), "station_id", "left")
+    mv = mv.join(stations(table(spark, base_dir, "stops")).select("station_id", "station_name"), "station_id", "left")
     schema = ("station_id INT, topic STRING, partition INT, offset BIGINT, train_id STRING, line STRING, "
               "label STRING")
     return process(mv, _label_arrivals, schema, by=["station_id"], spread=["partition", "offset"])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventfold.operators.joins import join_streams
-from eventfold.plans import risk, transit
+from eventfold.plans import reports, risk, transit
 from eventfold.plans.archive import archive_writer
 from eventfold.schemas import LOG_ORDER
 from eventfold.sources.logs import drop_copies, once_in_time, read_log
@@ -124,6 +124,23 @@ def archive_stream(spark: SparkSession, log_path: str, archive_path: str, name:
                  foreach_batch=archive_writer(archive_path))
 
 
+def profile_history_stream(spark: SparkSession, change_path: str, history_path: str, name: str = "profile_history",
+                           checkpoint: str | None = None, max_files: int | None = None,
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Keep the stored history of customer profiles up to date."""
+    return start(_src(spark, change_path, max_files), name, checkpoint=checkpoint, trigger=trigger,
+                 foreach_batch=risk.profile_history_writer(history_path))
+
+
+def daily_report_stream(spark: SparkSession, turnstile_path: str, arrival_path: str, weather_path: str, report_path: str,
+                        name: str = "daily_report", checkpoint: str | None = None, max_files: int | None = None,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Keep the stored daily report per station up to date; late records correct the days they belong to."""
+    feeds = (_src(spark, path, max_files) for path in (turnstile_path, arrival_path, weather_path))
+    return start(reports.day_records(*feeds), name, checkpoint=checkpoint, trigger=trigger,
+                 foreach_batch=reports.daily_report_writer(report_path))
+
+
 def station_topics_stream(spark: SparkSession, turnstile_path: str, topics_path: str, name: str = "station_topics",
                           checkpoint: str | None = None, max_files: int | None = None,
                           trigger: dict | None = None) -> StreamingQuery:
@@ -327,6 +344,6 @@ def _start_to(df: DataFrame, name: str, path: str, checkpoint: str, trigger: dic
 
 
 __all__ = ["board_table_streams", "refresh_board", "checked_stream", "risk_join_stream", "risk_join_within_stream", "table_count_stream",
-           "table_counts", "trips_stream", "milestone_stream", "archive_stream", "station_topics_stream", "turnstile_summary_stream", "slot_occupancy_stream", "hourly_windows_stream",
+           "table_counts", "trips_stream", "milestone_stream", "archive_stream", "profile_history_stream", "daily_report_stream", "station_topics_stream", "turnstile_summary_stream", "slot_occupancy_stream", "hourly_windows_stream",
            "capped_replay", "relay_stream", "preview_stream", "visit_counts_stream", "visit_totals", "upsert_stream",
            "dedup_stream", "log_files_stream", "replay_stream"]
