@@ -14,6 +14,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from struct import pack as pack_numbers
+from unicodedata import ucd_3_2_0 as old_characters
 
 import numpy as np
 import pyarrow as pa
@@ -51,16 +53,21 @@ class WordIds(dict):
     def __init__(self, tokenizer: bytes):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer.decode())
+        self.letters = self.tokenizer.model.tokenize  # a word of plain letters needs no other step
         self.ends_word = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
         self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
 
     def __missing__(self, word: bytes) -> bytes:
         bare = word.rstrip(MARKS)
-        if bare and bare != word and bare.isalnum():  # marks after a letter or digit are split off anyway
+        if bare and bare != word and old_characters.category(bare.decode()[-1])[0] in "LN":
+            # Marks after a letter or digit are split off anyway. Letters of an early Unicode version are letters to any library.
             ids = self[bare] + self[word[len(bare):]]
+        elif word.isalpha():
+            found = [token.id for token in self.letters(word.lower().decode())]
+            ids = pack_numbers(f"<{len(found)}I", *found)
         else:
             found = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-            ids = np.array(found, "<u4").tobytes()
+            ids = pack_numbers(f"<{len(found)}I", *found)
         if len(word) <= CACHED_LENGTH:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -73,8 +80,13 @@ class WordIds(dict):
         if b"<|" not in raw:  # special strings keep their case
             raw = raw.lower()
         words = raw.split()
-        self._learn({word.rstrip(MARKS) for word in words if word not in self})
-        return b"".join(map(self.__getitem__, words))
+        found = list(map(self.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        if not raw.isascii():
+            self._learn({words[i].rstrip(MARKS) for i in new if not words[i].isascii()})
+        for i in new:
+            found[i] = self[words[i]]
+        return b"".join(found)
 
     def _learn(self, words: set[bytes]) -> None:
         """Takes in the new words of letters alone with one call: each ends with a token that ends a word."""
@@ -123,7 +135,7 @@ class Packer:
         self.next_id = first_id
         self.cut = cut
         self.waiting: list[Piece] = []
-        self.needs = np.zeros((POOL_PIECES + 1, 3))
+        self.needs = np.zeros((3, POOL_PIECES + 1))
         self.placed: list[tuple[Piece, int, int]] = []
 
     def add(self, piece: Piece) -> None:
@@ -135,7 +147,7 @@ class Packer:
                 self.placed.append((part, self.next_id, 0))
                 self.next_id += 1
                 continue
-            self.needs[len(self.waiting)] = part.needs()
+            self.needs[:, len(self.waiting)] = part.needs()
             self.waiting.append(part)
             if len(self.waiting) == POOL_PIECES:
                 for _ in range(POOL_PIECES // 8):
@@ -145,16 +157,16 @@ class Packer:
         """Makes one sequence of waiting pieces."""
         room, offset = self.full.copy(), 0
         while self.waiting and room.min() > 0:
-            needs = self.needs[:len(self.waiting)]
-            worth = (needs / self.full) @ (room / self.full)
-            worth[(needs > room).any(1)] = -1
+            needs = self.needs[:, :len(self.waiting)]
+            worth = (room / self.full / self.full) @ needs
+            worth[(needs > room[:, None]).any(0)] = -1
             best = int(worth.argmax())
             if worth[best] >= 0:
                 piece = self._take(best)
             elif self.cut:
-                longest = int(needs[:, 0].argmax())
+                longest = int(needs[0].argmax())
                 piece, rest = self.waiting[longest].cut(self.waiting[longest].fitting(room))
-                self.waiting[longest], self.needs[longest] = rest, rest.needs()
+                self.waiting[longest], self.needs[:, longest] = rest, rest.needs()
             else:
                 break
             self.placed.append((piece, self.next_id, offset))
@@ -166,7 +178,7 @@ class Packer:
         """Removes a waiting piece; the last one takes its place."""
         piece, last = self.waiting[i], self.waiting.pop()
         if i < len(self.waiting):
-            self.waiting[i], self.needs[i] = last, self.needs[len(self.waiting)]
+            self.waiting[i], self.needs[:, i] = last, self.needs[:, len(self.waiting)]
         return piece
 
     def finish(self) -> None:

@@ -77,6 +77,24 @@ def test_short_texts_fill_their_sequences(spark):
     assert sizes.max() <= 2048 and placed.length.sum() >= 0.95 * 2048 * len(sizes)
 
 
+def test_words_are_not_sent_to_the_tokenizer_one_by_one():
+    with open(os.path.join(FOLDER, "word_bpe_49k.json"), "rb") as file:
+        words = packing.WordIds(file.read())
+    library, single = words.tokenizer, []
+
+    class Counting:
+        encode_batch_fast = library.encode_batch_fast
+
+        def encode(self, word, **options):
+            single.append(word)
+            return library.encode(word, **options)
+
+    words.tokenizer = Counting()
+    for text in ("Zwölfte übung. Größte, élève! Ñandú? plainword another, third.", "Lone."):
+        assert words.encode(text) == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert sorted(single) == ["!", ",", ".", "?"]
+
+
 def test_double_spaces_keep_the_shortcut(pieces):
     with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
         counter = token_counts.WordTokens(file.read())
