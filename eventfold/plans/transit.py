@@ -355,7 +355,9 @@ def check_station_topics(ent: DataFrame, published: DataFrame) -> DataFrame:
     found = avro.decode_frame(published, "value", S.TURNSTILE_VALUE_ID, S.TURNSTILE_VALUE).select(
         "topic", *source, "station_id", F.lit(1).alias("copies"))
     wanted = station_records(ent).select("topic", *source, F.lit(None).cast("int").alias("station_id"), F.lit(0).alias("copies"))
-    per_record = found.unionByName(wanted).groupBy("topic", *source).agg(
+    # Nearly every record is a group of its own, so counting before the shuffle would only fill memory.
+    parts = int(ent.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_record = found.unionByName(wanted).repartition(parts, "topic", *source).groupBy("topic", *source).agg(
         F.sum("copies").alias("copies"), F.max("station_id").alias("station_id"))
     return per_record.groupBy(F.col("topic").alias("out_topic")).agg(
         F.sum("copies").alias("entries"), F.count_distinct("station_id").alias("stations"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventfold.operators.joins import latest_before
 from eventfold.operators.keyed import latest_by_key
 from eventfold.operators.sequences import carry_forward, with_next, with_previous
+from eventfold.sources.logs import drop_copies
 
 
 def _rows(seed=7, n=400):
@@ -64,3 +65,13 @@ def test_latest_by_key_keeps_absent_fields_null(spark):
     df = spark.createDataFrame(rows, "k STRING, o INT, a STRING, b INT")
     got = {r["k"]: (r["a"], r["b"]) for r in latest_by_key(df, ["k"], ["o"]).collect()}
     assert got == {"t1": (None, None), "t2": ("y", 7)}
+
+
+def test_copies_are_looked_for_after_records_are_dealt_out(spark):
+    """A task that reads a large part of a log must not sort all of it."""
+    rows = [("t", 0, i % 5, bytes([i % 5])) for i in range(10)]
+    log = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    once = drop_copies(log)
+    after_shuffle, before_shuffle = once._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle and "Sort" not in before_shuffle
+    assert sorted(r.offset for r in once.collect()) == list(range(5))
