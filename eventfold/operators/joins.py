@@ -78,28 +78,38 @@ def latest_before(left: DataFrame, right: DataFrame, *, left_time: str, right_ti
 
 
 def events_before(points: DataFrame, events: DataFrame, time: str, by: list[str] | None = None,
-                  name: str = "before") -> DataFrame:
+                  name: str = "before", few_points: bool = False) -> DataFrame:
     """Each point with the number of events of its ``by`` key at an earlier ``time``.
 
     The difference of two such counts is the number of events in an interval, so intervals may
-    overlap and no pairs are formed. Events are first counted per instant. Then running totals
-    are taken inside ``(by, hour)``, which has a bounded number of milliseconds however many
-    events there are, and over the hours. A null key matches nothing.
+    overlap and no pairs are formed. Hours before that of the point count as a whole. Of its own
+    hour, events are first counted per instant. Then running totals are taken inside ``(by, hour)``,
+    which has a bounded number of milliseconds however many events there are. A null key matches
+    nothing.
+
+    With ``few_points``, instants in hours without a point are left out before they are dealt
+    out. That pays if most hours have none.
     """
     by, hour = by or [], F.date_trunc("hour", time).alias("_hour")
-    counts = events.groupBy(*by, time).agg(F.count(F.lit(1)).alias("_n")).select(*by, time, hour, "_n")
-    known = F.lit(True)
+    part, known = [*by, "_hour"], F.lit(True)
     for key in by:
-        counts, known = counts.where(F.col(key).isNotNull()), known & F.col(key).isNotNull()
-    asked = points.select(*by, time, hour, F.lit(0).cast("bigint").alias("_n"), F.struct(*points.columns).alias("_point"))
+        events, known = events.where(F.col(key).isNotNull()), known & F.col(key).isNotNull()
+    asked = points.select(*by, time, hour, F.struct(*points.columns).alias("_point"))
+    hours = asked.select(*part).distinct()
+
+    counts = events.groupBy(*by, time).agg(F.count(F.lit(1)).alias("_n")).select(*by, time, hour, "_n")
+    if few_points:
+        counts = counts.join(hours, part, "left_semi")
+        asked = asked.repartition(*part)  # as the join deals out the instants if there are many hours after all
     both = asked.unionByName(counts, allowMissingColumns=True)
     # At the same instant points come first: only earlier events count.
-    inside = Window.partitionBy(*by, "_hour").orderBy(time, F.col("_point").isNull()).rowsBetween(Window.unboundedPreceding, 0)
-    placed = both.withColumn("_inside", F.sum("_n").over(inside)).where(F.col("_point").isNotNull())
-    hours = Window.partitionBy(*by).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    totals = both.groupBy(*by, "_hour").agg(F.sum("_n").alias("_n")).select(
-        *by, "_hour", F.coalesce(F.sum("_n").over(hours), F.lit(0)).alias("_earlier"))
-    found = placed.join(totals, [*by, "_hour"], "left")
+    inside = Window.partitionBy(*part).orderBy(time, F.col("_point").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = both.withColumn("_inside", F.coalesce(F.sum("_n").over(inside), F.lit(0))).where(F.col("_point").isNotNull())
+
+    totals = events.groupBy(*by, hour).agg(F.count(F.lit(1)).alias("_n")).unionByName(hours, allowMissingColumns=True)
+    before = Window.partitionBy(*by).orderBy("_hour", F.col("_n").isNotNull()).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.select(*part, "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier")).where(F.col("_n").isNull())
+    found = placed.join(earlier.drop("_n"), part, "left")
     count = F.when(known, F.col("_inside") + F.col("_earlier")).otherwise(0)
     return found.withColumn(name, count).select("_point.*", name)
 

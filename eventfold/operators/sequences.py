@@ -3,10 +3,10 @@
 Spark's ``lag`` over ``Window.partitionBy(key)`` sends all rows of a key to
 one task.  A key may hold a large share of a feed (a busy station, a
 monitoring customer), so :func:`with_previous` splits every key's sequence
-into time buckets: ``lag`` runs inside ``(key, bucket)`` partitions, and
-the first row of each bucket takes the last row of the key's preceding
-non-empty bucket from a small per-bucket summary.  The result equals the
-plain window but no task holds more than one key-bucket.
+into time buckets: ``lag`` runs inside ``(key, bucket)`` partitions, each
+headed by a copy of the last row of the key's preceding non-empty bucket.
+The result equals the plain window but no task holds more than one
+key-bucket.
 """
 
 from __future__ import annotations
@@ -33,22 +33,19 @@ def with_previous(df: DataFrame, keys: list[str], order_by: list[str], cols: lis
     ``order_by`` must start with a timestamp column and be a total order.
     The first row of a key gets nulls.
     """
-    time_col = order_by[0]
-    b = "_bucket"
-    data = df.withColumn(b, F.date_trunc(bucket, F.col(time_col)))
-    inner = Window.partitionBy(*keys, b).orderBy(*order_by)
-    payload = F.struct(*[F.col(c) for c in cols])
-    data = data.withColumn("_lag", F.lag(payload).over(inner))
+    b, order = "_bucket", F.struct(*order_by)
+    data = df.withColumn(b, F.date_trunc(bucket, F.col(order_by[0])))
 
-    # Last row of every (key, bucket), then the previous bucket's last row.
-    last = data.groupBy(*keys, b).agg(F.max_by(payload, F.struct(*[F.col(c) for c in order_by])).alias("_last"))
-    per_key = Window.partitionBy(*keys).orderBy(b)
-    carry = last.select(*keys, b, F.lag("_last").over(per_key).alias("_carry"))
+    # The last row of every (key, bucket) is repeated at the head of the key's next bucket.
+    needed = [c for c in dict.fromkeys([*order_by, *cols]) if c not in keys]
+    last = data.groupBy(*keys, b).agg(F.max_by(F.struct(*needed), order).alias("_last"))
+    following = F.lead(b).over(Window.partitionBy(*keys).orderBy(b))
+    repeated = last.select(*keys, following.alias(b), "_last.*", F.lit(True).alias("_repeated")).where(F.col(b).isNotNull())
 
-    joined = _join_carry(data, carry, [*keys, b])
-    prev = F.coalesce(F.col("_lag"), F.col("_carry"))
-    out = joined.select(*df.columns, *[prev[c].alias(prefix + c) for c in cols])
-    return out
+    inner = Window.partitionBy(*keys, b).orderBy(*order_by)
+    both = data.unionByName(repeated, allowMissingColumns=True)
+    prev = both.withColumn("_lag", F.lag(F.struct(*cols)).over(inner)).where(F.col("_repeated").isNull())
+    return prev.select(*df.columns, *[F.col("_lag")[c].alias(prefix + c) for c in cols])
 
 
 def with_next(df: DataFrame, keys: list[str], order_by: list[str], cols: list[str],
@@ -97,13 +94,11 @@ def carry_forward(df: DataFrame, keys: list[str], order_by: list[str], col: str,
     data = df.withColumn(b, F.date_trunc(bucket, F.col(time_col)))
     inner = Window.partitionBy(*keys, b).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     data = data.withColumn("_in", F.last(col, ignorenulls=True).over(inner))
-    last = (data.where(F.col(col).isNotNull())
-                .groupBy(*keys, b).agg(F.max_by(F.col(col), F.struct(*[F.col(c) for c in order_by])).alias("_lastv")))
-    # Buckets without any non-null value still need the carry of earlier ones.
-    buckets = data.select(*keys, b).distinct()
-    allb = _join_carry(buckets, last, [*keys, b])
+    # Null in a bucket without any value, which then needs the carry of earlier ones.
+    order = F.when(F.col(col).isNotNull(), F.struct(*order_by))
+    last = data.groupBy(*keys, b).agg(F.max_by(col, order).alias("_lastv"))
     full = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carry = allb.select(*keys, b, F.last("_lastv", ignorenulls=True).over(full).alias("_cv"))
+    carry = last.select(*keys, b, F.last("_lastv", ignorenulls=True).over(full).alias("_cv"))
     joined = _join_carry(data, carry, [*keys, b])
     return joined.withColumn(col, F.coalesce(F.col("_in"), F.col("_cv"))).drop("_in", "_cv", b)
 

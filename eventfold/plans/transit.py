@@ -287,8 +287,9 @@ def breakdowns(mv: DataFrame) -> DataFrame:
     m = with_previous(mv.where(F.col("event_time").isNotNull()), ["train_id"], order, ["train_status"], prefix="_p_")
     broken = F.col("train_status") == BROKEN_DOWN
     was = F.coalesce(F.col("_p_train_status") == BROKEN_DOWN, F.lit(False))
-    m = m.withColumn("_start", F.when(broken & ~was, F.struct(*order, "line")))
-    runs = carry_forward(m, ["train_id"], order, "_start").where(broken | was)
+    # Only the arrivals of a run and the one after it are of use from here on.
+    m = m.withColumn("_start", F.when(broken & ~was, F.struct(*order, "line"))).where(broken | was)
+    runs = carry_forward(m, ["train_id"], order, "_start")
     found = runs.groupBy("train_id", "_start").agg(F.count_if(broken).alias("arrivals"),
                                                    F.max(F.when(~broken, F.col("event_time"))).alias("ended_at"))
     return found.select("_start.topic", "_start.partition", "_start.offset", "train_id", "_start.line",
@@ -300,7 +301,8 @@ def riders_meanwhile(stops: DataFrame, ent: DataFrame) -> DataFrame:
     times = F.array(F.struct(F.col("started_at").alias("event_time"), F.lit(-1).alias("sign")),
                     F.struct(F.col("ended_at").alias("event_time"), F.lit(1).alias("sign")))
     points = stops.select(*stops.columns, F.inline(times))
-    counted = events_before(points, ent.where(F.col("event_time").isNotNull()).select("line", "event_time"), "event_time", ["line"])
+    entered = ent.where(F.col("event_time").isNotNull()).select("line", "event_time")
+    counted = events_before(points, entered, "event_time", ["line"], few_points=True)
     riders = F.when(F.col("ended_at").isNotNull(), F.sum(F.col("before") * F.col("sign")))
     return counted.groupBy(*stops.columns).agg(riders.alias("riders"))
 
@@ -524,8 +526,9 @@ def station_topic_entry_counts(spark: SparkSession, base_dir: str, path: str | N
 
 def breakdown_rider_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every train breakdown with the riders who entered stations of its line meanwhile."""
-    mv = checkpointed(moves(log(spark, base_dir, "arrival_log")))  # read several times
-    return riders_meanwhile(breakdowns(mv), entries(log(spark, base_dir, "turnstile_log")))
+    mv = moves(log(spark, base_dir, "arrival_log")).select(*S.RECORD_ID, "event_time", "train_id", "line", "train_status")
+    mv = checkpointed(mv)  # read several times
+    return riders_meanwhile(checkpointed(breakdowns(mv)), entries(log(spark, base_dir, "turnstile_log")))
 
 
 def late_record_report(spark: SparkSession, base_dir: str) -> DataFrame:

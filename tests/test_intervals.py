@@ -3,7 +3,9 @@
 import datetime as dt
 import heapq
 import random
+import re
 import statistics
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +35,31 @@ def test_events_in_overlapping_intervals(spark):
     assert found == {i: sum(first <= t < last for _, t in events) for i, _, first, last in spans}
 
 
+@pytest.mark.parametrize("few_points", [False, True])
+def test_events_before_odd_points(spark, few_points):
+    at = lambda minute: None if minute is None else dt.datetime(2026, 1, 1) + dt.timedelta(minutes=minute)
+    # Made up for the test: no key, no time, a point that comes twice, hours without events.
+    events = [(k, at(m)) for k, m in [("a", 5), ("a", 5), ("a", 70), ("a", None), ("b", 5), (None, 5), (None, None)]]
+    asked = [("a", 5), ("a", 6), ("a", 6), ("a", 65), ("a", 600), ("a", None), ("b", 600), ("c", 600), (None, 600), (None, None)]
+    points = spark.createDataFrame([(k, at(m)) for k, m in asked], "k string, t timestamp")
+    found = events_before(points, spark.createDataFrame(events, "k string, t timestamp"), "t", ["k"], few_points=few_points)
+    # An event without a time comes before all others; a point without one has no count.
+    want = [1, 3, 3, 3, 4, None, 1, 0, 0, 0]
+    assert Counter(map(tuple, found.collect())) == Counter((k, at(m), n) for (k, m), n in zip(asked, want, strict=True))
+    nothing = spark.createDataFrame([], "k string, t timestamp")
+    assert {r.before for r in events_before(points.where("t IS NOT NULL"), nothing, "t", ["k"], few_points=few_points).collect()} == {0}
+
+
+def test_events_are_dealt_out_by_instant_only_in_the_hours_asked_for(spark):
+    at = lambda hour: dt.datetime(2026, 1, 1) + dt.timedelta(hours=hour)
+    events = spark.createDataFrame([("a", at(i / 10)) for i in range(1000)], "k string, t timestamp")
+    found = events_before(spark.createDataFrame([("a", at(50.05))], "k string, t timestamp"), events, "t", ["k"], few_points=True)
+    assert [r.before for r in found.collect()] == [501]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan
+    assert len(re.findall(r"Exchange hashpartitioning\(k#\d+, t#\d+, \d+\)", plan.split("Initial Plan")[-1])) == 1
+
+
 def dijkstra(edges, source):
     best, waiting = {}, [(0, source)]
     while waiting:

@@ -43,6 +43,23 @@ def test_carry_forward_equals_plain_window(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
 
 
+def test_sequences_with_missing_times(spark):
+    rows = [(k, None if i % 7 == 0 else t, i, v) for k, t, i, v in _rows(5, 150)]
+    df = spark.createDataFrame(rows, "k STRING, t TIMESTAMP, id INT, v INT")
+    w = Window.partitionBy("k").orderBy("t", "id")
+    plain = df.select("id", F.lag("v").over(w), F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    prev = with_previous(df, ["k"], ["t", "id"], ["v"]).select("id", "prev_v")
+    filled = carry_forward(df, ["k"], ["t", "id"], "v").select("id", "v")
+    assert sorted(map(tuple, prev.join(filled, "id").collect())) == sorted(map(tuple, plain.collect()))
+    assert with_previous(df.limit(0), ["k"], ["t", "id"], ["v"]).isEmpty()
+
+
+def test_previous_row_needs_no_join(spark):
+    df = spark.createDataFrame(_rows(5, 50), "k STRING, t TIMESTAMP, id INT, v INT")
+    plan = with_previous(df, ["k"], ["t", "id"], ["v"])._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan
+
+
 def test_latest_before_equals_brute_force(spark):
     rnd = random.Random(3)
     t0 = dt.datetime(2026, 2, 1)
