Shuffle fewer rows when matching riders with their next train

Symptom: rider_wait_times shuffled far more data than it read.
Evidence: On 0.04 GB of logs it wrote 362 MB and read 471 MB of shuffle data. Riders were grouped by instant twice, each row carried its station and time twice, and hourly buckets made the per-bucket summary nearly half as long as the feed.
Fix: latest_before lists the buckets from the plain rows, counts rows that are alike itself if asked to, and no longer repeats columns. Waiting times use a bucket per day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 979 -> 804 s, shuffle 3.29 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4016 -> 3286 s, shuffle 18.49 -> 12.48 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.33 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 979 -> 800 s, shuffle 3.29 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -30,7 +30,7 @@ def flag_known(events: DataFrame, dim: DataFrame, keys: list[str], name: str = "
 
 def latest_before(left: DataFrame, right: DataFrame, *, left_time: str, right_time: str,
                   right_order: list[str], right_cols: list[str], by: list[str] | None = None,
-                  bucket: str = "hour") -> DataFrame:
+                  bucket: str = "hour", count: str | None = None) -> DataFrame:
     """As-of join: each left row takes the right row of the same ``by`` key
     that is last in ``right_order`` among rows with ``right_time <= left_time``.
 
@@ -41,40 +41,33 @@ def latest_before(left: DataFrame, right: DataFrame, *, left_time: str, right_ti
     buckets from a per-bucket summary.  No key or global window puts all
     rows in one task, and no pairs are formed.
 
-    ``right_order`` must start with ``right_time``.
+    ``right_order`` must start with ``right_time``.  Choose a ``bucket`` that
+    holds several rows of a usual key, or the summary has as many rows as the
+    feed.  With ``count``, left rows that are alike are returned as one, with
+    their number in that column.
     """
-    by = by or []
-    b = "_asof_bucket"
+    by, b = by or [], "_asof_bucket"
+    part, cut = [*by, b], F.date_trunc(bucket, left_time).alias(b)
     # Keys are compared by equality, so a null key matches nothing.
     for k in by:
         right = right.where(F.col(k).isNotNull())
-    payload = F.struct(*[F.col(c) for c in right_cols])
-    r = right.select(*[F.col(c) for c in by], F.col(right_time).alias("_t"), F.lit(0).alias("_side"),
-                     F.struct(*[F.col(c) for c in right_order]).alias("_ord"), payload.alias("_r"))
-    l_cols = left.columns
-    l = left.select(*[F.col(c) for c in by], F.col(left_time).alias("_t"), F.lit(1).alias("_side"),
-                    F.lit(None).cast(r.schema["_ord"].dataType).alias("_ord"),
-                    F.lit(None).cast(r.schema["_r"].dataType).alias("_r"),
-                    F.struct(*[F.col(c) for c in l_cols]).alias("_l"))
-    r = r.withColumn("_l", F.lit(None).cast(l.schema["_l"].dataType))
-    both = l.unionByName(r).withColumn(b, F.date_trunc(bucket, F.col("_t")))
-
+    ties = {f"_tie{i}": F.col(c) for i, c in enumerate(right_order[1:])}
+    r = right.select(*by, F.col(right_time).alias(left_time), F.struct(*right_cols).alias("_r"), *[c.alias(t) for t, c in ties.items()])
+
+    # In each bucket of the left side, the last right row of the buckets before it.
+    last = r.groupBy(*by, cut).agg(F.max_by("_r", F.struct(left_time, *ties)).alias("_r")).where(F.col(b).isNotNull())
+    buckets = left.select(*by, cut).distinct().unionByName(last, allowMissingColumns=True)
+    prior = Window.partitionBy(*by).orderBy(b, F.col("_r").isNotNull()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = buckets.withColumn("_carry", F.last("_r", ignorenulls=True).over(prior)).where(F.col("_r").isNull()).drop("_r")
+
+    if count:
+        left, r = left.groupBy(*left.columns).agg(F.count(F.lit(1)).alias(count)), r.distinct()
+    both = left.unionByName(r, allowMissingColumns=True).select("*", cut)
     # Right rows sort before left rows at the same time ("at or before").
-    w = (Window.partitionBy(*by, b).orderBy("_t", "_side", "_ord")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    both = both.withColumn("_m", F.last("_r", ignorenulls=True).over(w))
-
-    last = (r.withColumn(b, F.date_trunc(bucket, F.col("_t")))
-             .groupBy(*by, b).agg(F.max_by("_r", "_ord").alias("_lastr")))
-    buckets = both.where(F.col("_side") == 1).select(*by, b).distinct()
-    allb = buckets.unionByName(last.select(*by, b)).distinct().join(last, [*by, b], "left")
-    prior = Window.partitionBy(*by).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    carry = allb.select(*by, b, F.last("_lastr", ignorenulls=True).over(prior).alias("_carry"))
-
-    out = (both.where(F.col("_side") == 1).join(carry, [*by, b], "left")
-               .withColumn("_match", F.coalesce(F.col("_m"), F.col("_carry"))))
-    return out.select(*[F.col("_l." + c).alias(c) for c in l_cols],
-                      *[F.col("_match." + c).alias(c) for c in right_cols])
+    inside = Window.partitionBy(*part).orderBy(left_time, F.col("_r").isNull(), *ties).rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("_m", F.last("_r", ignorenulls=True).over(inside)).where(F.col("_r").isNull())
+    out = found.join(carry, part, "left").withColumn("_match", F.coalesce("_m", "_carry"))
+    return out.select(*left.columns, *[F.col("_match")[c].alias(c) for c in right_cols])
 
 
 def events_before(points: DataFrame, events: DataFrame, time: str, by: list[str] | None = None,

@@ -33,15 +33,16 @@ STATION_DAY = ("station_id INT, entries BIGINT, arrivals BIGINT, trains BIGINT,
 def rider_waits(ent: DataFrame, mv: DataFrame, long_wait_s: int = 600) -> DataFrame:
     """Per line and station, how long riders wait for the next train there, whichever way it goes.
 
-    Riders of one instant are counted together, so an hour at a busy station has a bounded
+    Riders of one instant are counted together, so a day at a busy station has a bounded
     number of rows.
     """
     by = ["line", "station_id"]
     # Run backwards, the next train is the last one before.
     backwards = F.timestamp_micros(-F.unix_micros("event_time"))
-    riders = ent.where(F.col("event_time").isNotNull()).groupBy(*by, backwards.alias("entered")).agg(F.count(F.lit(1)).alias("n"))
-    trains = mv.where(F.col("event_time").isNotNull() & (F.col("train_status") == IN_SERVICE)).select(*by, backwards.alias("left")).distinct()
-    met = latest_before(riders, trains, left_time="entered", right_time="left", right_order=["left"], right_cols=["left"], by=by)
+    riders = ent.where(F.col("event_time").isNotNull()).select(*by, backwards.alias("entered"))
+    trains = mv.where(F.col("event_time").isNotNull() & (F.col("train_status") == IN_SERVICE)).select(*by, backwards.alias("left"))
+    met = latest_before(riders, trains, left_time="entered", right_time="left", right_order=["left"], right_cols=["left"], by=by,
+                        bucket="day", count="n")
     wait = F.unix_micros("entered") - F.unix_micros("left")
     served = F.sum(F.when(wait.isNotNull(), F.col("n")).otherwise(0))
     return met.groupBy(*by).agg(

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -77,6 +78,22 @@ def test_latest_before_equals_brute_force(spark):
     assert len(got) == len(left)
 
 
+def test_alike_rows_are_matched_once(spark):
+    rnd = random.Random(9)
+    # Made up for the test: few different times, some missing, and days without a right row.
+    at = lambda: rnd.choice([None, *(dt.datetime(2026, 2, d, h) for d in (1, 2, 5, 9) for h in (3, 4))])
+    left = [(rnd.choice(["a", "b", None]), at()) for _ in range(200)]
+    right = [(rnd.choice(["a", "c", None]), t) for t in (at() for _ in range(12)) if t is None or t.day in (2, 5)]
+    L, R = spark.createDataFrame(left, "k STRING, t TIMESTAMP"), spark.createDataFrame(right, "k STRING, rt TIMESTAMP")
+    how = dict(left_time="t", right_time="rt", right_order=["rt"], right_cols=["rt"], by=["k"])
+    each = Counter(map(tuple, latest_before(L, R, **how).collect()))
+    assert {(k, t): rt for k, t, rt in each} == {(k, t): max((rt for rk, rt in right if k and rk == k and rt and t and rt <= t), default=None) for k, t in left}
+    counted = latest_before(L, R, **how, bucket="day", count="n").collect()
+    assert {(r.k, r.t, r.rt): r.n for r in counted} == each and len(counted) == len(each)
+    assert latest_before(L.limit(0), R, **how, count="n").isEmpty()
+    assert {r.rt for r in latest_before(L, R.limit(0), **how, count="n").collect()} == {None}
+
+
 def test_latest_by_key_keeps_absent_fields_null(spark):
     rows = [("t1", 1, "x", 5), ("t1", 2, None, None), ("t2", 1, "y", 7)]
     df = spark.createDataFrame(rows, "k STRING, o INT, a STRING, b INT")

@@ -6,6 +6,7 @@ import json
 import math
 import os
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 
@@ -141,6 +142,17 @@ def test_rider_waits(spark, name):
         assert found[key] == pytest.approx(want)
 
 
+def test_riders_are_dealt_out_by_instant_once(spark):
+    at = dt.datetime(2026, 1, 1, 8)
+    ent = spark.createDataFrame([("red", 1, at)] * 3, "line string, station_id int, event_time timestamp")
+    mv = spark.createDataFrame([("red", 1, at + dt.timedelta(minutes=11), "in_service")] * 2,
+                               "line string, station_id int, event_time timestamp, train_status string")
+    found = reports.rider_waits(ent, mv)
+    assert [tuple(r) for r in found.collect()] == [("red", 1, 3, 3, 660.0, 660.0, 3)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert len(re.findall(r"Exchange hashpartitioning\(line#\d+, station_id#\d+, entered#\d+, \d+\)", plan)) == 1
+
+
 @pytest.mark.parametrize("name", FOLDERS)
 def test_arrival_predictions(spark, name):
     base = data_dir(name)
