@@ -93,7 +93,6 @@ def events_before(points: DataFrame, events: DataFrame, time: str, by: list[str]
     counts = events.groupBy(*by, time).agg(F.count(F.lit(1)).alias("_n")).select(*by, time, hour, "_n")
     if few_points:
         counts = counts.join(hours, part, "left_semi")
-        asked = asked.repartition(*part)  # as the join deals out the instants if there are many hours after all
     both = asked.unionByName(counts, allowMissingColumns=True)
     # At the same instant points come first: only earlier events count.
     inside = Window.partitionBy(*part).orderBy(time, F.col("_point").isNull()).rowsBetween(Window.unboundedPreceding, 0)
